@@ -12,6 +12,13 @@ def _fingerprint(df: DataFrame, exclude: tuple[str, ...]) -> F.Column:
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
+def spell_snapshot(spells: DataFrame, snapshot_id: int) -> DataFrame:
+    """Snapshot rows of the spell system alone: snapshot_id, system 'spell', id, name, fingerprint."""
+    return spells.select(F.lit(snapshot_id).cast("int").alias("snapshot_id"), F.lit("spell").alias("system"),
+                         F.col("spell_id").alias("id"), "name",
+                         _fingerprint(spells, ("spell_id", "name")).alias("fingerprint"))
+
+
 def snapshot_rows(spells: DataFrame, zones: DataFrame, lore: DataFrame, snapshot_id: int) -> DataFrame:
     """One row per (system, id) with its name and a fingerprint of every other column. Spells are
     system 'spell', zones 'zone', lore entries their own system; a repeated lore key keeps the row
