@@ -1 +1,67 @@
-"""logs jobs."""
+"""Client-log jobs over the stored log segments (``client_log``), in batch and streaming form."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators import logs
+from ..session import fresh_path
+from ..sources.tables import read_table, table_path
+from ..streaming import logs as stream
+
+LOG_TABLE = "client_log"
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LOG_TABLE)
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.classify(logs.split_lines(_raw(spark, data_dir)))
+
+
+def log_lines_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.split_lines(_raw(spark, data_dir))
+
+
+def log_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _events(spark, data_dir).select(*logs.LINE_KEY, "event_type", *logs.EVENT_FIELDS)
+
+
+def log_zone_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.with_zone(_events(spark, data_dir)).select(*logs.LINE_KEY, "event_type", "zone")
+
+
+def log_quest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (logs.with_quest(_events(spark, data_dir)).filter(F.col("event_type") == "quest")
+            .select(*logs.LINE_KEY, "subtype", "quest"))
+
+
+def dialogue_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.dialogue_keywords(_events(spark, data_dir))
+
+
+def log_late_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.late_segments(_raw(spark, data_dir))
+
+
+def log_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the log table as a stream until it is drained, write the event table and return it."""
+    out = fresh_path(spark, "log-events")
+    raw = stream.read_segments(spark, data_dir, glob=table_path("", LOG_TABLE).lstrip("/"))
+    stream.start_event_stream(raw, out, out + "/_checkpoint").awaitTermination()
+    return stream.read_events(spark, out)
+
+
+def log_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the per-log status as a streaming aggregate over the log table, then return it."""
+    out = fresh_path(spark, "log-status")
+    raw = stream.read_segments(spark, data_dir, glob=table_path("", LOG_TABLE).lstrip("/"))
+    stream.start_status_stream(raw, out, out + "/_checkpoint").awaitTermination()
+    return stream.read_status(spark, out)
+
+
+def event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events grouped into delivery envelopes of at most 200 per log, in log order."""
+    return logs.event_envelopes(logs.event_table(_raw(spark, data_dir)))
