@@ -1 +1,142 @@
-"""pages jobs."""
+"""Page jobs over the stored web captures."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators import extract, pages
+from ..operators.search import valid_queries
+from ..session import fresh_path
+from ..sources.tables import read_table
+
+CAPTURES = "web_captures"
+
+
+def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CAPTURES)
+
+
+def latest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh captures as of the newest fetch in the table (one scalar read from the data)."""
+    captures = _captures(spark, data_dir)
+    as_of = captures.agg(F.max("fetched_at")).first()[0]
+    return pages.latest_captures(captures, as_of)
+
+
+def page_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_screen(_captures(spark, data_dir))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_text(_captures(spark, data_dir))
+
+
+def page_main_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_main_content(_captures(spark, data_dir))
+
+
+def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_links(_captures(spark, data_dir))
+
+
+def sectioned_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    queries = valid_queries(read_table(spark, data_dir, "search_queries"))
+    return pages.sectioned_links(queries, pages.sectioned_link_rows(_captures(spark, data_dir)))
+
+
+def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.resolve_redirects(_captures(spark, data_dir))
+
+
+def entity_pages(captures: DataFrame) -> DataFrame:
+    """Pages to extract: every URL's newest kept capture (placeholders screened out), with one
+    meta-refresh hop followed to the target's newest capture, and the page kind.
+    Returns capture_id (the page read), url (as requested), html, kind."""
+    screened = captures.join(pages.page_screen(captures).filter("keep").select("capture_id"), "capture_id")
+    newest = (screened.groupBy("url").agg(F.max(F.struct("fetched_at", "capture_id")).alias("_n"))
+              .select("url", F.col("_n.capture_id").alias("capture_id")))
+    hops = pages.resolve_redirects(captures).select("capture_id", "final_id")
+    final = newest.join(hops, "capture_id").select("url", F.col("final_id").alias("capture_id"))
+    content = captures.select("capture_id", F.col("url").alias("_read_url"), "html")
+    read = final.join(content, "capture_id").filter(F.col("html").isNotNull())
+    return read.select("capture_id", "url", "html", extract.page_kind(F.col("_read_url"), F.col("html")).alias("kind"))
+
+
+def _kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    captures = _captures(spark, data_dir)
+    return captures.filter(extract.page_kind(F.col("url"), F.col("html")) == kind)
+
+
+def extract_spell_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_spells(_kind(spark, data_dir, "spell"))
+
+
+def extract_item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_items(_kind(spark, data_dir, "item"))
+
+
+def extract_npc_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_npcs(_kind(spark, data_dir, "npc"))
+
+
+def extract_zone_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone records with their adjacency edges nested as an array per page."""
+    zones, edges = extract.extract_zones(_kind(spark, data_dir, "zone"))
+    nested = edges.groupBy("capture_id").agg(F.sort_array(F.collect_list(F.struct("to_id", "to_name"))).alias("edges"))
+    return zones.join(nested, "capture_id", "left")
+
+
+def extract_quest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_quests(_kind(spark, data_dir, "quest"))
+
+
+def guide_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.guide_steps(_kind(spark, data_dir, "guides"))
+
+
+def guide_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    places = read_table(spark, data_dir, "zone_catalog").select(F.lower(F.trim("name")).alias("name")).distinct()
+    return extract.guide_entities(_kind(spark, data_dir, "guides"), places)
+
+
+def extract_dialog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_dialog(_captures(spark, data_dir).filter(F.col("html").isNotNull()))
+
+
+def extract_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_locations(_captures(spark, data_dir).filter(F.col("html").isNotNull()))
+
+
+def merge_spell_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog spells merged with the spells read from each spell URL's newest kept page."""
+    captures = _captures(spark, data_dir)
+    web = extract.extract_spells(entity_pages(captures).filter(F.col("kind") == "spell"))
+    text = pages.page_text(captures).select("capture_id", F.col("text").alias("raw_text"))
+    return extract.merge_spells(read_table(spark, data_dir, "spell_catalog"), web.join(text, "capture_id", "left"))
+
+
+def page_entity_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every entity table from the newest kept capture of each URL and write the tables
+    under the shared folder; return one row per extracted record (kind, capture_id, url, name)."""
+    captures = _captures(spark, data_dir)
+    base = fresh_path(spark, "entities")
+    chosen = entity_pages(captures)
+    chosen.select("capture_id", "url", "kind").write.parquet(base + "/pages")
+    chosen = spark.read.parquet(base + "/pages").join(captures.select("capture_id", "html"), "capture_id")
+    zones, edges = extract.extract_zones(chosen.filter(F.col("kind") == "zone"))
+    tables = {
+        "spell": extract.extract_spells(chosen.filter(F.col("kind") == "spell")),
+        "item": extract.extract_items(chosen.filter(F.col("kind") == "item")),
+        "npc": extract.extract_npcs(chosen.filter(F.col("kind") == "npc")),
+        "zone": zones,
+        "quest": extract.extract_quests(chosen.filter(F.col("kind") == "quest")),
+    }
+    for kind, df in tables.items():
+        df.write.parquet(f"{base}/{kind}")
+    edges.write.parquet(f"{base}/zone_edges")
+    out = None
+    for kind in tables:
+        part = spark.read.parquet(f"{base}/{kind}").select(F.lit(kind).alias("kind"), "capture_id", "url", "name")
+        out = part if out is None else out.unionByName(part)
+    return out
