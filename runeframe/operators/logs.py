@@ -18,7 +18,10 @@ LINE_KEY = ["log_file", "seg", "line_no"]
 # '[stamp] body': the stamp has no ']' and the body is not empty. (?d) makes only '\n' a line
 # terminator, so '.' and '$' treat a stray carriage return as an ordinary character.
 LINE_PATTERN = r"(?d)^\[([^\]]+)\] (.+)$"
-STAMP_FORMAT = "EEE MMM dd HH:mm:ss yyyy"
+# Stamps read as 'EEE MMM dd HH:mm:ss yyyy' in English. Spark parses no day-of-week field, so the
+# weekday is checked against its English abbreviations and the rest is parsed with this pattern.
+STAMP_REST_FORMAT = "MMM dd HH:mm:ss yyyy"
+WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 # gamelog_<character>_<server>.txt
 LOG_NAME_PATTERN = r"^gamelog_([^_]+)_([^_]+)\.txt$"
 
@@ -84,10 +87,20 @@ def split_rows(lines: DataFrame) -> DataFrame:
     row by row, so it also runs on a stream."""
     lines = lines.withColumn("line", _strip_cr(F.col("line")))
     ok = lines.filter(F.col("line").rlike(LINE_PATTERN))
-    stamp = F.regexp_extract("line", LINE_PATTERN, 1)
+    # the stamp holds no ']', so it ends at the first ']' and the body starts two characters later
+    close = F.instr(F.col("line"), "]")
+    stamp = F.substring(F.col("line"), F.lit(2), close - 2)
+    body = F.substring(F.col("line"), close + 2, F.lit(1 << 30))
     return ok.select(*LINE_KEY, character_of(F.col("log_file")).alias("character"), stamp.alias("stamp"),
-                     F.try_to_timestamp(stamp, F.lit(STAMP_FORMAT)).cast("timestamp_ntz").alias("ts"),
-                     F.regexp_extract("line", LINE_PATTERN, 2).alias("body"), "first_received")
+                     stamp_time(stamp).alias("ts"), body.alias("body"), "first_received")
+
+
+def stamp_time(stamp: Column) -> Column:
+    """The stamp as a timestamp, or null when it is not 'Dow Mon DD HH:MM:SS YYYY'."""
+    day = F.regexp_extract(stamp, r"^(\w{3}) ", 1)
+    rest = F.regexp_extract(stamp, r"^\w{3} (\w{3} \d{2} \d{2}:\d{2}:\d{2} \d{4})$", 1)
+    parsed = F.try_to_timestamp(rest, F.lit(STAMP_REST_FORMAT)).cast("timestamp_ntz")
+    return F.when(day.isin(*WEEKDAYS) & (rest != ""), parsed)
 
 
 def _g(pattern: str, idx: int) -> Column:
@@ -121,15 +134,28 @@ def rule_expr() -> Column:
     body = F.col("body")
     skill_ok = _u32_or(_g(RULE_SKILLUP, 2), None).isNotNull()
     npc_ok = ~_speaker_excluded(_g(RULE_SAYS, 1))
-    tests = [(1, RULE_ZONE), (2, RULE_LOOT), (3, RULE_KILL_YOU), (4, RULE_KILL_BY), (5, RULE_TASK_DONE),
-             (6, RULE_GIVEN), (7, RULE_REWARD), (8, RULE_XP), (9, RULE_WHO), (10, RULE_WHO_COUNT),
-             (11, RULE_FIZZLE), (12, RULE_RESIST), (13, RULE_CAST)]
+
+    def has(*parts: str) -> Column:
+        out = F.lit(True)
+        for part in parts:
+            out = out & body.contains(part)
+        return out
+
+    # each rule's pattern is tried only when the literal text it needs is present
+    tests = [(1, has("You have entered "), RULE_ZONE), (2, has("You receive ", " from "), RULE_LOOT),
+             (3, has("You have slain "), RULE_KILL_YOU), (4, has(" has been slain by "), RULE_KILL_BY),
+             (5, has("Task '", "' completed!"), RULE_TASK_DONE), (6, has("You have been given: "), RULE_GIVEN),
+             (7, has("You receive ", " as a reward."), RULE_REWARD), (8, has("You gain ", "experience"), RULE_XP),
+             (9, body.startswith("["), RULE_WHO), (10, has("There ", " in "), RULE_WHO_COUNT),
+             (11, has(" spell fizzles!"), RULE_FIZZLE), (12, has(" resisted your "), RULE_RESIST),
+             (13, has(" begins to cast a spell."), RULE_CAST)]
     out = None
-    for n, pattern in tests:
-        out = F.when(body.rlike(pattern), n) if out is None else out.when(body.rlike(pattern), n)
-    return (out.when(body.rlike(RULE_SKILLUP), F.when(skill_ok, 14).otherwise(0))
-            .when(body.rlike(RULE_SAY_DONE), 15)
-            .when(body.rlike(RULE_SAYS), F.when(npc_ok, 16).otherwise(0)))
+    for n, guard, pattern in tests:
+        cond = guard & body.rlike(pattern)
+        out = F.when(cond, n) if out is None else out.when(cond, n)
+    return (out.when(has("You have become better at ") & body.rlike(RULE_SKILLUP), F.when(skill_ok, 14).otherwise(0))
+            .when(F.lower(body).contains("you say") & body.rlike(RULE_SAY_DONE), 15)
+            .when(has(" says, '") & body.rlike(RULE_SAYS), F.when(npc_ok, 16).otherwise(0)))
 
 
 def _pick(*cases) -> Column:

@@ -309,3 +309,162 @@ def spell_sharing_distribution(spark, data_dir):
 
 def cross_system_terms(spark, data_dir):
     return sets.cross_system_terms(_t(spark, data_dir).lore_texts, 3)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what the job of the same name returns, in plain SQL over the stored tables
+# registered as views under their own names; tests compare the jobs with them.
+
+# The spell-class bridge: valid entries (class and level 1-125 present), the last entry per class.
+SPELL_CLASSES_SQL = """
+WITH entries AS (
+    SELECT spell_id, unnest(class_levels) AS e, unnest(range(1, len(class_levels) + 1)) AS i FROM spell_catalog
+), valid AS (
+    SELECT spell_id, e.class_id AS class_id, e.level AS level, i FROM entries
+    WHERE e.class_id IS NOT NULL AND e.level BETWEEN 1 AND 125
+)
+SELECT spell_id, class_id, arg_max(level, i) AS level FROM valid GROUP BY spell_id, class_id
+"""
+
+COST_VS_POOL_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL})
+SELECT s.spell_id, sc.class_id, sc.level, s.mana, c.value AS pool,
+       CASE WHEN c.value <> 0 THEN s.mana / c.value END AS share,
+       CASE WHEN c.value <> 0 THEN floor(c.value / s.mana)::BIGINT END AS casts
+FROM spell_catalog s JOIN sc USING (spell_id)
+JOIN class_curves c ON c.class_id = sc.class_id AND c.level = sc.level AND c.metric = 'mana'
+WHERE s.mana > 0 AND c.value IS NOT NULL
+"""
+
+SPELL_BREAKDOWN_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}), lv AS (SELECT spell_id, min(level) lo, max(level) hi FROM sc GROUP BY spell_id)
+SELECT s.resist AS value, count(*) AS spells, count(*) / sum(count(*)) OVER () AS share,
+       count(*) FILTER (WHERE beneficial) AS beneficial, count(*) FILTER (WHERE NOT beneficial) AS detrimental,
+       min(lo) AS min_level, max(hi) AS max_level
+FROM spell_catalog s LEFT JOIN lv USING (spell_id) GROUP BY s.resist
+"""
+
+BRACKET_STATS_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL})
+SELECT class_id, (level - 1) // 10 AS bracket, count(*) AS spells, avg(mana) AS avg_mana, max(mana) AS max_mana,
+       avg(endurance) AS avg_endurance, max(endurance) AS max_endurance
+FROM sc JOIN spell_catalog USING (spell_id) GROUP BY ALL
+"""
+
+EFFECT_FREQUENCY_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+fx AS (SELECT spell_id, unnest(effects) AS f FROM spell_catalog),
+e AS (SELECT spell_id, f.slot AS slot, f.spa AS spa, f.base AS base FROM fx),
+slots AS (SELECT spa, slot, count(*) n FROM e GROUP BY ALL),
+usual AS (SELECT spa, arg_max(slot, (n, -slot)) AS usual_slot FROM slots GROUP BY spa),
+cls AS (SELECT e.spa, count(DISTINCT sc.class_id) AS classes FROM (SELECT DISTINCT spa, spell_id FROM e) e
+        LEFT JOIN sc USING (spell_id) GROUP BY e.spa)
+SELECT spa, count(DISTINCT spell_id) AS spells, any_value(cls.classes) AS classes, min(base) AS min_base,
+       max(base) AS max_base, any_value(usual.usual_slot) AS usual_slot, min(spell_id) AS example
+FROM e JOIN cls USING (spa) JOIN usual USING (spa) GROUP BY spa
+"""
+
+EFFECT_COOCCURRENCE_SQL = """
+WITH s AS (SELECT DISTINCT spell_id, unnest(effects).spa AS spa FROM spell_catalog),
+d AS (SELECT DISTINCT spell_id, spa FROM s WHERE spa IS NOT NULL)
+SELECT a.spa AS spa_a, b.spa AS spa_b, count(*) AS spells
+FROM d a JOIN d b ON a.spell_id = b.spell_id AND a.spa < b.spa GROUP BY ALL HAVING count(*) >= 1
+"""
+
+QUEST_SLOT_PROFILE_SQL = """
+WITH q AS (SELECT quest_id, coalesce(len(slots), 0) AS n,
+                  coalesce(len(list_filter(slots, lambda x: x.required)), 0) AS req FROM overseer_quests)
+SELECT n::INT AS slots, count(*) AS quests, CASE WHEN n = 0 THEN NULL ELSE sum(req) / sum(n) END AS required_share,
+       min(quest_id) AS example
+FROM q GROUP BY n
+"""
+
+SPELL_DIMENSIONS_SQL = "SELECT category AS value, count(*) AS spells FROM spell_catalog GROUP BY category"
+
+TIMER_PEERS_SQL = """
+SELECT a.spell_id, b.spell_id AS peer_id, a.timer_id FROM spell_catalog a JOIN spell_catalog b
+ON a.timer_id = b.timer_id AND a.spell_id <> b.spell_id WHERE a.timer_id > 0
+"""
+
+ELIGIBILITY_MATRIX_SQL = """
+WITH rd AS (SELECT DISTINCT race_id, deity_id FROM creation_rules),
+rc AS (SELECT DISTINCT race_id, class_id FROM creation_rules)
+SELECT deity_id, class_id, count(DISTINCT race_id) AS races FROM rd JOIN rc USING (race_id) GROUP BY ALL
+"""
+
+FACTION_STANDING_SQL = """
+WITH m AS (SELECT DISTINCT faction_id, faction_name, lower(kind) AS kind, key_id, value FROM faction_mods
+           WHERE value IS NOT NULL),
+t AS (SELECT DISTINCT race_id, class_id, deity_id FROM creation_rules),
+hits AS (
+    SELECT t.race_id, t.class_id, t.deity_id, m.faction_id, m.kind, m.value FROM t JOIN m
+    ON (m.kind = 'race' AND m.key_id = t.race_id) OR (m.kind = 'class' AND m.key_id = t.class_id)
+       OR (m.kind = 'deity' AND m.key_id = t.deity_id)
+)
+SELECT race_id, class_id, deity_id, faction_id,
+       coalesce(sum(value) FILTER (WHERE kind = 'race'), 0)::BIGINT AS race_mod,
+       coalesce(sum(value) FILTER (WHERE kind = 'class'), 0)::BIGINT AS class_mod,
+       coalesce(sum(value) FILTER (WHERE kind = 'deity'), 0)::BIGINT AS deity_mod,
+       coalesce(sum(value), 0)::BIGINT AS total
+FROM hits GROUP BY ALL
+"""
+
+SPELL_EFFICIENCY_RANK_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+dmg AS (SELECT spell_id, mana, -sum(f.base) AS damage FROM (SELECT spell_id, mana, duration_ticks, unnest(effects) AS f
+        FROM spell_catalog) WHERE f.spa = 0 AND f.base < 0 AND mana > 0 AND coalesce(duration_ticks, 0) = 0
+        GROUP BY spell_id, mana),
+r AS (SELECT sc.class_id, dmg.spell_id, dmg.damage, dmg.mana, dmg.damage / dmg.mana AS ratio,
+             row_number() OVER (PARTITION BY sc.class_id ORDER BY dmg.damage / dmg.mana DESC, dmg.spell_id) AS rank
+      FROM dmg JOIN sc USING (spell_id))
+SELECT class_id, rank::INT AS rank, spell_id, damage, mana, ratio FROM r WHERE rank <= 10
+"""
+
+CLASS_EXCLUSIVE_SPELLS_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL})
+SELECT spell_id, any_value(class_id) AS class_id, any_value(level) AS level FROM sc GROUP BY spell_id
+HAVING count(*) = 1
+"""
+
+CLASS_OVERLAP_MATRIX_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}), n AS (SELECT class_id, count(*) AS n FROM sc GROUP BY class_id),
+pairs AS (SELECT a.class_id AS class_a, b.class_id AS class_b FROM n a JOIN n b ON a.class_id < b.class_id),
+shared AS (SELECT a.class_id AS class_a, b.class_id AS class_b, count(*) AS shared FROM sc a JOIN sc b
+           ON a.spell_id = b.spell_id AND a.class_id < b.class_id GROUP BY ALL)
+SELECT p.class_a, p.class_b, coalesce(s.shared, 0) AS shared,
+       coalesce(s.shared, 0) / (na.n + nb.n - coalesce(s.shared, 0)) AS jaccard
+FROM pairs p LEFT JOIN shared s USING (class_a, class_b)
+JOIN n na ON na.class_id = p.class_a JOIN n nb ON nb.class_id = p.class_b
+"""
+
+SPELL_SHARING_DISTRIBUTION_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}), h AS (SELECT spell_id, count(*) AS holders FROM sc GROUP BY spell_id)
+SELECT class_id, count(*) AS spells, count(*) FILTER (WHERE holders = 1) AS exclusive,
+       count(*) FILTER (WHERE holders BETWEEN 2 AND 3) AS rare, count(*) FILTER (WHERE holders = 16) AS universal
+FROM sc JOIN h USING (spell_id) GROUP BY class_id
+"""
+
+BEST_DEITY_SQL = """
+WITH m AS (SELECT DISTINCT faction_id, faction_name, lower(kind) AS kind, key_id, value FROM faction_mods
+           WHERE value IS NOT NULL),
+p AS (SELECT DISTINCT race_id, deity_id FROM creation_rules),
+net AS (SELECT p.race_id, p.deity_id,
+               coalesce((SELECT sum(value) FROM m WHERE m.kind = 'race' AND m.key_id = p.race_id), 0)
+               + coalesce((SELECT sum(value) FROM m WHERE m.kind = 'deity' AND m.key_id = p.deity_id), 0) AS net
+        FROM p)
+SELECT race_id, arg_max(deity_id, (net, -deity_id)) AS best_deity, max(net)::BIGINT AS best_net,
+       arg_min(deity_id, (net, deity_id)) AS worst_deity, min(net)::BIGINT AS worst_net
+FROM net GROUP BY race_id
+"""
+
+LORE_TEXT_STATS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM lore_texts),
+t AS (SELECT system, entry_id, text, length(text) AS chars,
+             CASE WHEN text IS NULL OR trim(text) = '' THEN 0
+                  ELSE len(regexp_split_to_array(trim(text), '\\s+')) END AS words FROM d)
+SELECT system, count(*) AS entries, count(*) FILTER (WHERE text IS NOT NULL AND trim(text) <> '') AS with_text,
+       sum(words)::BIGINT AS words, coalesce(sum(chars), 0)::BIGINT AS chars,
+       arg_max(entry_id, (chars, -entry_id)) FILTER (WHERE text IS NOT NULL AND trim(text) <> '') AS longest,
+       arg_min(entry_id, (chars, entry_id)) FILTER (WHERE text IS NOT NULL AND trim(text) <> '') AS shortest
+FROM t GROUP BY system
+"""

@@ -65,3 +65,15 @@ def log_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events grouped into delivery envelopes of at most 200 per log, in log order."""
     return logs.event_envelopes(logs.event_table(_raw(spark, data_dir)))
+
+
+# Reference SQL (DuckDB) for the segment arrival report, over the stored log table.
+LOG_LATE_SEGMENTS_SQL = """
+WITH s AS (SELECT log_file, seg, count(DISTINCT line_no) AS lines, min(received_at) AS first_received,
+                  count(DISTINCT received_at) AS copies FROM client_log GROUP BY log_file, seg)
+SELECT log_file, seg, lines, first_received, copies,
+       coalesce(min(first_received) OVER (PARTITION BY log_file ORDER BY seg DESC
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) < first_received, false) AS late,
+       copies > 1 AS resent
+FROM s
+"""
