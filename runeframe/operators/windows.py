@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import spell_line, spell_rank
 from ..sources.catalog import MAX_LEVEL, MIN_LEVEL, spell_classes
+from .common import grouped_row_number
 
 
 def _level_grid(classes: DataFrame) -> DataFrame:
@@ -54,11 +55,13 @@ def effect_first_seen(spells: DataFrame) -> DataFrame:
 
 
 def spell_name_lines(spells: DataFrame) -> DataFrame:
-    """Name line, rank within it (from the rank suffix), line size and position by rank then id."""
-    rows = spells.select("spell_id", spell_line(F.col("name")).alias("line"), spell_rank(F.col("name")).alias("rank"))
-    w = Window.partitionBy("line")
-    return rows.select("spell_id", "line", F.col("rank").cast("int"), F.count(F.lit(1)).over(w).alias("line_size"),
-                       F.row_number().over(w.orderBy("rank", "spell_id")).cast("int").alias("line_pos"))
+    """Name line, rank within it (from the rank suffix), line size and position by rank then id.
+    The size is a partial count per line joined back; the position is a grouped row number that
+    stays balanced when one line holds a large share of all spells."""
+    rows = spells.select("spell_id", spell_line(F.col("name")).alias("line"), spell_rank(F.col("name")).cast("int").alias("rank"))
+    sizes = rows.groupBy("line").agg(F.count(F.lit(1)).alias("line_size"))
+    numbered = grouped_row_number(rows, ["line"], [F.col("rank").asc(), F.col("spell_id").asc()], "line_pos")
+    return numbered.join(sizes, "line").select("spell_id", "line", "rank", "line_size", "line_pos")
 
 
 def curve_deltas(curves: DataFrame) -> DataFrame:

@@ -50,3 +50,12 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df):
+    """Materialize ``df`` with a reliable checkpoint under the shared folder, cutting its lineage.
+    Used where a plan reads the same data twice and both reads must see identical partitions."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/rdd")
+    return df.checkpoint(eager=True)
