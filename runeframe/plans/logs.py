@@ -77,3 +77,140 @@ SELECT log_file, seg, lines, first_received, copies,
        copies > 1 AS resent
 FROM s
 """
+
+# Reference SQL (DuckDB) for the line and event jobs. DuckDB's regular expressions follow the same
+# leftmost-first, lazy-capture rules as the event rules are written for.
+LOG_LINES_SQL = r"""
+WITH d AS (
+    SELECT log_file, seg, line_no, min(line) AS line, min(received_at) AS first_received
+    FROM client_log GROUP BY log_file, seg, line_no
+), s AS (
+    SELECT *, CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS l FROM d
+)
+SELECT log_file, seg, line_no,
+       nullif(regexp_extract(log_file, '^gamelog_([^_]+)_([^_]+)\.txt$', 1), '') AS character,
+       regexp_extract(l, '^\[([^\]]+)\] (.+)$', 1) AS stamp,
+       try_strptime(regexp_extract(l, '^\[([^\]]+)\] (.+)$', 1), '%a %b %d %H:%M:%S %Y') AS ts,
+       regexp_extract(l, '^\[([^\]]+)\] (.+)$', 2) AS body, first_received
+FROM s WHERE regexp_matches(l, '^\[([^\]]+)\] (.+)$')
+"""
+
+LOG_LINES_SPLIT_SQL = LOG_LINES_SQL
+
+LOG_EVENTS_SQL = r"""
+WITH lines AS (""" + LOG_LINES_SQL + r"""),
+r AS (
+    SELECT *, CASE
+        WHEN regexp_matches(body, 'You have entered (.+?)\.') THEN 1
+        WHEN regexp_matches(body, 'You receive (.+?) from (.+?)\.') THEN 2
+        WHEN regexp_matches(body, 'You have slain (.+?)!') THEN 3
+        WHEN regexp_matches(body, '(.+?) has been slain by (.+?)!') THEN 4
+        WHEN regexp_matches(body, 'Task ''(.+?)'' completed!') THEN 5
+        WHEN regexp_matches(body, 'You have been given: (.+?)\.') THEN 6
+        WHEN regexp_matches(body, 'You receive (.+?) as a reward\.') THEN 7
+        WHEN regexp_matches(body, 'You gain (?:(\d+) )?experience(?: points)?!') THEN 8
+        WHEN regexp_matches(body, '^\[(\d+) ([^\]]+)\] (\S+)(?: \(([^)]+)\))?(?: <(.+?)>)?$') THEN 9
+        WHEN regexp_matches(body, 'There (?:are (\d+) players|is (\d+) player) in (.+?)\.') THEN 10
+        WHEN regexp_matches(body, 'Your (.+?) spell fizzles!') THEN 11
+        WHEN regexp_matches(body, '(.+?) resisted your (.+?) spell!') THEN 12
+        WHEN regexp_matches(body, '(.+?) begins to cast a spell\.') THEN 13
+        WHEN regexp_matches(body, 'You have become better at (.+?)! \((\d+)\)') THEN
+            CASE WHEN try_cast(regexp_extract(body, 'You have become better at (.+?)! \((\d+)\)', 2) AS HUGEINT)
+                      <= 4294967295 THEN 14 ELSE 0 END
+        WHEN regexp_matches(body, '(?i)You say,? ''(?:Task Complete|Hail)''') THEN 15
+        WHEN regexp_matches(body, '(.+?) says, ''(.+?)''') THEN
+            CASE WHEN lower(regexp_extract(body, '(.+?) says, ''(.+?)''', 1)) IN ('you', 'yourself', 'a mysterious voice')
+                   OR contains(lower(regexp_extract(body, '(.+?) says, ''(.+?)''', 1)), 'guild')
+                   OR starts_with(regexp_extract(body, '(.+?) says, ''(.+?)''', 1), '(') THEN 0 ELSE 16 END
+    END AS rule FROM lines
+)
+SELECT log_file, seg, line_no, character, stamp, rule,
+    CASE WHEN rule = 1 THEN 'zone' WHEN rule = 2 THEN 'loot' WHEN rule IN (3, 4) THEN 'kill'
+         WHEN rule IN (5, 6, 7, 8, 15) THEN 'quest' WHEN rule IN (9, 10) THEN 'who'
+         WHEN rule IN (11, 12, 13) THEN 'spell' WHEN rule = 14 THEN 'skillup' ELSE 'dialogue' END AS event_type,
+    CASE WHEN rule = 5 THEN 'completed' WHEN rule IN (6, 7) THEN 'reward' WHEN rule = 8 THEN 'xp'
+         WHEN rule = 10 THEN 'count' WHEN rule = 15 THEN 'say_complete' END AS subtype,
+    CASE WHEN rule = 1 THEN regexp_extract(body, 'You have entered (.+?)\.', 1)
+         WHEN rule = 10 THEN regexp_extract(body, 'There (?:are (\d+) players|is (\d+) player) in (.+?)\.', 3) END AS zone,
+    CASE WHEN rule = 2 THEN regexp_extract(body, 'You receive (.+?) from (.+?)\.', 1)
+         WHEN rule = 6 THEN regexp_extract(body, 'You have been given: (.+?)\.', 1)
+         WHEN rule = 7 THEN regexp_extract(body, 'You receive (.+?) as a reward\.', 1) END AS item,
+    CASE WHEN rule = 2 THEN regexp_extract(body, 'You receive (.+?) from (.+?)\.', 2)
+         WHEN rule = 3 THEN regexp_extract(body, 'You have slain (.+?)!', 1)
+         WHEN rule = 4 THEN regexp_extract(body, '(.+?) has been slain by (.+?)!', 1)
+         WHEN rule = 16 THEN regexp_extract(body, '(.+?) says, ''(.+?)''', 1) END AS npc,
+    CASE WHEN rule = 3 THEN 'You' WHEN rule = 4 THEN regexp_extract(body, '(.+?) has been slain by (.+?)!', 2) END AS slayer,
+    CASE WHEN rule = 8 THEN try_cast(nullif(regexp_extract(body, 'You gain (?:(\d+) )?experience(?: points)?!', 1), '') AS BIGINT) END AS xp,
+    CASE WHEN rule = 9 THEN coalesce(CASE WHEN try_cast(regexp_extract(body, '^\[(\d+) ', 1) AS HUGEINT) <= 4294967295
+                                     THEN try_cast(regexp_extract(body, '^\[(\d+) ', 1) AS BIGINT) END, 0)
+         WHEN rule = 14 THEN try_cast(regexp_extract(body, 'You have become better at (.+?)! \((\d+)\)', 2) AS BIGINT) END AS level,
+    CASE WHEN rule = 10 THEN coalesce(CASE WHEN try_cast(coalesce(nullif(regexp_extract(body, 'There (?:are (\d+) players|is (\d+) player) in (.+?)\.', 1), ''),
+                                                              nullif(regexp_extract(body, 'There (?:are (\d+) players|is (\d+) player) in (.+?)\.', 2), '')) AS HUGEINT) <= 4294967295
+                                      THEN try_cast(coalesce(nullif(regexp_extract(body, 'There (?:are (\d+) players|is (\d+) player) in (.+?)\.', 1), ''),
+                                                              nullif(regexp_extract(body, 'There (?:are (\d+) players|is (\d+) player) in (.+?)\.', 2), '')) AS BIGINT) END, 0) END AS count,
+    CASE WHEN rule = 9 THEN regexp_extract(body, '^\[(\d+) ([^\]]+)\] (\S+)(?: \(([^)]+)\))?(?: <(.+?)>)?$', 3) END AS name,
+    CASE WHEN rule = 9 THEN regexp_extract(body, '^\[(\d+) ([^\]]+)\] (\S+)(?: \(([^)]+)\))?(?: <(.+?)>)?$', 2) END AS class,
+    CASE WHEN rule = 9 THEN nullif(regexp_extract(body, '^\[(\d+) ([^\]]+)\] (\S+)(?: \(([^)]+)\))?(?: <(.+?)>)?$', 4), '') END AS race,
+    CASE WHEN rule = 9 THEN nullif(regexp_extract(body, '^\[(\d+) ([^\]]+)\] (\S+)(?: \(([^)]+)\))?(?: <(.+?)>)?$', 5), '') END AS guild,
+    CASE WHEN rule = 11 THEN regexp_extract(body, 'Your (.+?) spell fizzles!', 1)
+         WHEN rule = 12 THEN regexp_extract(body, '(.+?) resisted your (.+?) spell!', 2) END AS spell,
+    CASE WHEN rule = 12 THEN regexp_extract(body, '(.+?) resisted your (.+?) spell!', 1) END AS target,
+    CASE WHEN rule = 13 THEN regexp_extract(body, '(.+?) begins to cast a spell\.', 1) END AS caster,
+    CASE WHEN rule = 11 THEN 'fizzle' WHEN rule = 12 THEN 'resist' WHEN rule = 13 THEN 'cast_begin' END AS result,
+    CASE WHEN rule = 14 THEN regexp_extract(body, 'You have become better at (.+?)! \((\d+)\)', 1) END AS skill,
+    CASE WHEN rule = 16 THEN regexp_extract(body, '(.+?) says, ''(.+?)''', 2) END AS text,
+    CASE WHEN rule = 5 THEN regexp_extract(body, 'Task ''(.+?)'' completed!', 1) END AS task
+FROM r WHERE rule > 0
+"""
+
+LOG_CLASSIFY_SQL = r"""
+SELECT log_file, seg, line_no, event_type, subtype, zone, item, npc, slayer, xp, level, count, name, class, race, guild,
+       spell, target, caster, result, skill, text
+FROM (""" + LOG_EVENTS_SQL + ")"
+
+LOG_STATE_SQL = r"""
+WITH e AS (""" + LOG_EVENTS_SQL + r"""),
+z AS (
+    SELECT *, last_value(CASE WHEN rule = 1 THEN zone END IGNORE NULLS) OVER (
+                  PARTITION BY log_file ORDER BY seg, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS carried,
+              last_value(CASE WHEN rule = 5 THEN {'q': task} WHEN rule IN (7, 8) THEN {'q': NULL::VARCHAR} END IGNORE NULLS) OVER (
+                  PARTITION BY log_file ORDER BY seg, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pending
+    FROM e
+)
+SELECT *, CASE WHEN rule = 10 THEN zone ELSE carried END AS zone_state,
+       CASE WHEN rule = 5 THEN task WHEN event_type = 'quest' THEN pending.q END AS quest
+FROM z
+"""
+
+LOG_ZONE_STATE_SQL = "SELECT log_file, seg, line_no, event_type, zone_state AS zone FROM (" + LOG_STATE_SQL + ")"
+
+LOG_QUEST_STATE_SQL = ("SELECT log_file, seg, line_no, subtype, quest FROM (" + LOG_STATE_SQL
+                       + ") WHERE event_type = 'quest'")
+
+DIALOGUE_KEYWORDS_SQL = r"""
+WITH e AS (""" + LOG_EVENTS_SQL + r"""),
+p AS (
+    SELECT log_file, seg, line_no, npc,
+           list_filter(regexp_split_to_array(text, '[^\p{L}\p{N}'']+'),
+                       lambda w: strlen(w) >= 4 AND lower(w) NOT IN (
+                           'this', 'that', 'with', 'from', 'have', 'will', 'your', 'there', 'they', 'what', 'when',
+                           'which', 'then', 'than', 'been', 'were', 'here', 'also', 'into', 'some', 'more', 'very',
+                           'just', 'like', 'would', 'could', 'should', 'about', 'after', 'before', 'their', 'these',
+                           'those', 'shall', 'upon', 'unto', 'thee', 'thou', 'hast', 'dost', 'know', 'need', 'must',
+                           'come', 'back', 'many', 'much')) AS words
+    FROM e WHERE rule = 16
+), f AS (
+    SELECT *, list_filter(words, lambda w, i: list_position(list_transform(words, lambda x: lower(x)), lower(w)) = i)[1:12] AS kw
+    FROM p
+)
+SELECT log_file, seg, line_no, npc, generate_subscripts(kw, 1)::INT AS pos, unnest(kw) AS keyword FROM f
+"""
+
+LOG_STATUS_SQL = r"""
+WITH z AS (""" + LOG_STATE_SQL + r""")
+SELECT log_file, any_value(character) AS character, count(*) AS events,
+       arg_max({'z': zone_state}, (seg, line_no)).z AS zone,
+       arg_max(seg, (seg, line_no)) AS last_seg, arg_max(line_no, (seg, line_no)) AS last_line_no,
+       arg_max(event_type, (seg, line_no)) AS last_type
+FROM z GROUP BY log_file
+"""
