@@ -468,3 +468,204 @@ SELECT system, count(*) AS entries, count(*) FILTER (WHERE text IS NOT NULL AND
        arg_min(entry_id, (chars, entry_id)) FILTER (WHERE text IS NOT NULL AND trim(text) <> '') AS shortest
 FROM t GROUP BY system
 """
+
+SPELL_HISTOGRAM_SQL = """
+WITH b AS (SELECT CASE WHEN cast_ms IS NULL THEN NULL
+                       ELSE (cast_ms >= 0)::INT + (cast_ms >= 1000)::INT + (cast_ms >= 2000)::INT
+                            + (cast_ms >= 3000)::INT + (cast_ms >= 5000)::INT + (cast_ms >= 10000)::INT END AS bucket
+           FROM spell_catalog)
+SELECT bucket, [NULL, 0, 1000, 2000, 3000, 5000, 10000][bucket + 1]::DOUBLE AS lo,
+       [0, 1000, 2000, 3000, 5000, 10000, NULL][bucket + 1]::DOUBLE AS hi, count(*) AS spells
+FROM b GROUP BY bucket
+"""
+
+CLASS_RESIST_CROSSTAB_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+cells AS (SELECT class_id, resist, count(*) AS spells FROM sc JOIN spell_catalog USING (spell_id) GROUP BY ALL),
+dom AS (SELECT class_id, resist AS dominant FROM (
+            SELECT *, row_number() OVER (PARTITION BY class_id ORDER BY spells DESC, resist ASC NULLS LAST) AS r FROM cells)
+        WHERE r = 1)
+SELECT class_id, resist, false AS is_total, spells, NULL::VARCHAR AS dominant FROM cells
+UNION ALL
+SELECT class_id, NULL, true, sum(spells)::BIGINT, any_value(dominant) FROM cells JOIN dom USING (class_id) GROUP BY class_id
+UNION ALL
+SELECT NULL, NULL, true, sum(spells)::BIGINT, NULL FROM cells
+"""
+
+CATEGORY_ROLLUP_SQL = """
+SELECT 2 AS depth, category, subcategory, count(*) AS spells, NULL::BIGINT AS children FROM spell_catalog GROUP BY ALL
+UNION ALL
+SELECT 1, category, NULL, count(*), count(DISTINCT subcategory) FROM spell_catalog GROUP BY category
+UNION ALL
+SELECT 0, NULL, NULL, count(*), count(DISTINCT category) FROM spell_catalog
+"""
+
+CATALOG_LOAD_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL})
+SELECT spell_id, class_id, level,
+       regexp_replace(regexp_replace(name, '^[\\s\\x{{00A0}}\\x{{FEFF}}]+|[\\s\\x{{00A0}}\\x{{FEFF}}]+$', '', 'g'),
+                      '[\\s\\x{{00A0}}\\x{{FEFF}}]+', ' ', 'g') AS name_clean
+FROM sc JOIN spell_catalog USING (spell_id)
+"""
+
+ZONE_LEVELS_SQL = r"""
+SELECT zone_id, name, lo AS level_min, hi AS level_max,
+       coalesce(lo <= hi AND lo BETWEEN 1 AND 125 AND hi BETWEEN 1 AND 125, false) AS valid
+FROM (
+    SELECT zone_id, name, trim(level_range) AS r,
+           try_cast(CASE WHEN regexp_matches(trim(level_range), '^(\d+)\s*-\s*(\d+)$')
+                         THEN regexp_extract(trim(level_range), '^(\d+)\s*-\s*(\d+)$', 1)
+                         WHEN regexp_matches(trim(level_range), '^(\d+)\+$') THEN regexp_extract(trim(level_range), '^(\d+)\+$', 1)
+                         WHEN regexp_matches(trim(level_range), '^(\d+)$') THEN trim(level_range) END AS INT) AS lo,
+           try_cast(CASE WHEN regexp_matches(trim(level_range), '^(\d+)\s*-\s*(\d+)$')
+                         THEN regexp_extract(trim(level_range), '^(\d+)\s*-\s*(\d+)$', 2)
+                         WHEN regexp_matches(trim(level_range), '^(\d+)\+$') THEN '125'
+                         WHEN regexp_matches(trim(level_range), '^(\d+)$') THEN trim(level_range) END AS INT) AS hi
+    FROM zone_catalog)
+"""
+
+ZONE_LEVEL_PARSE_SQL = f"SELECT zone_id, level_min, level_max, valid FROM ({ZONE_LEVELS_SQL})"
+
+ZONES_FOR_LEVEL_SQL = f"""
+SELECT zone_id, name, level_min, level_max FROM ({ZONE_LEVELS_SQL}) WHERE valid AND level_min <= 60 AND level_max >= 40
+"""
+
+ZONE_OVERLAP_PAIRS_SQL = f"""
+WITH z AS (SELECT * FROM ({ZONE_LEVELS_SQL}) WHERE valid)
+SELECT a.zone_id AS a_id, b.zone_id AS b_id, (least(a.level_max, b.level_max) - greatest(a.level_min, b.level_min) + 1)::INT AS shared
+FROM z a JOIN z b ON a.zone_id < b.zone_id AND a.level_min <= b.level_max AND b.level_min <= a.level_max
+"""
+
+LEVEL_ZONE_COVERAGE_SQL = f"""
+WITH z AS (SELECT * FROM ({ZONE_LEVELS_SQL}) WHERE valid),
+c AS (SELECT l.level::INT AS level, count(z.zone_id) AS zones FROM range(1, 126) l(level)
+      LEFT JOIN z ON l.level BETWEEN z.level_min AND z.level_max GROUP BY l.level)
+SELECT level, zones, CASE WHEN zones = 0 THEN 'gap' WHEN zones <= 3 THEN 'sparse'
+                          WHEN zones = max(zones) OVER () THEN 'peak' ELSE 'normal' END AS status FROM c
+"""
+
+LEVEL_CONTENT_SQL = f"""
+WITH z AS (SELECT * FROM ({ZONE_LEVELS_SQL}) WHERE valid), sc AS ({SPELL_CLASSES_SQL}),
+grid AS (SELECT c.c::INT AS class_id, l.l::INT AS level FROM range(0, 16) c(c), range(1, 126) l(l)),
+zl AS (SELECT l.l AS level, count(z.zone_id) AS zones FROM range(1, 126) l(l) LEFT JOIN z ON l.l BETWEEN z.level_min AND z.level_max
+       GROUP BY l.l),
+g AS (SELECT class_id, level, count(*) AS n FROM sc GROUP BY ALL)
+SELECT grid.class_id, grid.level, coalesce(zl.zones, 0) AS zones, coalesce(g.n, 0) AS new_spells
+FROM grid LEFT JOIN zl ON zl.level = grid.level LEFT JOIN g ON g.class_id = grid.class_id AND g.level = grid.level
+"""
+
+SPELL_RANGE_FILTER_SQL = """
+SELECT spell_id, cast_ms::DOUBLE AS value FROM spell_catalog WHERE cast_ms IS NOT NULL AND cast_ms BETWEEN 1000 AND 3000
+"""
+
+SPELLS_WITH_EFFECT_SQL = """
+WITH e AS (SELECT spell_id, unnest(effects) AS f FROM spell_catalog)
+SELECT spell_id, count(*) AS slots, max(abs(f.base)) AS best FROM e WHERE f.spa = 0 AND abs(f.base) >= 1000 GROUP BY spell_id
+"""
+
+LORE_TEXT_SEARCH_SQL = """
+SELECT DISTINCT system, entry_id, name, coalesce(contains(lower(name), 'lantern'), false) AS in_name FROM lore_texts
+WHERE contains(lower(name), 'lantern') OR contains(lower(text), 'lantern')
+"""
+
+SPELL_FILTER_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL})
+SELECT s.spell_id, sc.class_id, sc.level, s.name FROM spell_catalog s JOIN sc USING (spell_id)
+WHERE sc.class_id = 2 AND sc.level BETWEEN 1 AND 70 AND lower(trim(s.category)) = 'direct damage'
+  AND len(list_filter(s.effects, lambda e: e.spa = 0)) > 0
+"""
+
+RESOURCE_SPLIT_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL})
+SELECT class_id, ((level - 1) // 10)::INT AS bracket,
+       CASE WHEN coalesce(mana, 0) > 0 AND coalesce(endurance, 0) > 0 THEN 'both' WHEN coalesce(mana, 0) > 0 THEN 'mana'
+            WHEN coalesce(endurance, 0) > 0 THEN 'endurance' ELSE 'free' END AS kind,
+       count(*) AS spells, avg(mana) AS avg_mana, avg(endurance) AS avg_endurance
+FROM sc JOIN spell_catalog USING (spell_id) GROUP BY ALL
+"""
+
+TIMER_CONFLICTS_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+m AS (SELECT s.timer_id, sc.class_id, s.spell_id FROM spell_catalog s JOIN sc USING (spell_id) WHERE s.timer_id > 0),
+sizes AS (SELECT timer_id, count(*) AS spells FROM spell_catalog WHERE timer_id > 0 GROUP BY timer_id)
+SELECT a.timer_id, a.class_id AS class_a, b.class_id AS class_b, any_value(sizes.spells) AS spells,
+       count(DISTINCT a.spell_id) FILTER (WHERE a.spell_id = b.spell_id) AS shared
+FROM m a JOIN m b ON a.timer_id = b.timer_id AND a.class_id < b.class_id JOIN sizes ON sizes.timer_id = a.timer_id
+GROUP BY ALL
+"""
+
+CLASS_SCORECARD_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+c AS (SELECT class_id, min(class_name) AS class_name FROM creation_rules GROUP BY class_id),
+s AS (SELECT class_id, count(DISTINCT spell_id) AS spells, min(level) AS first_level, max(level) AS last_level FROM sc GROUP BY class_id)
+SELECT c.class_id, c.class_name, coalesce(s.spells, 0) AS spells, s.first_level, s.last_level,
+       (SELECT any_value(value) FROM class_curves k WHERE k.class_id = c.class_id AND k.metric = 'hp' AND k.level = 125) AS hp_125,
+       (SELECT any_value(value) FROM class_curves k WHERE k.class_id = c.class_id AND k.metric = 'mana' AND k.level = 125) AS mana_125
+FROM c LEFT JOIN s USING (class_id)
+"""
+
+TELEPORT_NETWORK_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL})
+SELECT s.teleport_zone, count(DISTINCT s.spell_id) AS spells, count(DISTINCT sc.class_id) AS classes,
+       min(sc.level) AS min_level, max(sc.level) AS max_level,
+       CASE WHEN count(DISTINCT sc.class_id) = 1 THEN min(sc.class_id) END AS exclusive_class
+FROM spell_catalog s LEFT JOIN sc USING (spell_id) WHERE s.teleport_zone IS NOT NULL GROUP BY s.teleport_zone
+"""
+
+SPELL_GROWTH_CURVE_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+grid AS (SELECT DISTINCT sc.class_id, l.l::INT AS level FROM sc, range(1, 126) l(l)),
+g AS (SELECT class_id, level, count(*) AS n FROM sc GROUP BY ALL),
+f AS (SELECT grid.class_id, grid.level, coalesce(g.n, 0) AS new FROM grid LEFT JOIN g USING (class_id, level))
+SELECT class_id, level, new, sum(new) OVER (PARTITION BY class_id ORDER BY level)::BIGINT AS total,
+       row_number() OVER (PARTITION BY class_id ORDER BY new DESC, level)::INT AS jump_rank FROM f
+"""
+
+SPELL_LEVEL_GAPS_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+lv AS (SELECT DISTINCT class_id, level FROM sc UNION SELECT DISTINCT class_id, 0 FROM sc UNION SELECT DISTINCT class_id, 126 FROM sc),
+n AS (SELECT class_id, level, lead(level) OVER (PARTITION BY class_id ORDER BY level) AS nxt FROM lv)
+SELECT class_id, (level + 1)::INT AS gap_start, (nxt - 1)::INT AS gap_end, (nxt - level - 1)::INT AS length FROM n
+WHERE nxt - level > 1
+"""
+
+EFFECT_FIRST_SEEN_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+e AS (SELECT DISTINCT spell_id, unnest(effects).spa AS spa FROM spell_catalog),
+j AS (SELECT sc.class_id, e.spa, sc.level, sc.spell_id FROM sc JOIN e USING (spell_id) WHERE e.spa IS NOT NULL)
+SELECT class_id, spa, min(level) AS first_level, arg_min(spell_id, (level, spell_id)) AS spell_id FROM j GROUP BY ALL
+"""
+
+CURVE_DELTAS_SQL = """
+WITH r AS (SELECT * FROM class_curves WHERE value IS NOT NULL)
+SELECT class_id, metric, level, value, value - lag(value) OVER (PARTITION BY class_id, metric ORDER BY level) AS delta,
+       value - avg(value) OVER (PARTITION BY metric, level) AS avg_gap FROM r
+"""
+
+CLASS_METRIC_RANK_SQL = """
+WITH r AS (SELECT * FROM class_curves WHERE level = 125 AND value IS NOT NULL)
+SELECT metric, class_id, value, rank() OVER (PARTITION BY metric ORDER BY value DESC)::INT AS rank,
+       max(value) OVER (PARTITION BY metric) - min(value) OVER (PARTITION BY metric) AS spread,
+       ntile(4) OVER (PARTITION BY metric ORDER BY value DESC, class_id)::INT AS tier FROM r
+"""
+
+TOP_SPELLS_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+r AS (SELECT sc.class_id, s.spell_id, s.mana, row_number() OVER (PARTITION BY sc.class_id ORDER BY s.mana DESC, s.spell_id) AS rank
+      FROM spell_catalog s JOIN sc USING (spell_id) WHERE s.mana IS NOT NULL)
+SELECT class_id, rank::INT AS rank, spell_id, mana::BIGINT AS value FROM r WHERE rank <= 10
+"""
+
+CLASS_SHARED_SPELLS_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL})
+SELECT a.spell_id, a.level AS level_a, b.level AS level_b,
+       CASE WHEN a.level < b.level THEN 'a' WHEN b.level < a.level THEN 'b' ELSE 'same' END AS first
+FROM sc a JOIN sc b ON a.spell_id = b.spell_id AND a.class_id = 2 AND b.class_id = 11
+"""
+
+CROSS_SYSTEM_TERMS_SQL = r"""
+WITH n AS (SELECT DISTINCT system, lower(regexp_replace(regexp_replace(name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS name
+           FROM lore_texts)
+SELECT name, count(DISTINCT system) AS systems, list_sort(list(DISTINCT system)) AS system_list FROM n
+WHERE name <> '' GROUP BY name HAVING count(DISTINCT system) >= 3
+"""
