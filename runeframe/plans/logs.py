@@ -14,7 +14,7 @@ LOG_TABLE = "client_log"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LOG_TABLE)
+    return read_table(spark, data_dir, LOG_TABLE, spread=True)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ CAPTURES = "web_captures"
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CAPTURES)
+    return read_table(spark, data_dir, CAPTURES, spread=True)
 
 
 def latest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sectioned_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    queries = valid_queries(read_table(spark, data_dir, "search_queries"))
+    queries = valid_queries(read_table(spark, data_dir, "search_queries", spread=True))
     return pages.sectioned_links(queries, pages.sectioned_link_rows(_captures(spark, data_dir)))
 
 

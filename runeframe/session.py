@@ -12,13 +12,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app: str = "runeframe", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for: AQE with partition coalescing and
-    skew-join splitting, UTC session time, Arrow transfer for the few pandas steps, no web UI."""
+    """A session with the settings the jobs are tuned for: AQE with partition coalescing (down to
+    64 KB partitions, so small shuffles still use every core) and skew-join splitting, UTC session
+    time, Arrow transfer for the few pandas steps, no web UI."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Coalesce small shuffles toward one partition per core rather than into one task: a
+        # shuffle of a few hundred KB often feeds a CPU-heavy step (gram or pair generation).
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")

@@ -20,9 +20,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazy scan of one stored table."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Lazy scan of one stored table; ``spread`` applies :func:`spread_scan` (for tables whose rows
+    feed CPU-heavy text work)."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Deal the rows over every core when the scan plans fewer partitions than the cluster has cores.
+
+    A small table stored as a single row group scans as one task, which would leave the regex and
+    gram work that follows on one core. A large table already scans as many splits and comes back
+    unchanged, so at scale this adds no shuffle. Only the planned partition count is read."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Tables:
