@@ -202,21 +202,61 @@ def classify(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- state carried through a log
 
+# Consecutive segments per block in the two-level scans across the segments of a log.
+SEGMENTS_PER_BLOCK = 4096
+
+
+def scan_segments(segs: DataFrame, value: str, kind: str, name: str, descending: bool = False,
+                  block: int | None = None) -> DataFrame:
+    """For every (log_file, seg) row of ``segs``, combine ``value`` over the log's earlier segments
+    (later ones when ``descending``), the row's own segment excluded. ``kind`` is 'last' (the
+    nearest non-null value), 'sum' or 'min'. Returns log_file, seg and ``name``.
+
+    Two levels, so no task holds every segment of a log: a window inside blocks of ``block``
+    consecutive segment numbers, then a window over one row per block, and the two partial results
+    are combined. A log with a hundred million segments is a hundred thousand block rows."""
+    size = block or SEGMENTS_PER_BLOCK
+    rows = segs.select("log_file", "seg", F.col(value).alias("_x"),
+                       F.floor(F.col("seg") / F.lit(size)).alias("_b"))
+    seg_order = F.col("seg").desc() if descending else F.col("seg")
+    blk_order = F.col("_b").desc() if descending else F.col("_b")
+    inner = Window.partitionBy("log_file", "_b").orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
+    outer = Window.partitionBy("log_file").orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
+    if kind == "last":
+        nearest = F.when(F.col("_x").isNotNull(), F.col("seg"))
+        whole = F.min_by("_x", nearest) if descending else F.max_by("_x", nearest)
+        over = lambda c, w: F.last(c, ignorenulls=True).over(w)
+        combine = lambda here, blocks: F.coalesce(here, blocks)
+    elif kind == "sum":
+        whole = F.sum("_x")
+        over = lambda c, w: F.sum(c).over(w)
+        combine = lambda here, blocks: F.coalesce(here, F.lit(0)) + F.coalesce(blocks, F.lit(0))
+    elif kind == "min":
+        whole = F.min("_x")
+        over = lambda c, w: F.min(c).over(w)
+        combine = F.least
+    else:
+        raise ValueError(f"unknown scan kind {kind!r}")
+    blocks = rows.groupBy("log_file", "_b").agg(whole.alias("_bx"))
+    before_block = blocks.select("log_file", "_b", over("_bx", outer).alias("_bin"))
+    return (rows.withColumn("_in", over("_x", inner)).join(before_block, ["log_file", "_b"], "left")
+            .select("log_file", "seg", combine(F.col("_in"), F.col("_bin")).alias(name)))
+
+
 def carry_last(df: DataFrame, value: Column, name: str, include_current: bool) -> DataFrame:
     """Add ``name``: the last non-null ``value`` of the same log in (seg, line_no) order, up to and
     including the current row (``include_current``) or strictly before it.
 
     Step 1 carries inside each segment with a window over (log_file, seg). Step 2 reduces each
-    segment to its last non-null value and carries those across segments with a window over the
-    per-segment rows (one row per segment, not per line). Step 3 joins the carried-in value back on
-    (log_file, seg), the partitioning the line rows already have."""
+    segment to its last non-null value and carries those across segments with the two-level
+    ``scan_segments`` (one row per segment, never a whole log in one task). Step 3 joins the
+    carried-in value back on (log_file, seg), the partitioning the line rows already have."""
     frame_end = 0 if include_current else -1
     in_seg = Window.partitionBy("log_file", "seg").orderBy("line_no").rowsBetween(Window.unboundedPreceding, frame_end)
     rows = df.withColumn("_v", value).withColumn("_local", F.last("_v", ignorenulls=True).over(in_seg))
     seg_last = (rows.groupBy("log_file", "seg")
                 .agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col("line_no"))).alias("_seg_v")))
-    across = Window.partitionBy("log_file").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
-    carried = seg_last.select("log_file", "seg", F.last("_seg_v", ignorenulls=True).over(across).alias("_in"))
+    carried = scan_segments(seg_last, "_seg_v", "last", "_in")
     return (rows.join(carried, ["log_file", "seg"], "left")
             .withColumn(name, F.coalesce("_local", "_in")).drop("_v", "_local", "_in"))
 
@@ -294,15 +334,15 @@ def log_status(events: DataFrame) -> DataFrame:
 def late_segments(raw: DataFrame) -> DataFrame:
     """Per (log_file, seg): distinct lines, earliest arrival, number of distinct arrivals, whether a
     higher segment of the same log arrived strictly earlier (late) and whether it arrived again
-    (resent). The window runs over one row per segment."""
+    (resent). The scan over later segments runs on one row per segment, in two levels."""
     segs = raw.groupBy("log_file", "seg").agg(F.count_distinct("line_no").alias("lines"),
                                               F.min("received_at").alias("first_received"),
                                               F.count_distinct("received_at").alias("copies"))
-    later = Window.partitionBy("log_file").orderBy(F.col("seg").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    earliest_later = F.min("first_received").over(later)
-    return segs.select("log_file", "seg", "lines", "first_received", "copies",
-                       F.coalesce(earliest_later < F.col("first_received"), F.lit(False)).alias("late"),
-                       (F.col("copies") > 1).alias("resent"))
+    later = scan_segments(segs, "first_received", "min", "_later", descending=True)
+    return segs.join(later, ["log_file", "seg"]).select(
+        "log_file", "seg", "lines", "first_received", "copies",
+        F.coalesce(F.col("_later") < F.col("first_received"), F.lit(False)).alias("late"),
+        (F.col("copies") > 1).alias("resent"))
 
 
 # ---------------------------------------------------------------- delivery envelopes
@@ -312,13 +352,12 @@ ENVELOPE_SIZE = 200
 
 def log_positions(events: DataFrame) -> DataFrame:
     """Add ``log_pos``: the 1-based position of each event within its log in (seg, line_no) order.
-    Counted inside each segment, plus the number of events in the log's earlier segments (a running
-    sum over one row per segment), so no task holds a whole log."""
+    Counted inside each segment, plus the number of events in the log's earlier segments (a
+    two-level running sum over one row per segment), so no task holds a whole log."""
     in_seg = Window.partitionBy("log_file", "seg").orderBy("line_no")
     numbered = events.withColumn("_i", F.row_number().over(in_seg))
     sizes = numbered.groupBy("log_file", "seg").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("log_file").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("log_file", "seg", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = scan_segments(sizes, "_n", "sum", "_off")
     return (numbered.join(offsets, ["log_file", "seg"])
             .withColumn("log_pos", (F.col("_off") + F.col("_i")).cast("bigint")).drop("_i", "_off"))
 

@@ -132,3 +132,46 @@ def test_envelopes_hold_each_event_once(spark, small_dir):
     env = logs.event_envelopes(ev, size=7)
     assert env.agg(F.max("events")).first()[0] <= 7
     assert env.agg(F.sum("events")).first()[0] == ev.count()
+
+
+def _scan_brute(rows, kind, descending):
+    """Plain-Python version of scan_segments: combine the value over the earlier (or later) segments."""
+    out = {}
+    for log, seg, _ in rows:
+        others = sorted((s, v) for lg, s, v in rows if lg == log and ((s > seg) if descending else (s < seg)))
+        values = [v for _, v in others if v is not None]
+        if kind == "last":
+            out[(log, seg)] = (values[0] if descending else values[-1]) if values else None
+        elif kind == "sum":
+            out[(log, seg)] = sum(values)
+        else:
+            out[(log, seg)] = min(values) if values else None
+    return out
+
+
+def test_scan_segments_matches_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for log in ("a", "b", "c"):
+        segs = rng.sample(range(0, 40), 25 if log != "c" else 1)
+        for s in segs:
+            rows.append((log, s, None if rng.random() < 0.3 else rng.randint(-50, 50)))
+    df = spark.createDataFrame(rows, "log_file string, seg long, v long")
+    for kind, descending in (("last", False), ("last", True), ("sum", False), ("min", True), ("min", False)):
+        want = _scan_brute(rows, kind, descending)
+        for block in (1, 2, 3, 7, None):
+            got = {(r.log_file, r.seg): r.out for r in
+                   logs.scan_segments(df, "v", kind, "out", descending=descending, block=block).collect()}
+            assert got == want, (kind, descending, block)
+
+
+def test_state_is_the_same_for_any_block_size(spark, monkeypatch):
+    rows = []
+    for seg in range(1, 9):
+        rows += raw_rows(GOLDEN[seg % len(GOLDEN):] + GOLDEN[:seg % len(GOLDEN)], seg=seg, start=1)
+    rows += raw_rows(GOLDEN, log="gamelog_Other_home.txt", seg=3)
+    want = sorted(map(tuple, events(spark, rows).collect()), key=repr)
+    for block in (1, 2, 3):
+        monkeypatch.setattr(logs, "SEGMENTS_PER_BLOCK", block)
+        assert sorted(map(tuple, events(spark, rows).collect()), key=repr) == want
