@@ -22,9 +22,10 @@ def class_names(rules: DataFrame) -> DataFrame:
 
 def spell_detail(spells: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per spell with its classes (class_name, level) sorted by level then name, and its
-    effects sorted by slot, spa, base. Class names come from the rules table, which is fixed and
-    small, so it is broadcast; the per-spell class list is regrouped by spell_id."""
-    classes = (spell_classes(spells).join(F.broadcast(class_names(rules)), "class_id", "left")
+    effects sorted by slot, spa, base. Class names come from the rules table; the planner broadcasts
+    them while their size is under the broadcast threshold and sort-merges beyond it. The
+    per-spell class list is regrouped by spell_id."""
+    classes = (spell_classes(spells).join(class_names(rules), "class_id", "left")
                .groupBy("spell_id")
                .agg(F.sort_array(F.collect_list(F.struct("level", "class_name"))).alias("_c")))
     return (spells.select("spell_id", "name", "effects").join(classes, "spell_id", "left")
@@ -75,15 +76,16 @@ def faction_modifiers(mods: DataFrame) -> DataFrame:
 def faction_standing(rules: DataFrame, mods: DataFrame) -> DataFrame:
     """Starting standing per allowed (race, class, deity) and faction, with its breakdown.
 
-    The allowed triples form a fixed, small table: they are unpivoted to (kind, key) and broadcast
-    against the modifier table, so the modifiers are scanned once and never shuffled for the join."""
+    The allowed triples are unpivoted to (kind, key) and joined to the modifier table. No broadcast
+    is forced: the planner broadcasts the triples while their measured size is under the threshold
+    (then the modifiers are not shuffled for the join) and sort-merges beyond it."""
     triples = rules.select("race_id", "class_id", "deity_id").distinct()
     keyed = triples.select("race_id", "class_id", "deity_id", F.explode(F.array(
         F.struct(F.lit("race").alias("kind"), F.col("race_id").alias("key_id")),
         F.struct(F.lit("class").alias("kind"), F.col("class_id").alias("key_id")),
         F.struct(F.lit("deity").alias("kind"), F.col("deity_id").alias("key_id")))).alias("_k")) \
         .select("race_id", "class_id", "deity_id", "_k.kind", "_k.key_id")
-    hits = faction_modifiers(mods).join(F.broadcast(keyed), ["kind", "key_id"])
+    hits = faction_modifiers(mods).join(keyed, ["kind", "key_id"])
 
     def part(kind):
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0)).cast("bigint")
@@ -111,6 +113,7 @@ def level_content(zones: DataFrame, spells: DataFrame) -> DataFrame:
     grid = (spark.range(len(CLASS_IDS)).select(F.col("id").cast("int").alias("class_id"))
             .withColumn("level", F.explode(F.sequence(F.lit(MIN_LEVEL), F.lit(MAX_LEVEL)))))
     gained = spell_classes(spells).groupBy("class_id", "level").agg(F.count(F.lit(1)).alias("new_spells"))
+    # one row per level of the fixed 1-125 spine: a proven bound, so it is always broadcast
     return (grid.join(F.broadcast(zones_per_level(zones)), "level", "left").join(gained, ["class_id", "level"], "left")
             .select("class_id", "level", F.coalesce("zones", F.lit(0)).cast("bigint").alias("zones"),
                     F.coalesce("new_spells", F.lit(0)).cast("bigint").alias("new_spells")))
@@ -265,10 +268,11 @@ def agent_coverage(agents: DataFrame, quests: DataFrame) -> DataFrame:
 
 def cost_vs_pool(spells: DataFrame, curves: DataFrame) -> DataFrame:
     """Each (spell, class) mana cost against the class's mana pool at the gained level.
-    The curve table is fixed-size (16 classes x 125 levels x a few metrics), so it is broadcast."""
+    The pool (one row per class and level) is broadcast by the planner while it is under the
+    broadcast threshold, and sort-merged beyond it."""
     pool = curves.filter((F.col("metric") == "mana") & F.col("value").isNotNull()) \
         .select("class_id", "level", F.col("value").alias("pool"))
-    rows = spell_classes(spells.filter(F.col("mana") > 0), "mana").join(F.broadcast(pool), ["class_id", "level"])
+    rows = spell_classes(spells.filter(F.col("mana") > 0), "mana").join(pool, ["class_id", "level"])
     return rows.select("spell_id", "class_id", "level", "mana", "pool",
                        F.when(F.col("pool") != 0, F.col("mana") / F.col("pool")).alias("share"),
                        F.when(F.col("pool") != 0, F.floor(F.col("pool") / F.col("mana"))).cast("bigint").alias("casts"))

@@ -145,7 +145,7 @@ def agent_coverage(spark, data_dir):
 
 def cost_vs_pool(spark, data_dir):
     t = _t(spark, data_dir)
-    return joins.cost_vs_pool(t.spell_catalog, t.class_curves)
+    return joins.cost_vs_pool(t.spell_catalog, cat.curve_rows(t.class_curves))
 
 
 def obsolete_spells(spark, data_dir):
@@ -235,7 +235,7 @@ def timer_conflicts(spark, data_dir):
 
 def class_scorecard(spark, data_dir):
     t = _t(spark, data_dir)
-    return agg.class_scorecard(t.spell_catalog, t.class_curves, t.creation_rules)
+    return agg.class_scorecard(t.spell_catalog, cat.curve_rows(t.class_curves), t.creation_rules)
 
 
 def level_zone_coverage(spark, data_dir):
@@ -263,11 +263,11 @@ def spell_name_lines(spark, data_dir):
 
 
 def curve_deltas(spark, data_dir):
-    return windows.curve_deltas(_t(spark, data_dir).class_curves)
+    return windows.curve_deltas(cat.curve_rows(_t(spark, data_dir).class_curves))
 
 
 def class_metric_rank(spark, data_dir):
-    return windows.class_metric_rank(_t(spark, data_dir).class_curves, 125)
+    return windows.class_metric_rank(cat.curve_rows(_t(spark, data_dir).class_curves), 125)
 
 
 def new_vs_upgrade(spark, data_dir):
@@ -332,7 +332,7 @@ SELECT s.spell_id, sc.class_id, sc.level, s.mana, c.value AS pool,
        CASE WHEN c.value <> 0 THEN s.mana / c.value END AS share,
        CASE WHEN c.value <> 0 THEN floor(c.value / s.mana)::BIGINT END AS casts
 FROM spell_catalog s JOIN sc USING (spell_id)
-JOIN class_curves c ON c.class_id = sc.class_id AND c.level = sc.level AND c.metric = 'mana'
+JOIN (SELECT DISTINCT * FROM class_curves) c ON c.class_id = sc.class_id AND c.level = sc.level AND c.metric = 'mana'
 WHERE s.mana > 0 AND c.value IS NOT NULL
 """
 
@@ -637,13 +637,13 @@ SELECT class_id, spa, min(level) AS first_level, arg_min(spell_id, (level, spell
 """
 
 CURVE_DELTAS_SQL = """
-WITH r AS (SELECT * FROM class_curves WHERE value IS NOT NULL)
+WITH r AS (SELECT DISTINCT * FROM class_curves WHERE value IS NOT NULL)
 SELECT class_id, metric, level, value, value - lag(value) OVER (PARTITION BY class_id, metric ORDER BY level) AS delta,
        value - avg(value) OVER (PARTITION BY metric, level) AS avg_gap FROM r
 """
 
 CLASS_METRIC_RANK_SQL = """
-WITH r AS (SELECT * FROM class_curves WHERE level = 125 AND value IS NOT NULL)
+WITH r AS (SELECT DISTINCT * FROM class_curves WHERE level = 125 AND value IS NOT NULL)
 SELECT metric, class_id, value, rank() OVER (PARTITION BY metric ORDER BY value DESC)::INT AS rank,
        max(value) OVER (PARTITION BY metric) - min(value) OVER (PARTITION BY metric) AS spread,
        ntile(4) OVER (PARTITION BY metric ORDER BY value DESC, class_id)::INT AS tier FROM r

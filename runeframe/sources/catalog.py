@@ -142,3 +142,10 @@ def map_line_rejects(zones: DataFrame) -> DataFrame:
     """Rejected map lines per zone: zone_id, lines, rejected."""
     return (map_points(zones, with_rejects=True).groupBy("zone_id")
             .agg(F.count("*").alias("lines"), F.count_if(~F.col("ok")).alias("rejected")))
+
+
+def curve_rows(curves: DataFrame) -> DataFrame:
+    """The class curve table with one row per (class_id, level, metric). Rows that share that key
+    are copies of each other, so any one stands for all; the copies collapse in the partial
+    aggregation before the shuffle, so many copies of one key do not meet in one task."""
+    return curves.dropDuplicates(["class_id", "level", "metric"])
