@@ -259,7 +259,7 @@ def agent_coverage(agents: DataFrame, quests: DataFrame) -> DataFrame:
                .groupBy("agent_id").agg(F.coalesce(F.sum("slots"), F.lit(0)).cast("bigint").alias("slots"),
                                         F.coalesce(F.sum("required"), F.lit(0)).cast("bigint").alias("required")))
     ranked = global_row_number(covered, [F.col("slots").desc(), F.col("required").desc(), F.col("agent_id").asc()])
-    gaps = demand.join(agent_jobs.select("job_id").distinct(), "job_id", "left_anti")
+    gaps = demand.filter(F.col("job_id").isNotNull()).join(agent_jobs.select("job_id").distinct(), "job_id", "left_anti")
     return (ranked.select("agent_id", F.lit(None).cast("int").alias("job_id"), "slots", "required", "rank")
             .unionByName(gaps.select(F.lit(None).cast("bigint").alias("agent_id"), "job_id",
                                      F.col("slots").cast("bigint"), F.col("required").cast("bigint"),

@@ -669,3 +669,132 @@ WITH n AS (SELECT DISTINCT system, lower(regexp_replace(regexp_replace(name, '^\
 SELECT name, count(DISTINCT system) AS systems, list_sort(list(DISTINCT system)) AS system_list FROM n
 WHERE name <> '' GROUP BY name HAVING count(DISTINCT system) >= 3
 """
+
+
+# Reference SQL (DuckDB) for agent coverage: covered slots per agent (a slot counts once however many
+# of the agent's jobs match it), ranked, plus the needed jobs no agent has.
+AGENT_COVERAGE_SQL = """
+WITH slot AS (SELECT s.job_id AS job_id, coalesce(s.required, false) AS required
+              FROM (SELECT unnest(slots) AS s FROM overseer_quests)),
+demand AS (SELECT job_id, count(*) AS slots, count(*) FILTER (WHERE required) AS required FROM slot GROUP BY job_id),
+aj AS (SELECT DISTINCT agent_id, j.job_id AS job_id FROM (SELECT agent_id, unnest(jobs) AS j FROM overseer_agents)),
+cov AS (SELECT a.agent_id, coalesce(sum(d.slots), 0)::BIGINT AS slots, coalesce(sum(d.required), 0)::BIGINT AS required
+        FROM overseer_agents a LEFT JOIN (aj JOIN demand d USING (job_id)) ON a.agent_id = aj.agent_id
+        GROUP BY a.agent_id)
+SELECT agent_id, NULL::INT AS job_id, slots, required,
+       row_number() OVER (ORDER BY slots DESC, required DESC, agent_id)::INT AS rank
+FROM cov
+UNION ALL
+SELECT NULL::BIGINT, job_id, slots::BIGINT, required::BIGINT, NULL::INT
+FROM demand WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT job_id FROM aj WHERE job_id IS NOT NULL)
+"""
+
+# Reference SQL (DuckDB) for the faction key graph: pairs sharing keys, degrees and Jaccard density.
+FACTION_NEIGHBORS_SQL = """
+WITH k AS (SELECT DISTINCT faction_id, lower(kind) AS kind, key_id FROM faction_mods WHERE value IS NOT NULL),
+n AS (SELECT faction_id, count(*) AS n FROM k GROUP BY faction_id),
+p AS (SELECT a.faction_id AS a_id, b.faction_id AS b_id, count(*) AS shared
+      FROM k a JOIN k b ON a.kind = b.kind AND a.key_id = b.key_id AND a.faction_id < b.faction_id
+      GROUP BY a.faction_id, b.faction_id),
+d AS (SELECT f, count(*) AS degree FROM (SELECT a_id AS f FROM p UNION ALL SELECT b_id FROM p) GROUP BY f)
+SELECT p.a_id, p.b_id, p.shared, da.degree AS a_degree, db.degree AS b_degree,
+       p.shared / (na.n + nb.n - p.shared) AS density
+FROM p JOIN n na ON na.faction_id = p.a_id JOIN n nb ON nb.faction_id = p.b_id
+JOIN d da ON da.f = p.a_id JOIN d db ON db.f = p.b_id
+"""
+
+
+# White space as the name cleaning sees it (JavaScript's trim set), in DuckDB's regex syntax.
+_SQL_SPACE = r"[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x{2000}-\x{200A}]"
+
+# Reference SQL (DuckDB): the name key (trimmed, inner runs of white space collapsed, lowercased),
+# its line (one final rank suffix removed) and the rank that suffix names.
+_NAME_LINES_SQL = f"""
+WITH k AS (SELECT spell_id, name,
+                  lower(regexp_replace(regexp_replace(name, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g'),
+                                       '{_SQL_SPACE}+', ' ', 'g')) AS key
+           FROM spell_catalog),
+x AS (SELECT spell_id, key,
+             regexp_extract(key, ' (rk\\. ii|rk\\. iii|viii|iii|vii|ii|iv|vi|ix|v|x|[2-9]|[1-9][0-9])$', 1) AS suffix
+      FROM k)
+SELECT spell_id,
+       CASE WHEN suffix = '' THEN key ELSE left(key, length(key) - length(suffix) - 1) END AS line,
+       (CASE WHEN suffix = '' THEN 1 WHEN suffix = 'rk. ii' THEN 2 WHEN suffix = 'rk. iii' THEN 3
+             WHEN regexp_matches(suffix, '^[0-9]+$') THEN suffix::INT
+             ELSE list_position(['ii', 'iii', 'iv', 'v', 'vi', 'vii', 'viii', 'ix', 'x'], suffix) + 1 END)::INT AS rank
+FROM x
+"""
+
+SPELL_NAME_LINES_SQL = f"""
+WITH l AS ({_NAME_LINES_SQL})
+SELECT spell_id, line, rank, count(*) OVER (PARTITION BY line) AS line_size,
+       row_number() OVER (PARTITION BY line ORDER BY rank, spell_id)::INT AS line_pos
+FROM l
+"""
+
+# Reference SQL (DuckDB): spells that start a name line for a class against upgrades, per bracket.
+NEW_VS_UPGRADE_SQL = f"""
+WITH l AS ({_NAME_LINES_SQL}), sc AS ({SPELL_CLASSES_SQL}),
+r AS (SELECT sc.class_id, sc.level, sc.spell_id, l.line FROM sc JOIN l USING (spell_id)),
+m AS (SELECT *, row_number() OVER (PARTITION BY class_id, line ORDER BY level, spell_id) AS n FROM r)
+SELECT class_id, floor((level - 1) / 10)::INT AS bracket,
+       count(*) FILTER (WHERE n = 1) AS new_lines, count(*) FILTER (WHERE n > 1) AS upgrades
+FROM m GROUP BY class_id, floor((level - 1) / 10)
+"""
+
+# Reference SQL (DuckDB): each spell against its follow-up spell, attribute by attribute.
+SPELL_COMPARE_SQL = """
+WITH p AS (SELECT DISTINCT spell_id AS a_id, recourse_id AS b_id FROM spell_catalog WHERE recourse_id IS NOT NULL),
+a(attribute) AS (VALUES ('mana'), ('endurance'), ('cast_ms'), ('recast_ms'), ('recovery_ms'), ('spell_range'),
+                        ('ae_range'), ('duration_ticks'), ('timer_id')),
+v AS (SELECT spell_id,
+             unnest(['mana', 'endurance', 'cast_ms', 'recast_ms', 'recovery_ms', 'spell_range', 'ae_range',
+                     'duration_ticks', 'timer_id']) AS attribute,
+             unnest([mana::BIGINT, endurance::BIGINT, cast_ms::BIGINT, recast_ms::BIGINT, recovery_ms::BIGINT,
+                     spell_range::BIGINT, ae_range::BIGINT, duration_ticks::BIGINT, timer_id::BIGINT]) AS value
+      FROM spell_catalog)
+SELECT p.a_id, p.b_id, a.attribute, va.value AS a_value, vb.value AS b_value, vb.value - va.value AS delta,
+       va.value IS NOT DISTINCT FROM vb.value AS same
+FROM p CROSS JOIN a
+LEFT JOIN v va ON va.spell_id = p.a_id AND va.attribute = a.attribute
+LEFT JOIN v vb ON vb.spell_id = p.b_id AND vb.attribute = a.attribute
+"""
+
+# Reference SQL (DuckDB): the burst window, by running sums of cast time in damage-per-second order.
+BURST_WINDOW_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+d AS (SELECT spell_id, cast_ms,
+             -list_sum(list_transform(list_filter(effects, lambda e: e.spa = 0 AND e.base < 0), lambda e: e.base)) AS damage
+      FROM spell_catalog WHERE cast_ms > 0 AND coalesce(duration_ticks = 0, true)),
+r AS (SELECT sc.class_id, d.spell_id, d.cast_ms, d.damage,
+             sum(d.cast_ms) OVER (PARTITION BY sc.class_id ORDER BY d.damage / (d.cast_ms / 1000.0) DESC, d.spell_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS t
+      FROM sc JOIN d USING (spell_id) WHERE d.damage > 0),
+g AS (SELECT c.class_id, b.budget_s FROM (SELECT DISTINCT class_id FROM sc) c CROSS JOIN (VALUES (6), (12), (18)) b(budget_s))
+SELECT g.class_id, g.budget_s::INT AS budget_s, count(r.spell_id) AS spells, coalesce(sum(r.damage), 0)::BIGINT AS damage
+FROM g LEFT JOIN r ON r.class_id = g.class_id AND r.t <= g.budget_s * 1000
+GROUP BY g.class_id, g.budget_s
+"""
+
+# Reference SQL (DuckDB): the 20 most frequent words per lore system.
+LORE_TERM_FREQUENCY_SQL = r"""
+WITH w AS (SELECT system, lower(unnest(regexp_extract_all(text, '\p{L}+'))) AS word
+           FROM (SELECT DISTINCT * FROM lore_texts)),
+c AS (SELECT system, word, count(*) AS occurrences FROM w GROUP BY system, word),
+r AS (SELECT *, row_number() OVER (PARTITION BY system ORDER BY occurrences DESC, word) AS rank FROM c)
+SELECT system, rank::INT AS rank, word, occurrences FROM r WHERE rank <= 20
+"""
+
+# Reference SQL (DuckDB): rows and distinct first-column values per table, lore texts per system.
+CATALOG_STATUS_SQL = """
+SELECT 'spell_catalog' AS table_name, NULL::VARCHAR AS system, count(*) AS rows, count(DISTINCT spell_id) AS keys FROM spell_catalog
+UNION ALL SELECT 'zone_catalog', NULL, count(*), count(DISTINCT zone_id) FROM zone_catalog
+UNION ALL SELECT 'faction_mods', NULL, count(*), count(DISTINCT faction_id) FROM faction_mods
+UNION ALL SELECT 'overseer_agents', NULL, count(*), count(DISTINCT agent_id) FROM overseer_agents
+UNION ALL SELECT 'overseer_quests', NULL, count(*), count(DISTINCT quest_id) FROM overseer_quests
+UNION ALL SELECT 'lore_texts', system, count(*), count(DISTINCT system) FROM lore_texts GROUP BY system
+UNION ALL SELECT 'web_captures', NULL, count(*), count(DISTINCT capture_id) FROM web_captures
+UNION ALL SELECT 'search_queries', NULL, count(*), count(DISTINCT query_id) FROM search_queries
+UNION ALL SELECT 'source_hits', NULL, count(*), count(DISTINCT query_id) FROM source_hits
+UNION ALL SELECT 'client_log', NULL, count(*), count(DISTINCT log_file) FROM client_log
+"""
