@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import pin
+
 LINE_KEY = ["log_file", "seg", "line_no"]
 
 # '[stamp] body': the stamp has no ']' and the body is not empty. (?d) makes only '\n' a line
@@ -253,7 +255,9 @@ def carry_last(df: DataFrame, value: Column, name: str, include_current: bool) -
     carried-in value back on (log_file, seg), the partitioning the line rows already have."""
     frame_end = 0 if include_current else -1
     in_seg = Window.partitionBy("log_file", "seg").orderBy("line_no").rowsBetween(Window.unboundedPreceding, frame_end)
-    rows = df.withColumn("_v", value).withColumn("_local", F.last("_v", ignorenulls=True).over(in_seg))
+    # the line rows feed both the segment summaries and the final join: checkpoint them once so the
+    # line dedupe and the rule classification upstream run once, not once per consumer
+    rows = pin(df.withColumn("_v", value).withColumn("_local", F.last("_v", ignorenulls=True).over(in_seg)))
     seg_last = (rows.groupBy("log_file", "seg")
                 .agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col("line_no"))).alias("_seg_v")))
     carried = scan_segments(seg_last, "_seg_v", "last", "_in")
