@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..session import pin
 from ..sources.tables import read_table
-from . import exact_dedup, near_dedup, packing, pii, substrings, warc
+from . import exact_dedup, mixing, near_dedup, packing, pii, substrings, warc
 from .storage import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -68,3 +68,8 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses to repeated passages, and a digest of what is left."""
     cut = substrings.cut_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which documents of all sources are read in training, mixed to target weights."""
+    return mixing.mixture_plan(read_table(spark, data_dir, "documents"))
