@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import pin
 from ..sources.tables import read_table
-from . import exact_dedup, mixing, near_dedup, packing, pii, substrings, warc
+from . import exact_dedup, mixing, near_dedup, packing, pii, quality, substrings, warc
 from .storage import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -73,3 +73,16 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which documents of all sources are read in training, mixed to target weights."""
     return mixing.mixture_plan(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model that never sees a third of the labels (``held_out``)."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality.train_quality_model(documents, labels.filter(~held_out(F.col("doc_id"))))
+    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A third of the documents, by checksum of the id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
