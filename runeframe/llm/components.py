@@ -24,5 +24,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = nearer.alias("x").join(names.alias("y"), F.col("x.name") == F.col("y.node"))
         moved = pin(step.select("x.node", "x.old", F.least("x.name", "y.component").alias("component")))
         names = moved.select("node", "component")
-        if moved.filter("component <> old").isEmpty():
+        if not moved.filter("component <> old").count():
             return names

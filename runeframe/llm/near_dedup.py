@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import pin
@@ -19,8 +19,8 @@ SIMILARITY = 0.8
 #: Bands of four registers each. A pair at similarity 0.8 shares no band with probability 5e-8.
 BANDS, BAND_ROWS = 32, 4
 REGISTERS = BANDS * BAND_ROWS
-#: Leaders that each bucket draws in the rounds after the first.
-LEADERS = 8
+#: Leaders that each bucket draws in the second round.
+LEADERS = 16
 
 SKETCH = "text_key binary, bands array<bigint>, shingles array<int>"
 
@@ -109,6 +109,21 @@ def verified_links(pairs: DataFrame, sketches: DataFrame, similarity: float) ->
             .filter(both >= similarity * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
+def draw(doc_id: Column, turn: int) -> Column:
+    """A number by which leaders are drawn; the same in all buckets, so that few documents lead many."""
+    return F.xxhash64(doc_id, F.lit(turn))
+
+
+def leader_pairs(buckets: DataFrame, leaders: int) -> DataFrame:
+    """Pairs (a, b) of each document and the leaders of its buckets (band, doc_id, label) that have
+    another label. Buckets with one label have nothing to compare."""
+    drawn = [F.min(F.struct(draw(F.col("doc_id"), turn).alias("draw"), "doc_id", "label")) for turn in range(leaders)]
+    chosen = (buckets.groupBy("band").agg(F.array(*drawn).alias("leaders"), F.min("label").alias("low"), F.max("label").alias("high"))
+              .filter("low < high").select("band", F.array_distinct(F.transform("leaders", lambda x: F.struct(x["doc_id"], x["label"]))).alias("leaders")))
+    met = buckets.join(chosen, "band").select("doc_id", "label", F.explode("leaders").alias("leader")).filter("label <> leader.label")
+    return met.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, group_id (the smallest doc_id of its group), group_size, kept.
 
@@ -117,8 +132,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     empty texts are such) are one class from the start, and only its first document is compared.
     Texts that share a band meet in a bucket. In the first round each is compared with one leader of
     its bucket, which settles most groups of copies without comparing all members with each other.
-    Buckets that still hold several groups draw new leaders in further rounds, until a round finds
-    no new link. Rows repeated under one doc_id share its
+    In the second, documents meet ``LEADERS`` more leaders in each bucket that still holds several
+    groups. A linked pair shares about 13 of the 32 buckets at similarity 0.8, so
+    one is missed only where nearly all of these are large and mixed. Rows repeated under one doc_id share its
     result; rows with a null doc_id are groups of their own. Other columns are ignored."""
     spark = documents.sparkSession
     docs = documents.select("doc_id", "text")
@@ -131,35 +147,14 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         buckets = single.select("doc_id", F.explode("bands").alias("band")).distinct()
         crowds = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
         buckets = store(buckets.join(crowds, "band"))
-        groups, links, tried = None, None, None
-        turn = 0
-        while True:
-            named = buckets.withColumn("group", F.col("doc_id"))
-            if groups is not None:
-                named = (buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                         .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
-            draws = [F.min(F.struct(F.xxhash64("doc_id", F.lit(turn * LEADERS + i)).alias("draw"), "doc_id", "group"))
-                     for i in range(LEADERS if turn else 1)]
-            leaders = (named.groupBy("band")
-                       .agg(F.array(*draws).alias("leaders"), F.min("group").alias("low"), F.max("group").alias("high"))
-                       .filter("low < high").select("band", F.array_distinct("leaders").alias("leaders")))
-            pairs = (named.join(leaders, "band").withColumn("leader", F.explode("leaders"))
-                     .filter(F.col("group") != F.col("leader.group"))
-                     .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct())
-            if tried is not None:
-                pairs = pairs.join(tried, ["a", "b"], "left_anti")
-            pairs = pin(pairs)
-            found = pin(verified_links(pairs, sketches, similarity))
-            if found.isEmpty():
-                break
-            links = found if links is None else links.union(found)
-            tried = pairs if tried is None else tried.union(pairs)
-            groups = connected_components(links)
-            turn += 1
-        if groups is not None:
-            classes = (classes.join(groups, classes.first_id == groups.node, "left")
-                       .select("doc_id", F.coalesce("component", "first_id").alias("first_id")))
-        classes = pin(classes)
+        found = pin(verified_links(leader_pairs(buckets.withColumn("label", F.col("doc_id")), 1), sketches, similarity))
+        labels = connected_components(found).withColumnRenamed("node", "doc_id")
+        labelled = buckets.join(labels, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("label"))
+        pairs = leader_pairs(labelled, LEADERS)
+        more = pin(verified_links(pairs, sketches, similarity))
+        groups = connected_components(found.union(more))
+        classes = pin(classes.join(groups, classes.first_id == groups.node, "left")
+                      .select("doc_id", F.coalesce("component", "first_id").alias("first_id")))
     result = docs.select("doc_id").join(classes, "doc_id", "left")
     sizes = result.filter("first_id IS NOT NULL").groupBy("first_id").agg(F.count(F.lit(1)).alias("group_size"))
     return (result.join(sizes, "first_id", "left")
