@@ -191,14 +191,15 @@ def capability_matrix(spells: DataFrame, families: DataFrame) -> DataFrame:
 
 def class_role_scores(spells: DataFrame, families: DataFrame) -> DataFrame:
     """Score each class 0-100 on each family dimension: 100 x its spell count over the best class's
-    count. The class's role is its highest-scoring dimension (ties in family-list order)."""
+    count. The class's role is its highest-scoring dimension (ties in family-list order), or null
+    where every score is 0."""
     cells = capability_matrix(spells, families).select("class_id", "family", "spells")
     best = F.max("spells").over(Window.partitionBy("family"))
     scored = cells.withColumn("score", F.when(best > 0, F.round(100.0 * F.col("spells") / best)).otherwise(0.0)
                               .cast("int"))
     order = F.create_map(*[x for i, f in enumerate(FAMILIES) for x in (F.lit(f), F.lit(i))])
     role = F.max_by("family", F.struct("score", -F.coalesce(F.element_at(order, F.col("family")), F.lit(99))))
-    roles = scored.groupBy("class_id").agg(role.alias("role"))
+    roles = scored.groupBy("class_id").agg(F.when(F.max("score") > 0, role).alias("role"))
     return scored.join(roles, "class_id").select("class_id", "family", "spells", "score", "role")
 
 

@@ -123,7 +123,7 @@ def page_title(html: Column) -> Column:
 def main_content(html: Column, limit: int = MAIN_CONTENT_CHARS) -> Column:
     """Text of the first non-empty of: the div with id content (to its first closing div), the first
     article, the first main, the body; cut to ``limit`` characters."""
-    div = F.regexp_extract(html, r"(?is)<div\b[^>]*\bid\s*=\s*[\"']?content\b[\"']?[^>]*>(.*?)(?:</div\s*>|$)", 1)
+    div = F.regexp_extract(html, r"(?is)<div\b(?=[^>]*\sid\s*=\s*(?:\"content\"|'content'|content[\s>]))[^>]*>(.*?)(?:</div\s*>|$)", 1)
     parts = [div, element_text(html, "article"), element_text(html, "main"), element_text(html, "body")]
     texts = [F.nullif(html_to_text(p), F.lit("")) for p in parts]
     return F.substring(F.coalesce(*texts), 1, limit)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 
 def _fingerprint(df: DataFrame, exclude: tuple[str, ...]) -> F.Column:
-    cols = [c for c in df.columns if c not in exclude]
+    """Hash of all other columns. JSON cuts times to milliseconds, so they go in as text."""
+    cols = [F.col(c).cast("string").alias(c) if kind.startswith("timestamp") else F.col(c)
+            for c, kind in df.dtypes if c not in exclude]
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
@@ -31,7 +33,7 @@ def snapshot_rows(spells: DataFrame, zones: DataFrame, lore: DataFrame, snapshot
               .agg(F.max(F.struct("updated_at", "name", "text")).alias("_l"))
               .select("system", "entry_id", "_l.updated_at", "_l.name", "_l.text"))
     lo = latest.select("system", F.col("entry_id").alias("id"), "name",
-                       F.sha2(F.to_json(F.struct("text", "updated_at")), 256).alias("fingerprint"))
+                       _fingerprint(latest, ("system", "entry_id", "name")).alias("fingerprint"))
     return (sp.unionByName(zn).unionByName(lo)
             .select(F.lit(snapshot_id).cast("int").alias("snapshot_id"), "system", "id", "name", "fingerprint"))
 
