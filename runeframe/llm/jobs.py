@@ -47,7 +47,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     wide = F.filter("spans", lambda x: x["wide"])
-    counts = [F.size(F.filter("wide", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.WIDE]
+    kinds = F.transform("wide", lambda x: x["kind"])
+    counts = [(F.size("wide") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in pii.WIDE]
     return found.select("doc_id", "spans", wide.alias("wide")).select(
         "doc_id", *counts, F.sha2(listed(F.col("wide")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 

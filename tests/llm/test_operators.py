@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runeframe.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, pii, quality, substrings, transcripts, warc
+from runeframe.llm import exact_dedup, fingerprints, jobs, mixing, near_dedup, packing, pii, quality, substrings, transcripts, warc
 from runeframe.session import fresh_path
 
 SCHEMA = "doc_id long, text string, source string, digest string, label string, length int"
@@ -106,6 +106,13 @@ def test_personal_data(spark):
                    [("phone", 0, 17), ("card", 18, 34)], [("iban", 5, 32)], [("ssn", 10, 21)], []]
 
 
+def test_personal_data_job(spark, tmp_path):
+    documents(spark, ["a@b.com 1.2.3.4", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    digest = hashlib.sha256(b"email:0:7,ip:8:15").hexdigest()
+    assert tuple(rows[0]) == (0, 1, 1, 0, 0, digest, "email:0:7,ip:8:15") and tuple(rows[1])[1:5] == (0, 0, 0, 0)
+
+
 def test_fingerprints(spark):
     text = prose(5, 800)
     edited = text[:2500] + " other words " + text[2600:]
