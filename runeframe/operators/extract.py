@@ -160,7 +160,8 @@ def dialog_entries(text: Column, npc: Column) -> Column:
         return F.struct(turn.alias("turn"), F.trim(line).alias("text"))
 
     said = F.zip_with(speakers, lines, utterance)
-    ordered = F.concat(*[F.filter(said, lambda x, turn=turn: x["turn"] == turn) for turn in range(3)])
+    player, named, others = (F.filter(said, test) for test in (lambda x: x["turn"] == 0, lambda x: x["turn"] == 1, lambda x: x["turn"] == 2))
+    ordered = F.concat(player, named, others)
     kept = F.filter(ordered, lambda x, i: ~F.exists(F.slice(ordered, 1, i), lambda y: F.lower(y["text"]) == F.lower(x["text"])))
     return F.transform(kept, lambda x: F.struct(F.when(x["turn"] == 0, "player").otherwise("npc").alias("speaker"), x["text"].alias("text")))
 

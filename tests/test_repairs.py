@@ -47,3 +47,9 @@ def test_coordinates_keep_their_first_number(spark):
 def test_main_content_needs_the_whole_id(spark):
     html = '<div id="content-nav">menu</div><div data-id="content">no</div><div class="x" id="content">text</div>'
     assert spark.createDataFrame([(html,)], "h string").select(main_content(F.col("h")).alias("m")).first().m == "text"
+
+
+def test_speech_is_ordered_by_speaker(spark):
+    text = "Guard Osric says, 'One' Old Tobin says, 'Don't go' You say, 'Hail' Guard Osric says, 'Two' You say, 'one'"
+    rows = spark.createDataFrame([(text,)], "t string").select(extract.dialog_entries(F.col("t"), F.lit("Old Tobin")).alias("d")).first().d
+    assert [(r.speaker, r.text) for r in rows] == [("player", "Hail"), ("player", "one"), ("npc", "Don't go"), ("npc", "Two")]
