@@ -279,9 +279,9 @@ def timer_conflicts(spells: DataFrame) -> DataFrame:
     timed = spells.filter(F.col("timer_id") > 0).select(
         "timer_id", "spell_id",
         F.array_sort(F.transform(valid_class_entries(F.col("class_levels")), lambda e: e["class_id"])).alias("cls"))
-    sizes = timed.groupBy("timer_id").agg(F.count(F.lit(1)).alias("spells"),
-                                          F.array_sort(F.array_distinct(F.flatten(F.collect_list("cls")))).alias("_all"))
-    holders = sizes.select("timer_id", "spells", F.explode(array_pairs(F.col("_all"))).alias("p")) \
+    sizes = timed.groupBy("timer_id").agg(F.count(F.lit(1)).alias("spells"))
+    held = timed.select("timer_id", F.explode("cls").alias("c")).groupBy("timer_id").agg(F.array_sort(F.collect_set("c")).alias("_all"))
+    holders = sizes.join(held, "timer_id").select("timer_id", "spells", F.explode(array_pairs(F.col("_all"))).alias("p")) \
         .select("timer_id", "spells", F.col("p.a").alias("class_a"), F.col("p.b").alias("class_b"))
     shared = (timed.select("timer_id", F.explode(array_pairs(F.col("cls"))).alias("p"))
               .groupBy("timer_id", F.col("p.a").alias("class_a"), F.col("p.b").alias("class_b"))
@@ -372,12 +372,14 @@ def lore_keyword_classify(lore: DataFrame, themes: DataFrame, mode: str = "multi
     'first' only the theme of the smallest matching pos. One row per (system, theme) with the
     number of distinct entries; theme null counts entries with no label.
 
-    Texts are tokenized into words and equi-joined with the (small, broadcast) keyword table."""
+    A keyword may have several words. ``themes`` is a fixed list of a few dozen keywords and is
+    broadcast; each text is tested where it lies."""
     entries = lore.select("system", "entry_id", "text").distinct()
-    tokens = entries.select("system", "entry_id", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}_]+)"), 1))).alias("keyword"))
-    kw = themes.select("pos", "theme", F.lower("keyword").alias("keyword"))
-    hits = tokens.join(F.broadcast(kw), "keyword").select("system", "entry_id", "pos", "theme")
+    kw = themes.select("pos", "theme", F.lower("keyword").alias("keyword")).filter(F.length("keyword") > 0)
+    whole = F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), F.col("keyword"), F.lit(r"\E(?![\p{L}\p{N}_])"))
+    text = F.lower("text")
+    hits = (entries.join(F.broadcast(kw), text.contains(F.col("keyword")) & F.regexp_like(text, whole))
+            .select("system", "entry_id", "pos", "theme"))
     if mode == "first":
         hits = hits.groupBy("system", "entry_id").agg(F.min_by("theme", "pos").alias("theme"))
     elif mode != "multi":

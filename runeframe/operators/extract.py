@@ -297,7 +297,7 @@ def guide_steps(pages: DataFrame) -> DataFrame:
 NPC_PATTERNS = [r"(?:to|Talk to|Speak with|Hail) ([A-Z][\w']*(?: [A-Z][\w']*| the [A-Z][\w']*)*)",
                 r"([A-Z][\w']*(?: [A-Z][\w']*)*) says",
                 r"(?:kill|slay) ([A-Z][\w']*(?: [A-Z][\w']*)*)"]
-ITEM_PATTERN = r"(?i)\b(?:give|loot|collect|bring|hand in)\s+(?:(\d+)\s+)?((?:an?|the)\s+[a-z][\w' ]*?)(?=[.,;!]|\s+(?:to|from|and)\b|$)"
+ITEM_PATTERN = r"(?i)\b(?:give|loot|collect|bring|hand in)\s+(?:(\d+)\s+)?((?!(?:him|her|it|them|me|you|us|this|that|these|those)\b)[a-z][\w' ]*?)(?=[.,;!]|\s+(?:to|from|and)\b|$)"
 
 
 def guide_entities(pages: DataFrame, places: DataFrame | None = None) -> DataFrame:

@@ -28,6 +28,11 @@ def spell_lookup(spells: DataFrame, requests: DataFrame) -> DataFrame:
             .select("req_id", "spell_id", "name", F.col("spell_id").isNotNull().alias("found")))
 
 
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """Lookup requests that name no spell: neither an id nor a name."""
+    return requests.filter(F.col("spell_id").isNull() & F.col("name").isNull()).select("req_id")
+
+
 def _text_equal(col: str, value: str):
     return F.lower(F.trim(F.col(col))) == value.strip().lower()
 

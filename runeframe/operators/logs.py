@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import trim_space
 from ..session import pin
 
 LINE_KEY = ["log_file", "seg", "line_no"]
@@ -319,6 +320,23 @@ def event_table(raw: DataFrame) -> DataFrame:
     return events.withColumn("keywords", kw).select(*EVENT_COLUMNS)
 
 
+def drop_table(events: DataFrame) -> DataFrame:
+    """What each creature drops in each zone, and how often: one row per (zone, npc, item) that was
+    looted, with the creature's kills there, drops per kill (null without kills) and the number of
+    logs that saw the drop. Names are compared trimmed and lowercased; events without a zone form a
+    group of their own. ``events`` has zone state applied. One aggregation counts drops and kills."""
+    name = lambda column: trim_space(F.lower(column)).alias(column)
+    looted, killed = F.col("event_type") == "loot", F.col("event_type") == "kill"
+    counts = (events.filter(looted | killed).select("event_type", "log_file", "zone", name("npc"), name("item"))
+              .groupBy("zone", "npc", "item")
+              .agg(F.count_if(looted).alias("drops"), F.count_if(killed).alias("_kills"),
+                   F.count_distinct(F.when(looted, F.col("log_file"))).alias("logs")))
+    kills = F.sum("_kills").over(Window.partitionBy("zone", "npc"))
+    return (counts.withColumn("kills", kills).filter("drops > 0")
+            .select("zone", "npc", "item", "drops", "kills",
+                    F.when(F.col("kills") > 0, F.col("drops") / F.col("kills")).alias("rate"), "logs"))
+
+
 def log_status(events: DataFrame) -> DataFrame:
     """Per log with events: event count, the zone of its last event and that event's position and type.
     Written as plain aggregates (count and max of structs), so it runs the same on a batch or as a

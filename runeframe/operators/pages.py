@@ -216,11 +216,14 @@ def redirect_target(html: Column, url: Column) -> Column:
 
 def resolve_redirects(captures: DataFrame) -> DataFrame:
     """One hop of meta-refresh redirects: capture_id, target (resolved against the capture's URL),
-    resolved_id (newest capture of exactly that URL, by fetched_at then capture_id) and final_id."""
+    resolved_id (newest capture of exactly that URL, by fetched_at then capture_id) and final_id.
+    A page without a redirect joins under a key of its own, which no URL equals, so that such pages
+    spread over all tasks."""
     targets = captures.select("capture_id", redirect_target(F.col("html"), F.col("url")).alias("target"))
     newest = (captures.groupBy("url").agg(F.max(F.struct("fetched_at", "capture_id")).alias("_n"))
-              .select(F.col("url").alias("target"), F.col("_n.capture_id").alias("resolved_id")))
-    return (targets.join(newest, "target", "left")
+              .select(F.col("url").alias("_key"), F.col("_n.capture_id").alias("resolved_id")))
+    key = F.coalesce("target", F.concat(F.lit("\0"), F.col("capture_id").cast("string")))
+    return (targets.withColumn("_key", key).join(newest, "_key", "left")
             .select("capture_id", "target", "resolved_id", F.coalesce("resolved_id", "capture_id").alias("final_id")))
 
 

@@ -40,6 +40,34 @@ def spell_efficiency_rank(spells: DataFrame, k: int = 10) -> DataFrame:
             .select("class_id", F.col("rank").cast("int"), "spell_id", "damage", "mana", "ratio"))
 
 
+def spell_rate_rank(spells: DataFrame, k: int = 10) -> DataFrame:
+    """Per class and metric, the k best spells (ties to the smaller id).
+
+    Spells without a duration are rated by healing per mana and per second of casting, and by damage
+    per second of casting and of a full cycle (cast and reuse time); lasting ones by total damage and
+    total damage per mana. A spell counts where both its amount and the divisor are above 0.
+    Rates are worked out inside the spell row. Returns class_id, metric, rank, spell_id, value."""
+    whole = lambda name: F.col(name).cast("bigint")
+    healing = F.aggregate(F.filter("effects", lambda e: (e["spa"] == 0) & (e["base"] > 0)), F.lit(0).cast("bigint"),
+                          lambda total, e: total + e["base"])
+    instant, lasting = F.coalesce(F.col("duration_ticks") == 0, F.lit(True)), F.col("duration_ticks") > 0
+    dot = F.col("damage") * whole("duration_ticks")
+    rates = [("heal_per_mana", instant, F.col("healing"), whole("mana")),
+             ("heal_per_second", instant, 1000 * F.col("healing"), whole("cast_ms")),
+             ("damage_per_second", instant, 1000 * F.col("damage"), whole("cast_ms")),
+             ("damage_per_cycle", instant, 1000 * F.col("damage"), whole("cast_ms") + whole("recast_ms")),
+             ("dot_total", lasting, dot, F.lit(1)),
+             ("dot_per_mana", lasting, dot, whole("mana"))]
+    rated = F.array(*[F.struct(F.lit(metric).alias("metric"), F.when(fits & (amount > 0) & (divisor > 0), amount / divisor).alias("value"))
+                      for metric, fits, amount, divisor in rates])
+    rows = (spells.withColumn("damage", spell_damage()).withColumn("healing", healing)
+            .select("spell_id", "class_levels", F.explode(F.filter(rated, lambda x: x["value"].isNotNull())).alias("rate"))
+            .select("spell_id", "class_levels", "rate.metric", "rate.value"))
+    best = Window.partitionBy("class_id", "metric").orderBy(F.col("value").desc(), "spell_id")
+    return (spell_classes(rows, "metric", "value").withColumn("rank", F.row_number().over(best).cast("int"))
+            .filter(F.col("rank") <= k).select("class_id", "metric", "rank", "spell_id", "value"))
+
+
 def best_deity(rules: DataFrame, mods: DataFrame) -> DataFrame:
     """For each race, the allowed deity with the greatest and the least net standing (race plus deity
     modifiers summed over all factions), ties to the smaller deity id.

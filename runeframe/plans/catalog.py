@@ -25,7 +25,10 @@ def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_points_load(spark, data_dir):
-    return cat.map_points(_t(spark, data_dir).zone_catalog)
+    """Labeled map points; the number of rejected lines per zone is written under the shared folder."""
+    zones = _t(spark, data_dir).zone_catalog
+    cat.map_line_rejects(zones).write.parquet(fresh_path(spark, "map-points") + "/rejected_lines")
+    return cat.map_points(zones)
 
 
 def zone_level_parse(spark, data_dir):
@@ -42,12 +45,13 @@ def catalog_status(spark, data_dir):
 
 def spell_lookup(spark, data_dir):
     """Look up every logged search query as a spell: a query that is a whole number is an id, any
-    other query a name."""
+    other query a name. Queries that are neither are written under the shared folder."""
     t = _t(spark, data_dir)
     q = t.search_queries
     as_id = trim_space(F.col("query")).try_cast("bigint")
     requests = q.select(F.col("query_id").alias("req_id"), as_id.alias("spell_id"),
                         F.when(as_id.isNull(), F.col("query")).alias("name"))
+    filters.rejected_requests(requests).write.parquet(fresh_path(spark, "spell-lookup") + "/rejected_requests")
     return filters.spell_lookup(t.spell_catalog, requests)
 
 
@@ -286,6 +290,11 @@ def spell_efficiency_rank(spark, data_dir):
     return ranking.spell_efficiency_rank(_t(spark, data_dir).spell_catalog, 10)
 
 
+def spell_rate_rank(spark, data_dir):
+    """Each class's ten best spells by six healing and damage rates."""
+    return ranking.spell_rate_rank(_t(spark, data_dir).spell_catalog, 10)
+
+
 def best_deity(spark, data_dir):
     t = _t(spark, data_dir)
     return ranking.best_deity(t.creation_rules, t.faction_mods)
@@ -420,6 +429,23 @@ r AS (SELECT sc.class_id, dmg.spell_id, dmg.damage, dmg.mana, dmg.damage / dmg.m
 SELECT class_id, rank::INT AS rank, spell_id, damage, mana, ratio FROM r WHERE rank <= 10
 """
 
+SPELL_RATE_RANK_SQL = f"""
+WITH sc AS ({SPELL_CLASSES_SQL}),
+s AS (SELECT spell_id, mana, cast_ms, recast_ms, coalesce(duration_ticks, 0) AS ticks,
+             -coalesce(list_sum([e.base FOR e IN effects IF e.spa = 0 AND e.base < 0]), 0)::BIGINT AS damage,
+             coalesce(list_sum([e.base FOR e IN effects IF e.spa = 0 AND e.base > 0]), 0)::BIGINT AS healing FROM spell_catalog),
+m AS (SELECT spell_id, 'heal_per_mana' AS metric, healing AS amount, mana::BIGINT AS divisor FROM s WHERE ticks = 0
+      UNION ALL SELECT spell_id, 'heal_per_second', 1000 * healing, cast_ms FROM s WHERE ticks = 0
+      UNION ALL SELECT spell_id, 'damage_per_second', 1000 * damage, cast_ms FROM s WHERE ticks = 0
+      UNION ALL SELECT spell_id, 'damage_per_cycle', 1000 * damage, cast_ms + recast_ms FROM s WHERE ticks = 0
+      UNION ALL SELECT spell_id, 'dot_total', damage * ticks, 1 FROM s WHERE ticks > 0
+      UNION ALL SELECT spell_id, 'dot_per_mana', damage * ticks, mana FROM s WHERE ticks > 0),
+r AS (SELECT class_id, metric, spell_id, amount / divisor AS value,
+             row_number() OVER (PARTITION BY class_id, metric ORDER BY amount / divisor DESC, spell_id) AS rank
+      FROM m JOIN sc USING (spell_id) WHERE amount > 0 AND divisor > 0)
+SELECT class_id, metric, rank::INT AS rank, spell_id, value FROM r WHERE rank <= 10
+"""
+
 CLASS_EXCLUSIVE_SPELLS_SQL = f"""
 WITH sc AS ({SPELL_CLASSES_SQL})
 SELECT spell_id, any_value(class_id) AS class_id, any_value(level) AS level FROM sc GROUP BY spell_id

@@ -46,6 +46,11 @@ def log_late_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.late_segments(_raw(spark, data_dir))
 
 
+def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop rates per zone, creature and item from all players' logs."""
+    return logs.drop_table(logs.with_zone(_events(spark, data_dir)))
+
+
 def log_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the log table as a stream until it is drained, write the event table and return it."""
     out = fresh_path(spark, "log-events")

@@ -114,7 +114,7 @@ def map_points(zones: DataFrame, with_rejects: bool = False) -> DataFrame:
     fields = F.split(F.expr("substring(line, 3)"), ",")
 
     def num(i: int) -> Column:
-        return F.trim(F.element_at(fields, i))
+        return F.trim(F.get(fields, F.lit(i - 1)))
 
     parsed = lines.select(
         "zone_id", "line_pos", "line",
