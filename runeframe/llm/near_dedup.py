@@ -21,8 +21,11 @@ BANDS, BAND_ROWS = 32, 4
 REGISTERS = BANDS * BAND_ROWS
 #: Leaders that each bucket draws in the second round.
 LEADERS = 16
+#: How far the similarity that two signatures suggest may lie below the threshold before the pair is
+#: left out unverified: six standard deviations of that estimate at similarity 0.8.
+SLACK = 0.25
 
-SKETCH = "text_key binary, bands array<bigint>, shingles array<int>"
+SKETCH = "text_key binary, bands array<bigint>, codes array<bigint>, shingles array<int>"
 
 
 def weighted_shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,6 +83,13 @@ def band_hashes(winner: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def register_codes(winner: np.ndarray) -> np.ndarray:
+    """Two bits of each register (texts x 4): the first two numbers hold the first bits, the others
+    the second bits. Different elements agree in both bits with probability 1/4."""
+    planes = np.stack([winner & np.uint64(1), winner >> np.uint64(1) & np.uint64(1)], axis=1).astype(bool)
+    return np.packbits(planes, axis=2).reshape(len(winner), -1).view(np.int64)
+
+
 def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values))
 
@@ -89,15 +99,16 @@ def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for begin, end, data, bounds in text_slices(batch["text"]):
             n = end - begin
             text, element, weight, whole = weighted_shingles(data, bounds, SHINGLE_WORDS)
-            bands = band_hashes(signatures(text, element, weight, n))
+            winner = signatures(text, element, weight, n)
+            bands, codes = band_hashes(winner), register_codes(winner)
             # The whole-text key joins the sequence hash with a band hash, 128 bits in all.
             key = np.stack([whole, bands[:, 0].view(np.uint64)], axis=1).tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(begin, n),
                  pa.array([key[i:i + 16] for i in range(0, 16 * n, 16)], pa.binary()),
-                 list_array(bands.ravel(), np.full(n, BANDS)),
+                 list_array(bands.ravel(), np.full(n, BANDS)), list_array(codes.ravel(), np.full(n, codes.shape[1])),
                  list_array((element & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), np.bincount(text, minlength=n))],
-                ["doc_id", "text_key", "bands", "shingles"])
+                ["doc_id", "text_key", "bands", "codes", "shingles"])
 
 
 def verified_links(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
@@ -114,13 +125,20 @@ def draw(doc_id: Column, turn: int) -> Column:
     return F.xxhash64(doc_id, F.lit(turn))
 
 
-def leader_pairs(buckets: DataFrame, leaders: int) -> DataFrame:
-    """Pairs (a, b) of each document and the leaders of its buckets (band, doc_id, label) that have
-    another label. Buckets with one label have nothing to compare."""
-    drawn = [F.min(F.struct(draw(F.col("doc_id"), turn).alias("draw"), "doc_id", "label")) for turn in range(leaders)]
+def may_reach(similarity: float, one: Column, other: Column) -> Column:
+    """Whether two register codes leave room for the given similarity."""
+    differ = [F.bit_count(one[k].bitwiseXOR(other[k]).bitwiseOR(one[k + 2].bitwiseXOR(other[k + 2]))) for k in (0, 1)]
+    return sum(differ) <= int((1 - similarity + SLACK) * 0.75 * REGISTERS)
+
+
+def leader_pairs(buckets: DataFrame, leaders: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of each document and the leaders of its buckets (band, doc_id, codes, label) that
+    have another label and a signature close enough. Buckets with one label have nothing to compare."""
+    drawn = [F.min(F.struct(draw(F.col("doc_id"), turn).alias("draw"), "doc_id", "label", "codes")) for turn in range(leaders)]
     chosen = (buckets.groupBy("band").agg(F.array(*drawn).alias("leaders"), F.min("label").alias("low"), F.max("label").alias("high"))
-              .filter("low < high").select("band", F.array_distinct(F.transform("leaders", lambda x: F.struct(x["doc_id"], x["label"]))).alias("leaders")))
-    met = buckets.join(chosen, "band").select("doc_id", "label", F.explode("leaders").alias("leader")).filter("label <> leader.label")
+              .filter("low < high").select("band", F.array_distinct(F.transform("leaders", lambda x: F.struct(x["doc_id"], x["label"], x["codes"]))).alias("leaders")))
+    worth = F.filter("leaders", lambda x: (x["label"] != F.col("label")) & may_reach(similarity, x["codes"], F.col("codes")))
+    met = buckets.join(chosen, "band").select("doc_id", F.explode(worth).alias("leader"))
     return met.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
 
 
@@ -133,7 +151,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     Texts that share a band meet in a bucket. In the first round each is compared with one leader of
     its bucket, which settles most groups of copies without comparing all members with each other.
     In the second, documents meet ``LEADERS`` more leaders in each bucket that still holds several
-    groups. A linked pair shares about 13 of the 32 buckets at similarity 0.8, so
+    groups. Pairs whose signatures rule the similarity out are not verified. A linked pair shares about 13 of the 32 buckets at similarity 0.8, so
     one is missed only where nearly all of these are large and mixed. Rows repeated under one doc_id share its
     result; rows with a null doc_id are groups of their own. Other columns are ignored."""
     spark = documents.sparkSession
@@ -146,11 +164,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         single = sketches.join(firsts, [sketches.text_key == firsts.text_key, sketches.doc_id == firsts.first_id], "left_semi")
         buckets = single.select("doc_id", F.explode("bands").alias("band")).distinct()
         crowds = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-        buckets = store(buckets.join(crowds, "band"))
-        found = pin(verified_links(leader_pairs(buckets.withColumn("label", F.col("doc_id")), 1), sketches, similarity))
+        buckets = store(buckets.join(crowds, "band").join(single.select("doc_id", "codes"), "doc_id"))
+        found = pin(verified_links(leader_pairs(buckets.withColumn("label", F.col("doc_id")), 1, similarity), sketches, similarity))
         labels = connected_components(found).withColumnRenamed("node", "doc_id")
-        labelled = buckets.join(labels, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("label"))
-        pairs = leader_pairs(labelled, LEADERS)
+        labelled = buckets.join(labels, "doc_id", "left").select("band", "doc_id", "codes", F.coalesce("component", "doc_id").alias("label"))
+        pairs = leader_pairs(labelled, LEADERS, similarity)
         more = pin(verified_links(pairs, sketches, similarity))
         groups = connected_components(found.union(more))
         classes = pin(classes.join(groups, classes.first_id == groups.node, "left")
