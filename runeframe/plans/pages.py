@@ -50,17 +50,25 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_pages(captures: DataFrame) -> DataFrame:
-    """Pages to extract: every URL's newest kept capture (placeholders screened out), with one
-    meta-refresh hop followed to the target's newest capture, and the page kind.
-    Returns capture_id (the page read), url (as requested), html, kind."""
-    screened = captures.join(pages.page_screen(captures).filter("keep").select("capture_id"), "capture_id")
-    newest = (screened.groupBy("url").agg(F.max(F.struct("fetched_at", "capture_id")).alias("_n"))
-              .select("url", F.col("_n.capture_id").alias("capture_id")))
-    hops = pages.resolve_redirects(captures).select("capture_id", "final_id")
-    final = newest.join(hops, "capture_id").select("url", F.col("final_id").alias("capture_id"))
+    """Pages to extract: for every URL the newest good capture of the page it leads to, and its kind.
+
+    A URL whose newest capture is a meta-refresh page leads to that page's target (one hop); if the
+    target has no good capture, its own newest good one is read. Error and placeholder pages neither
+    count as good nor redirect. Returns capture_id (the page read), url (as requested), html, kind."""
+    reason, answered = pages.screen_reason(F.col("html")), F.col("status") == 200
+    seen = captures.filter(answered).select("url", "fetched_at", "capture_id", reason.alias("reason"),
+                                            pages.redirect_target(F.col("html"), F.col("url")).alias("target"))
+    good = F.col("reason").isNull()
+    usable = seen.filter(good | ((F.col("reason") == "redirect_title") & F.col("target").isNotNull()))
+    newest = usable.groupBy("url").agg(
+        F.max(F.struct("fetched_at", "capture_id", "target")).alias("last"),
+        F.max(F.when(good, F.struct("fetched_at", "capture_id")))["capture_id"].alias("own_id"))
+    targets = newest.filter("own_id IS NOT NULL").select(F.col("url").alias("_key"), F.col("own_id").alias("target_id"))
+    final = (newest.withColumn("_key", F.coalesce("last.target", "url")).join(targets, "_key", "left")
+             .select("url", F.coalesce("target_id", "own_id").alias("capture_id")).filter("capture_id IS NOT NULL"))
     content = captures.select("capture_id", F.col("url").alias("_read_url"), "html")
-    read = final.join(content, "capture_id").filter(F.col("html").isNotNull())
-    return read.select("capture_id", "url", "html", extract.page_kind(F.col("_read_url"), F.col("html")).alias("kind"))
+    return final.join(content, "capture_id").select(
+        "capture_id", "url", "html", extract.page_kind(F.col("_read_url"), F.col("html")).alias("kind"))
 
 
 def _kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -121,9 +129,9 @@ def page_entity_build(spark: SparkSession, data_dir: str) -> DataFrame:
     under the shared folder; return one row per extracted record (kind, capture_id, url, name)."""
     captures = _captures(spark, data_dir)
     base = fresh_path(spark, "entities")
-    chosen = entity_pages(captures)
-    chosen.select("capture_id", "url", "kind").write.parquet(base + "/pages")
-    chosen = spark.read.parquet(base + "/pages").join(captures.select("capture_id", "html"), "capture_id")
+    # One stored copy, split by kind, so that each extractor reads its own pages only.
+    entity_pages(captures).write.partitionBy("kind").parquet(base + "/pages")
+    chosen = spark.read.parquet(base + "/pages")
     zones, edges = extract.extract_zones(chosen.filter(F.col("kind") == "zone"))
     tables = {
         "spell": extract.extract_spells(chosen.filter(F.col("kind") == "spell")),

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from runeframe.operators import extract, pages
+from runeframe.plans.pages import entity_pages
 
 T0 = dt.datetime(2026, 4, 1, 12, 0, 0)
 SCHEMA = "capture_id long, url string, fetched_at timestamp_ntz, status int, html string"
@@ -93,3 +94,16 @@ def test_sectioned_links_every_word(spark):
                  pages.sectioned_links(queries, pages.sectioned_link_rows(caps)).collect())
     assert got == [(1, "Coast", "spell", 3), (1, "Thornwilds", "spell", 1), (2, "Thornwilds", "spell", 1),
                    (3, "Coast", "spell", 3)]
+
+
+def test_entity_pages_follow_the_hop_before_screening(spark):
+    later = T0 + dt.timedelta(hours=1)
+    hop = '<title>Redirecting</title><meta http-equiv="refresh" content="0; url={}">'
+    site = "https://s.example"
+    rows = [(1, f"{site}/old", T0, 200, hop.format("/new")), (2, f"{site}/new", T0, 200, "<h1>Good</h1>"),
+            (3, f"{site}/new", later, 200, "<h1>Page Not Found</h1>"), (4, f"{site}/new", later, 500, "<h1>Fine</h1>"),
+            (5, f"{site}/gone", T0, 404, hop.format("/new")), (6, f"{site}/lost", T0, 200, "<h1>Kept</h1>"),
+            (7, f"{site}/lost", later, 200, hop.format("/nowhere")), (8, f"{site}/loop", T0, 200, hop.format("/loop")),
+            (9, f"{site}/none", T0, 200, None)]
+    got = {r.url.removeprefix(site): r.capture_id for r in entity_pages(captures(spark, rows)).collect()}
+    assert got == {"/old": 2, "/new": 2, "/lost": 6}
