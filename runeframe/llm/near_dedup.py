@@ -174,7 +174,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         classes = pin(classes.join(groups, classes.first_id == groups.node, "left")
                       .select("doc_id", F.coalesce("component", "first_id").alias("first_id")))
     result = docs.select("doc_id").join(classes, "doc_id", "left")
-    sizes = result.filter("first_id IS NOT NULL").groupBy("first_id").agg(F.count(F.lit(1)).alias("group_size"))
+    # Written first: a join that reuses the partitioning of an aggregation cannot split a large group.
+    sizes = pin(result.filter("first_id IS NOT NULL").groupBy("first_id").agg(F.count(F.lit(1)).alias("group_size")))
     return (result.join(sizes, "first_id", "left")
             .select("doc_id", F.col("first_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
                     F.coalesce(F.col("doc_id") == F.col("first_id"), F.lit(True)).alias("kept")))
