@@ -287,12 +287,15 @@ def spell_magnitude(effects_col="effects"):
 def obsolete_spells(spells: DataFrame) -> DataFrame:
     """Spells a class outgrows: another spell of the same name line, gained by the same class at a
     higher level, has a strictly larger total effect magnitude. Reports the strongest such successor.
+    A spell without a name belongs to no line.
     Returns class_id, spell_id, level, line, magnitude, superseded_by, successor_level, successor_magnitude."""
     rows = spell_classes(spells.select("spell_id", "class_levels", spell_line(F.col("name")).alias("line"),
                                        spell_magnitude().alias("magnitude")), "line", "magnitude")
-    later = Window.partitionBy("class_id", "line").orderBy("level").rangeBetween(1, Window.unboundedFollowing)
-    best = F.max(F.struct("magnitude", F.col("spell_id"), "level")).over(later)
-    marked = rows.withColumn("_best", best)
+    # One row per level first: a window then holds as many rows as there are levels, however long the line.
+    later = Window.partitionBy("class_id", "line").orderBy("level").rowsBetween(1, Window.unboundedFollowing)
+    levels = rows.groupBy("class_id", "line", "level").agg(F.max(F.struct("magnitude", "spell_id", "level")).alias("_top"))
+    best = levels.select("class_id", "line", "level", F.max("_top").over(later).alias("_best"))
+    marked = rows.join(best.filter("_best IS NOT NULL"), ["class_id", "line", "level"])
     return (marked.filter(F.col("_best.magnitude") > F.col("magnitude"))
             .select("class_id", "spell_id", "level", "line", "magnitude",
                     F.col("_best.spell_id").alias("superseded_by"), F.col("_best.level").alias("successor_level"),

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from runeframe.operators import common, windows
+from runeframe.operators import common, joins, windows
 
 ROMAN = ["ii", "iii", "iv", "v", "vi", "vii", "viii", "ix", "x"]
 
@@ -40,3 +40,15 @@ def test_grouped_row_number_is_a_total_order(spark):
     for g in (0, 1):
         ids = sorted((i for (gg, i) in got if gg == g), reverse=True)
         assert [got[(g, i)] for i in ids] == list(range(1, len(ids) + 1))
+
+
+def test_outgrown_spells_name_the_strongest_later_one(spark):
+    schema = ("spell_id long, name string, class_levels array<struct<class_id int, level int>>, "
+              "effects array<struct<slot int, spa int, base bigint>>")
+    spell = lambda spell_id, name, level, base: (spell_id, name, [(1, level)], [(1, 0, base)])
+    rows = [spell(1, "Fire Bolt", 5, -10), spell(2, "Fire Bolt II", 5, -30), spell(3, "Fire Bolt III", 20, -20),
+            spell(4, "Fire Bolt IV", 40, -25), spell(5, "Gate", 10, 1), spell(6, None, 1, 1), spell(7, None, 2, 5)]
+    rows += [spell(100 + i, "Fire Bolt V", 40, -1) for i in range(500)]
+    got = {r.spell_id: (r.superseded_by, r.successor_level, r.successor_magnitude)
+           for r in joins.obsolete_spells(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {1: (4, 40, 25), 3: (4, 40, 25)}
