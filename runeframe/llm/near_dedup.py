@@ -28,10 +28,9 @@ SLACK = 0.25
 SKETCH = "text_key binary, bands array<bigint>, codes array<bigint>, shingles array<int>"
 
 
-def weighted_shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: text number, 48-bit shingle hash, weight; and one hash of each
-    text's whole word sequence. The weight is 1 + ln(occurrences), so a line repeated often counts
-    more, but does not drown the rest. A text of fewer than ``words`` words is one shingle."""
+def distinct_shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: text number, 48-bit shingle hash; and one hash of each text's
+    whole word sequence. A text of fewer than ``words`` words is one shingle."""
     starts, ends, first = word_spans(data, bounds)
     ranges = RangeHash(word_hashes(data, starts, ends))
     size = np.diff(first)
@@ -40,9 +39,8 @@ def weighted_shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple
     stop = np.minimum(at + words, first[text + 1])
     full = (stop - at == words) | (at == first[text])
     keys = (text[full].astype(np.uint64) << np.uint64(48)) | (ranges.of(at[full], stop[full]) >> np.uint64(16))
-    keys, count = np.unique(keys, return_counts=True)
-    return ((keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), 1 + np.log(count),
-            ranges.of(first[:-1], first[1:]))
+    keys = np.unique(keys)
+    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), ranges.of(first[:-1], first[1:])
 
 
 def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
@@ -98,8 +96,9 @@ def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for begin, end, data, bounds in text_slices(batch["text"]):
             n = end - begin
-            text, element, weight, whole = weighted_shingles(data, bounds, SHINGLE_WORDS)
-            winner = signatures(text, element, weight, n)
+            text, element, whole = distinct_shingles(data, bounds, SHINGLE_WORDS)
+            # Links compare plain sets, so every shingle weighs the same, however often it occurs.
+            winner = signatures(text, element, np.ones(len(element)), n)
             bands, codes = band_hashes(winner), register_codes(winner)
             # The whole-text key joins the sequence hash with a band hash, 128 bits in all.
             key = np.stack([whole, bands[:, 0].view(np.uint64)], axis=1).tobytes()

@@ -83,6 +83,15 @@ def test_signatures_estimate_similarity():
     assert abs((sign(a) == sign(b)).mean() - 0.8) < 0.15
 
 
+def test_near_duplicates_with_a_paragraph_repeated_in_one_text(spark):
+    texts = []
+    for i in range(12):
+        text = prose(100 + i, 200)
+        texts += [text, " ".join([text] + [prose(200 + i, 40)] * (50 if i % 2 else 200))]
+    got = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_repeated_passages(spark, texts):
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     seen = {}
