@@ -158,7 +158,10 @@ def exact_duplicates(documents: DataFrame, index: DataFrame | None = None) -> Da
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """One row of each group of equal texts: the longest original, then the smallest doc_id."""
-    kept = exact_duplicates(documents).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    same = documents.doc_id.eqNullSafe(kept.kept_id)
-    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    """One row of each group of equal texts: the longest original, then the smallest doc_id. A doc_id
+    that is null or stands for several texts does not join their groups."""
+    kept = exact_duplicates(documents).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    rows = documents.select(F.struct("*").alias("document"), text_digest(F.col("text")).alias("text_digest"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_digest") == F.col("kept_digest"))
+    longest = F.max_by("document", F.coalesce(F.char_length("document.text"), F.lit(0)))
+    return rows.join(kept, same, "left_semi").groupBy("text_digest").agg(longest.alias("document")).select("document.*")

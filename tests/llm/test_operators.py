@@ -51,6 +51,14 @@ def test_exact_duplicates(spark, texts):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_under_null_or_repeated_ids_stay(spark):
+    rows = [(None, "one"), (None, "two"), (None, "t w o"), (5, "three"), (5, "four"), (5, "fo ur"), (6, "three")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert {tuple(r) for r in kept.collect()} == {(None, "one"), (None, "t w o"), (5, "three"), (5, "fo ur")} and kept.count() == 4
+
+
 def test_texts_outside_the_index_form_their_own_groups(spark):
     old = exact_dedup.build_index(exact_dedup.digest_winners(exact_dedup.document_digests(documents(spark, ["seen", "other"]))))
     new = documents(spark, ["x", "y", "new", "n e w", "se en"])
