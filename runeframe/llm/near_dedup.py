@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -130,15 +130,59 @@ def may_reach(similarity: float, one: Column, other: Column) -> Column:
     return sum(differ) <= int((1 - similarity + SLACK) * 0.75 * REGISTERS)
 
 
-def leader_pairs(buckets: DataFrame, leaders: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) of each document and the leaders of its buckets (band, doc_id, codes, label) that
-    have another label and a signature close enough. Buckets with one label have nothing to compare."""
+def ordered_pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def draw_leaders(buckets: DataFrame, leaders: int) -> DataFrame:
+    """band and leaders of each bucket; buckets with one label have nothing to compare."""
     drawn = [F.min(F.struct(draw(F.col("doc_id"), turn).alias("draw"), "doc_id", "label", "codes")) for turn in range(leaders)]
-    chosen = (buckets.groupBy("band").agg(F.array(*drawn).alias("leaders"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return (buckets.groupBy("band").agg(F.array(*drawn).alias("leaders"), F.min("label").alias("low"), F.max("label").alias("high"))
               .filter("low < high").select("band", F.array_distinct(F.transform("leaders", lambda x: F.struct(x["doc_id"], x["label"], x["codes"]))).alias("leaders")))
+
+
+def leader_pairs(buckets: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of each document and the leaders of its buckets (band, doc_id, codes, label) that
+    have another label and a signature close enough."""
     worth = F.filter("leaders", lambda x: (x["label"] != F.col("label")) & may_reach(similarity, x["codes"], F.col("codes")))
     met = buckets.join(chosen, "band").select("doc_id", F.explode(worth).alias("leader"))
-    return met.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+    return met.select(*ordered_pair("doc_id", "leader.doc_id")).distinct()
+
+
+def unmet(buckets: DataFrame, chosen: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id and label of the documents that share a bucket with one of another label, where neither
+    is a leader. All other pairs that share a bucket have been compared or have one label."""
+    others = (buckets.join(chosen, "band").filter(~F.array_contains("leaders.doc_id", F.col("doc_id"))).select("band", "doc_id")
+              .join(labels, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("label")))
+    mixed = others.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    return others.join(mixed, "band", "left_semi").select("doc_id", "label").distinct()
+
+
+def rare_shingle_pairs(members: DataFrame, store: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """All pairs (a, b) of members (doc_id, label, shingles) with different labels that may have the
+    given similarity.
+
+    Two such sets share one of the rarest shingles of each: so many that the rest alone is too small
+    an overlap. Shingles within one label come first in this order, as they are in no such pair.
+    The places of the first common shingle bound the overlap from above, which rules out more pairs."""
+    words = members.select("doc_id", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    # Written first, here and below: a join that reuses the partitioning of an aggregation cannot split a large group.
+    across = store(words.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+                   .filter("low < high").select("shingle", "n"))
+    ranked = (words.join(across, "shingle").groupBy("doc_id", "label", "size")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common")))
+    spare = F.floor((1 - similarity) * F.col("size") + 1e-6).cast("int")
+    own = F.col("size") - F.size("common")
+    prefix = store(ranked.select("doc_id", "label", "size", own.alias("own"), F.posexplode(F.slice("common", 1, F.greatest(spare + 1 - own, F.lit(0)))))
+                   .select("doc_id", "label", "size", (F.col("size") - F.col("own") - F.col("pos")).alias("left"), F.col("col.shingle").alias("shingle")))
+    # The largest label of a shingle is met by the others only, so its members are not compared with each other.
+    largest = store(prefix.groupBy("shingle", "label").count().groupBy("shingle")
+                    .agg(F.max_by("label", "count").alias("largest"), F.count(F.lit(1)).alias("labels")).filter("labels > 1").select("shingle", "largest"))
+    one = prefix.join(largest, "shingle").filter("label <> largest").alias("one")
+    needed = similarity / (1 + similarity) * (F.col("one.size") + F.col("other.size")) - 1e-6
+    return (one.join(prefix.alias("other"), (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.label") != F.col("other.label"))
+                     & (F.least("one.left", "other.left") >= needed))
+            .select(*ordered_pair("one.doc_id", "other.doc_id")).distinct())
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -150,9 +194,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     Texts that share a band meet in a bucket. In the first round each is compared with one leader of
     its bucket, which settles most groups of copies without comparing all members with each other.
     In the second, documents meet ``LEADERS`` more leaders in each bucket that still holds several
-    groups. Pairs whose signatures rule the similarity out are not verified. A linked pair shares about 13 of the 32 buckets at similarity 0.8, so
-    one is missed only where nearly all of these are large and mixed. Rows repeated under one doc_id share its
-    result; rows with a null doc_id are groups of their own. Other columns are ignored."""
+    groups. Pairs whose signatures rule the similarity out are not verified. Documents that share a
+    bucket, but have not met there, are compared through their rarest shingles, without a limit. Rows
+    repeated under one doc_id share its result; rows with a null doc_id are groups of their own. Other
+    columns are ignored."""
     spark = documents.sparkSession
     docs = documents.select("doc_id", "text")
     with scratch_tables(spark, "near-duplicates") as store:
@@ -164,12 +209,17 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         buckets = single.select("doc_id", F.explode("bands").alias("band")).distinct()
         crowds = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
         buckets = store(buckets.join(crowds, "band").join(single.select("doc_id", "codes"), "doc_id"))
-        found = pin(verified_links(leader_pairs(buckets.withColumn("label", F.col("doc_id")), 1, similarity), sketches, similarity))
+        alone = buckets.withColumn("label", F.col("doc_id"))
+        found = pin(verified_links(leader_pairs(alone, draw_leaders(alone, 1), similarity), sketches, similarity))
         labels = connected_components(found).withColumnRenamed("node", "doc_id")
         labelled = buckets.join(labels, "doc_id", "left").select("band", "doc_id", "codes", F.coalesce("component", "doc_id").alias("label"))
-        pairs = leader_pairs(labelled, LEADERS, similarity)
-        more = pin(verified_links(pairs, sketches, similarity))
-        groups = connected_components(found.union(more))
+        chosen = store(draw_leaders(labelled, LEADERS))
+        found = pin(found.union(verified_links(leader_pairs(labelled, chosen, similarity), sketches, similarity)))
+        groups = connected_components(found)
+        left = store(unmet(buckets, chosen, groups.withColumnRenamed("node", "doc_id")).join(single.select("doc_id", "shingles"), "doc_id"))
+        more = pin(verified_links(rare_shingle_pairs(left, store, similarity), sketches, similarity))
+        if not more.isEmpty():
+            groups = connected_components(found.union(more))
         classes = pin(classes.join(groups, classes.first_id == groups.node, "left")
                       .select("doc_id", F.coalesce("component", "first_id").alias("first_id")))
     result = docs.select("doc_id").join(classes, "doc_id", "left")

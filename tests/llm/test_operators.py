@@ -100,6 +100,14 @@ def test_near_duplicates_with_a_paragraph_repeated_in_one_text(spark):
     assert got == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_near_duplicates_that_share_only_crowded_buckets(spark):
+    # 150 pairs at similarity 0.801; texts of different pairs have most of their words in common, at 0.757.
+    common = prose(300, 160)
+    texts = [" ".join([common, prose(301 + i // 2, 5), prose(1000 + i, 20)]) for i in range(300)]
+    got = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(300)}
+
+
 def test_repeated_passages(spark, texts):
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     seen = {}
