@@ -20,6 +20,8 @@ ROLES = ("system", "user", "assistant")
 STATES = tuple((role, begins) for role in ROLES for begins in (True, False))
 #: The state before the first line; nothing leads to it.
 START, N_STATES = len(STATES), len(STATES) + 1
+#: Parts of a transcript that are chained in one group; a power of two, so that no block spans two partitions.
+BLOCK_PARTS = 1024
 #: Names that introduce a speaker at the start of a line, by role.
 NAMES = {"system": "system|instructions?", "user": "user|human|customer|question|q", "assistant": "assistant|ai|bot|model|answer|a"}
 MARKER = re.compile(r"[\s*#>\[<]*(?:" + "|".join(f"(?P<{role}>{names})" for role, names in NAMES.items()) + r")[\]>* ]*(?::|-(?= ))[* ]*", re.IGNORECASE)
@@ -110,12 +112,31 @@ def render(lines: list[str], states: list[int]) -> str:
     return "\n".join(out)
 
 
+def score_tables(rows: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(table, np.float64).reshape(N_STATES, N_STATES) for table in rows["best"].to_pylist()]
+
+
+def best_states(tables: list[np.ndarray], before: int, last: int | None = None) -> list[int]:
+    """The most likely states before, between and after consecutive tables of best scores, given the
+    first state and, if known, the last one."""
+    score, back = np.where(np.arange(N_STATES) == before, 0.0, -np.inf), []
+    for table in tables:
+        options = table + score[:, None]
+        back.append(options.argmax(axis=0))
+        score = options.max(axis=0)
+    states = [int(score.argmax()) if last is None else last]
+    for choice in reversed(back):
+        states.append(int(choice[states[-1]]))
+    return states[::-1]
+
+
 def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     """One row per part: conv_id, part, roles (of each line), n_turns that begin in it, and rendered text.
 
     The most likely states of a whole transcript are found without gathering its text: each part is
     reduced to a small table of best scores between states, these are chained in order, and each part
-    is decoded between the states found at its ends. Null and empty texts are one empty line. Parts
+    is decoded between the states found at its ends. Blocks of ``BLOCK_PARTS`` parts are reduced to one
+    table before they are chained, so a very long transcript is spread over many tasks. Null and empty texts are one empty line. Parts
     with an equal number are chained in the order of their texts; a null conv_id is one transcript."""
     keyed = transcripts.select("conv_id", "part", F.coalesce("text", F.lit("")).alias("text"),
                                F.xxhash64(F.col("conv_id").isNull(), "conv_id").alias("chain"), F.xxhash64("text").alias("tie"))
@@ -125,20 +146,23 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
             tables = [model.through(text.split("\n")).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["chain"], batch["part"], batch["tie"], pa.array(tables, pa.binary())], ["chain", "part", "tie", "best"])
 
-    def chain_parts(parts: pa.Table) -> pa.Table:
-        parts = parts.sort_by([("part", "ascending"), ("tie", "ascending")])
-        tables = [np.frombuffer(table, np.float64).reshape(N_STATES, N_STATES) for table in parts["best"].to_pylist()]
-        score, back = np.where(np.arange(N_STATES) == START, 0.0, -np.inf), []
-        for table in tables:
-            options = table + score[:, None]
-            back.append(options.argmax(axis=0))
-            score = options.max(axis=0)
-        last = [int(score.argmax())]
-        for choice in reversed(back):
-            last.append(int(choice[last[-1]]))
-        last = last[::-1]
+    def join_block(parts: pa.Table) -> pa.Table:
+        tables = score_tables(parts.sort_by("at"))
+        best = tables[0]
+        for table in tables[1:]:
+            best = (best[:, :, None] + table[None]).max(axis=1)
+        return pa.table({"chain": parts["chain"][:1], "block": parts["block"][:1], "best": pa.array([best.tobytes()], pa.binary())})
+
+    def chain_blocks(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by("block")
+        states = best_states(score_tables(blocks), START)
+        return pa.table({"chain": blocks["chain"], "block": blocks["block"], "before": pa.array(states[:-1], pa.int32()), "last": pa.array(states[1:], pa.int32())})
+
+    def resolve_block(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("at")
+        states = best_states(score_tables(parts), parts["before"][0].as_py(), parts["last"][0].as_py())
         return pa.table({"chain": parts["chain"], "part": parts["part"], "tie": parts["tie"],
-                         "before": pa.array(last[:-1], pa.int32()), "last": pa.array(last[1:], pa.int32())})
+                         "before": pa.array(states[:-1], pa.int32()), "last": pa.array(states[1:], pa.int32())})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +177,15 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
                                               pa.array(rendered, pa.string())], ["conv_id", "part", "roles", "n_turns", "rendered"])
 
     kinds = {name: transcripts.schema[name].dataType.simpleString() for name in ("conv_id", "part")}
-    ends = pin(keyed.mapInArrow(reduce_parts, f"chain bigint, part {kinds['part']}, tie bigint, best binary")
-               .groupBy("chain").applyInArrow(chain_parts, f"chain bigint, part {kinds['part']}, tie bigint, before int, last int")
+    order = ["chain", "part", "tie"]
+    # Ids rise along the sorted rows, so equal quotients are neighbours.
+    tables = pin(keyed.mapInArrow(reduce_parts, f"chain bigint, part {kinds['part']}, tie bigint, best binary")
+                 .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
+                 .withColumn("block", F.floor(F.col("at") / BLOCK_PARTS)))
+    blocks = (tables.groupBy("chain", "block").applyInArrow(join_block, "chain bigint, block bigint, best binary")
+              .groupBy("chain").applyInArrow(chain_blocks, "chain bigint, block bigint, before int, last int"))
+    ends = pin(tables.join(blocks, ["chain", "block"]).groupBy("chain", "block")
+               .applyInArrow(resolve_block, f"chain bigint, part {kinds['part']}, tie bigint, before int, last int")
                .dropDuplicates(["chain", "part", "tie"]))
     same_part = keyed.part.eqNullSafe(ends.part)
     return (keyed.join(ends, (keyed.chain == ends.chain) & same_part & (keyed.tie == ends.tie))

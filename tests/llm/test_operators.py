@@ -217,6 +217,17 @@ def test_quality_on_held_out_texts(spark):
     assert scores[120] == scores[121]
 
 
+def test_long_transcripts_are_chained_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(transcripts, "BLOCK_PARTS", 2)
+    states = {state: i for i, state in enumerate(transcripts.STATES)}
+    lines = ["User: hello there?", "more", "Assistant: yes", "indeed"] * 5  # invented chat
+    roles = [states[role, begins] for role in ("user", "assistant") for begins in (True, False)] * 5
+    model = transcripts.train_role_model(spark.createDataFrame([("\n".join(lines), roles)] * 20, "text string, states array<int>"))
+    parts = spark.createDataFrame([(conv, i, line) for conv in (7, None) for i, line in enumerate(lines)], "conv_id long, part int, text string")
+    got = {(r.conv_id, r.part): r.roles for r in transcripts.parse_transcripts(parts, model).collect()}
+    assert got == {(conv, i): [transcripts.STATES[state][0]] for conv in (7, None) for i, state in enumerate(roles)}
+
+
 def test_transcript_parts_are_decoded_as_one(spark):
     states = {state: i for i, state in enumerate(transcripts.STATES)}
     turn = lambda role: [states[role, True], states[role, False]]
