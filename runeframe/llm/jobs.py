@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ..session import pin
 from ..sources.tables import read_table
-from . import exact_dedup, mixing, near_dedup, packing, pii, quality, substrings, warc
+from . import exact_dedup, filter_audit, mixing, near_dedup, packing, phrases, pii, piece_encoding, quality, substrings, warc
 from .storage import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def tokenizer_path() -> str:
@@ -84,6 +85,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words occur together far more often than apart."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they give back."""
+    coded = piece_encoding.encode_and_decode(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order, by language."""
+    return filter_audit.filter_interactions(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
 def held_out(doc_id: Column) -> Column:
     """A third of the documents, by checksum of the id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
