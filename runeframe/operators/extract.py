@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .pages import decode_entities, element_text, html_to_text
+from ..functions.text import JS_SPACE, trim_space
+from .pages import bind, decode_entities, element_text, html_to_text, visible_text
 
 ITEM_LIMIT = 20
 NPC_LIMIT = 20
@@ -81,7 +82,8 @@ def _last_per_key(entries: Column) -> Column:
 
 
 def _with_text(pages: DataFrame) -> DataFrame:
-    return pages.select("capture_id", "url", "html", structured_text(F.col("html")).alias("_t"))
+    """Adds the two texts of each page, both worked out once: ``_t`` in lines and ``_text`` in one line."""
+    return pages.select("capture_id", "url", "html", structured_text(F.col("html")).alias("_t"), html_to_text(F.col("html")).alias("_text"))
 
 
 # ---------------------------------------------------------------- spells
@@ -169,8 +171,8 @@ def dialog_entries(text: Column, npc: Column) -> Column:
 def extract_dialog(pages: DataFrame) -> DataFrame:
     """One row per utterance in page text: capture_id, pos, speaker, text. The named NPC is the
     page's heading."""
-    text = html_to_text(F.col("html"))
-    return (pages.select("capture_id", F.posexplode(dialog_entries(text, _heading(F.col("html")))).alias("_p", "_d"))
+    said = bind(html_to_text(F.col("html")), lambda text: bind(_heading(F.col("html")), lambda npc: dialog_entries(text, npc)))
+    return (pages.select("capture_id", F.posexplode(said).alias("_p", "_d"))
             .select("capture_id", (F.col("_p") + 1).cast("int").alias("pos"), "_d.speaker", "_d.text"))
 
 
@@ -197,28 +199,70 @@ def coordinates(text: Column) -> Column:
 
 def extract_locations(pages: DataFrame) -> DataFrame:
     """One row per capture whose text holds coordinates: capture_id, format, x, y, z."""
-    return (pages.select("capture_id", coordinates(html_to_text(F.col("html"))).alias("_c")).filter(F.col("_c").isNotNull())
+    return (pages.select("capture_id", bind(html_to_text(F.col("html")), coordinates).alias("_c")).filter(F.col("_c").isNotNull())
             .select("capture_id", "_c.format", "_c.x", "_c.y", "_c.z"))
 
 
+# ---------------------------------------------------------------- keywords
+
+#: Stands for a tag while keywords are read, as a speaker's name begins behind the last tag.
+TAG = "\x01"
+KEYWORD = r"\[([^\]]*)\]"
+#: A speaker's quote that is still open at the end of a text.
+OPEN_QUOTE = f"(?:^|{TAG})([^{TAG}]*) says, '[^']*$"
+KEYWORD_MIN, KEYWORD_MAX = 2, 49
+
+
+def npc_keywords(captures: DataFrame) -> DataFrame:
+    """What a player can say to go on with a quest: capture_id, keyword, pos, speaker.
+
+    A keyword stands in square brackets in the text of a page and has 2 to 49 characters once trimmed
+    and lowercased. Each counts once per capture, numbered by first occurrence. The speaker is the NAME
+    of the quote NAME says, '...' around that first occurrence, else null."""
+    marked = captures.filter(F.col("html").isNotNull()).select("capture_id", visible_text(F.col("html"), TAG).alias("_m"))
+    marked = marked.filter(F.col("_m").contains("[")).select(
+        "capture_id", F.split("_m", KEYWORD, -1).alias("_gaps"), F.regexp_extract_all("_m", F.lit(KEYWORD), F.lit(1)).alias("_found"))
+    # A quote ends at an apostrophe, so none is open behind the last one of a page.
+    has_end = lambda part, i: F.when(part.contains("'"), i)
+    last_end = F.greatest(F.array_max(F.transform("_gaps", has_end)), F.array_max(F.transform("_found", has_end)))
+    state = "struct<tail:string,found:array<struct<keyword:string,speaker:string>>>"
+
+    def read(seen: Column, part: Column) -> Column:
+        """Keep the text since the last tag, or since the tag before a quote that is still open."""
+        return bind(F.concat(seen["tail"], part["gap"]), lambda before: bind(F.regexp_extract(before, OPEN_QUOTE, 0), lambda quote: F.struct(
+            F.concat(F.when(quote != "", quote).otherwise(F.substring_index(before, TAG, -1)), F.lit("["), part["keyword"], F.lit("]")).alias("tail"),
+            F.concat(seen["found"], F.array(F.struct(part["keyword"].alias("keyword"), F.when(
+                ~part["keyword"].contains("'"), F.nullif(trim_space(F.regexp_extract(quote, OPEN_QUOTE, 1)), F.lit(""))).alias("speaker")))).alias("found")).cast(state)))
+
+    parts = F.zip_with(F.slice("_gaps", F.lit(1), F.size("_found")), "_found", lambda gap, keyword: F.struct(gap.alias("gap"), keyword.alias("keyword")))
+    start = F.struct(F.lit("").alias("tail"), F.array().alias("found")).cast(state)
+    rows = marked.filter(F.size("_found") > 0).select("capture_id", last_end.alias("_end"), F.posexplode(F.aggregate(parts, start, read)["found"]).alias("_p", "_k"))
+    text = F.lower(trim_space(F.regexp_replace(F.replace("_k.keyword", F.lit(TAG), F.lit("")), f"{JS_SPACE}+", " ")))
+    rows = rows.select("capture_id", "_p", text.alias("keyword"), F.when(F.col("_end") > F.col("_p"), F.col("_k.speaker")).alias("speaker"))
+    first = (rows.filter(F.length("keyword").between(KEYWORD_MIN, KEYWORD_MAX)).groupBy("capture_id", "keyword")
+             .agg(F.min(F.struct("_p", "speaker")).alias("_f")))
+    order = Window.partitionBy("capture_id").orderBy("_f._p")
+    return first.select("capture_id", "keyword", F.row_number().over(order).cast("int").alias("pos"), "_f.speaker")
+
+
 # ---------------------------------------------------------------- NPCs, zones, quests
 
 def extract_npcs(pages: DataFrame) -> DataFrame:
     """NPC records: name, level, zone, race, class, up to 20 loot items, quests named on the page,
     dialog, and a spawn point or else a location phrase."""
     t = F.col("_t")
-    text = html_to_text(F.col("html"))
+    text = F.col("_text")
     loot = F.transform(F.regexp_extract_all(element_text(F.col("html"), "ul"), F.lit(r"(?is)<li[^>]*>(.*?)</li>"), 1),
                        lambda s: F.trim(F.regexp_replace(s, r"<[^>]+>", "")))
-    point = coordinates(text)
-    return _with_text(pages).select(
-        "capture_id", "url", _heading(F.col("html")).alias("name"),
+    point = F.col("_point")
+    return _with_text(pages).withColumns({"_point": coordinates(text), "_name": _heading(F.col("html"))}).select(
+        "capture_id", "url", F.col("_name").alias("name"),
         F.regexp_extract(t, r"\bLevel:\s*(\d+)", 1).try_cast("int").alias("level"),
         F.nullif(F.trim(F.regexp_extract(t, r"(?m)\bZone:\s*([^\n]+?)\s*$", 1)), F.lit("")).alias("zone"),
         _field(t, "Race").alias("race"), _field(t, "Class").alias("class"),
         F.slice(F.filter(loot, lambda s: s != ""), 1, NPC_LIMIT).alias("loot"),
         F.regexp_extract_all(text, F.lit(r"Task '([^']+)'"), 1).alias("quests"),
-        dialog_entries(text, _heading(F.col("html"))).alias("dialog"),
+        dialog_entries(text, F.col("_name")).alias("dialog"),
         point.alias("spawn"),
         F.when(point.isNull(), _field(t, "Location")).alias("location_text"))
 
@@ -248,6 +292,39 @@ def extract_zones(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return zones, edges
 
 
+CONNECTED = r"(?is)<h([1-6])\b[^>]*>\s*Connected zones\s*</h\1\s*>\s*<(ul|ol)\b[^>]*>(.*?)</\2\s*>"
+ZONE_PAGE = r"(?i)^[a-z][a-z0-9+.-]*://[^/?#]*/zone/[0-9]+(\?.*)?$"
+
+
+def place_name(name: Column) -> Column:
+    """A zone name as it is compared: lowercased, trimmed, single spaces; null if nothing is left."""
+    return F.nullif(F.lower(trim_space(F.regexp_replace(name, f"{JS_SPACE}+", " "))), F.lit(""))
+
+
+def zone_adjacency(captures: DataFrame, zones: DataFrame) -> DataFrame:
+    """Directed zone connections from zone pages and from the catalog, side by side: from_zone, to_zone,
+    on_page, in_catalog, and has_page (whether any page describes from_zone).
+
+    Of every zone page's URL the newest good capture counts. Its place is the first h1, its edges are
+    the links of the list under 'Connected zones'; a heading or list that the end of the page cuts off
+    does not count. Zones of one name are one place, and unknown short names lead nowhere."""
+    good = captures.filter((F.col("status") == 200) & F.col("html").isNotNull() & F.col("url").rlike(ZONE_PAGE))
+    newest = good.groupBy("url").agg(F.max_by("html", F.struct("fetched_at", "capture_id")).alias("html"))
+    links = F.regexp_extract_all(F.regexp_extract("html", CONNECTED, 3), F.lit(r"(?is)<a\b[^>]*>(.*?)</a\s*>"), F.lit(1))
+    heading = F.regexp_extract("html", r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1)
+    described = newest.select(place_name(html_to_text(heading, "")).alias("from_zone"), links.alias("links")).filter("from_zone IS NOT NULL")
+    shown = described.select("from_zone", F.explode("links").alias("link")).select("from_zone", place_name(html_to_text(F.col("link"), "")).alias("to_zone"))
+    names = zones.select("short_name", place_name(F.col("name")).alias("to_zone"))
+    listed = (zones.select(place_name(F.col("name")).alias("from_zone"), F.explode("connected_zones").alias("short_name"))
+              .join(names, "short_name").select("from_zone", "to_zone"))
+    sides = shown.select("*", F.lit(True).alias("page"), F.lit(False).alias("catalog")).union(listed.select("*", F.lit(False), F.lit(True)))
+    edges = (sides.filter("from_zone IS NOT NULL AND to_zone IS NOT NULL").groupBy("from_zone", "to_zone")
+             .agg(F.max("page").alias("on_page"), F.max("catalog").alias("in_catalog")))
+    places = described.select("from_zone", F.lit(True).alias("described")).distinct()
+    return edges.join(places, "from_zone", "left").select(
+        "from_zone", "to_zone", "on_page", "in_catalog", F.coalesce("described", F.lit(False)).alias("has_page"))
+
+
 STEP_PAT = r"(?i)Talk to (.+?) in (.+?) and give (.+?)\."
 
 
@@ -255,7 +332,7 @@ def extract_quests(pages: DataFrame) -> DataFrame:
     """Quest records: name, level, dialog, and up to 20 items, 20 NPCs and 10 zones named in the
     steps, each list deduplicated ignoring case."""
     t = F.col("_t")
-    text = html_to_text(F.col("html"))
+    text = F.col("_text")
     return _with_text(pages).select(
         "capture_id", "url", _heading(F.col("html")).alias("name"),
         F.regexp_extract(t, r"\bLevel:\s*(\d+)", 1).try_cast("int").alias("level"),
@@ -306,7 +383,8 @@ def guide_entities(pages: DataFrame, places: DataFrame | None = None) -> DataFra
     with an optional quantity in the same sentence, not a place name (``places`` has lowercased
     ``name``). At most 30 of each per page, first mention first.
     Returns capture_id, kind, pos, name, quantity."""
-    text = html_to_text(F.col("html"))
+    pages = pages.select("capture_id", html_to_text(F.col("html")).alias("_text"))
+    text = F.col("_text")
     found = F.concat(*[F.regexp_extract_all(text, F.lit(p), 1) for p in NPC_PATTERNS])
     npcs = F.filter(_dedup_ci(F.transform(found, F.trim)), lambda n: (F.length(n) >= MENTION_MIN) & (F.length(n) <= MENTION_MAX)
                     & ~F.array_contains(F.array(*[F.lit(b) for b in NPC_BLOCKLIST]), n))

@@ -3,7 +3,7 @@ graph walks and coverage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import spell_line
@@ -308,3 +308,48 @@ def class_pairs(present: DataFrame) -> DataFrame:
             .select(F.explode(array_pairs(F.col("_c"))).alias("_p"))
             .select(F.col("_p.a").alias("class_a"), F.col("_p.b").alias("class_b")))
 
+
+def overseer_assign(quests: DataFrame, agents: DataFrame) -> DataFrame:
+    """The agent to send for every slot of every quest: quest_id, slot, job_id, agent_id, traits (how
+    many the agent shares with the slot's bonus traits) and level (in the slot's job).
+
+    Slots are filled in ascending order; each takes the best agent with its job who fills no earlier
+    slot of the quest: most shared traits, then highest level, then smallest agent_id. All three are
+    null when nobody is left. Slots without a number or job give no row, and of a repeated number the
+    first entry counts.
+
+    A quest with k slots can only ever use the k best agents for each. So agents are first cut down to
+    the k best of each job and set of traits, then ranked once for each job and set of bonus traits
+    that quests ask for. Both are sets of words, which do not grow with the agents or quests. Each
+    quest then makes its choice inside one row."""
+    open_slots = F.filter("slots", lambda s: s["slot"].isNotNull() & s["job_id"].isNotNull())
+    firsts = quests.select("quest_id", open_slots.alias("_s")).select("quest_id", F.posexplode("_s").alias("_p", "_s")) \
+        .groupBy("quest_id", F.col("_s.slot").alias("slot")).agg(F.min_by("_s", "_p").alias("_s"))
+    wanted = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("_s.bonus_traits", F.array().cast("array<string>")))))
+    slots = firsts.select("quest_id", "slot", F.col("_s.job_id").alias("job_id"), wanted.alias("wanted"))
+    most = slots.groupBy("quest_id").count().agg(F.max("count")).first()[0] or 1
+
+    own = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("traits", F.array().cast("array<string>")))))
+    skilled = (agents.select("agent_id", own.alias("own"), F.explode("jobs").alias("_j")).filter("_j.job_id IS NOT NULL")
+               .groupBy("agent_id", "own", F.col("_j.job_id").alias("job_id")).agg(F.max("_j.level").alias("level")))
+    order = [F.col("level").desc_nulls_last(), F.col("agent_id")]
+
+    def best(rows: DataFrame, group: list[str], by: list[Column]) -> DataFrame:
+        return rows.withColumn("_n", F.row_number().over(Window.partitionBy(*group).orderBy(*by))).filter(F.col("_n") <= most)
+
+    demand = slots.select("job_id", "wanted").distinct()
+    rated = best(skilled, ["job_id", "own"], order).drop("_n").join(demand, "job_id").withColumn("traits", F.size(F.array_intersect("own", "wanted")))
+    ranked = (best(rated, ["job_id", "wanted"], [F.col("traits").desc(), *order]).groupBy("job_id", "wanted")
+              .agg(F.array_sort(F.collect_list(F.struct("_n", "agent_id", "traits", "level"))).alias("able")))
+    teams = slots.join(ranked, ["job_id", "wanted"], "left").groupBy("quest_id").agg(
+        F.array_sort(F.collect_list(F.struct("slot", "job_id", "able"))).alias("_slots"))
+    choice = "array<struct<slot:int,job_id:int,agent_id:bigint,traits:int,level:int>>"
+
+    def choose(chosen: Column, s: Column) -> Column:
+        free = F.filter(s["able"], lambda a: ~F.exists(chosen, lambda c: c["agent_id"].eqNullSafe(a["agent_id"])))
+        agent = F.get(free, F.lit(0))
+        return F.concat(chosen, F.array(F.struct(s["slot"], s["job_id"], agent["agent_id"].alias("agent_id"), agent["traits"].alias("traits"),
+                                                 agent["level"].alias("level"))).cast(choice))
+
+    return (teams.select("quest_id", F.explode(F.aggregate("_slots", F.array().cast(choice), choose)).alias("_c"))
+            .select("quest_id", "_c.*"))

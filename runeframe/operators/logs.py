@@ -286,6 +286,35 @@ def with_quest(events: DataFrame) -> DataFrame:
     return carried.withColumn("quest", quest).drop("_pending")
 
 
+# ---------------------------------------------------------------- play sessions
+
+SESSION_GAP_MINUTES = 30
+
+
+def play_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Play sessions of every log from ``split_lines`` rows: a line more than ``gap_minutes`` after the
+    one before it, by time stamp, starts a new one. Returns log_file, session_no (from 1 in time
+    order), started, ended, lines, kills (by the player), loot and xp. Lines without a readable stamp
+    are left out; an experience line without a number adds nothing.
+
+    No two lines of one clock interval of ``gap_minutes`` can be further apart than the gap, so each
+    interval is summed up first. What is left of a log grows with the time it covers and not with its
+    lines, so the sessions of the largest log are found in one small window."""
+    rule = rule_expr()
+    stamped = lines.filter(F.col("ts").isNotNull()).select("log_file", "ts", "body", rule.alias("rule"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    killed = (F.col("rule") == 3) | ((F.col("rule") == 4) & (_g(RULE_KILL_BY, 2) == "You"))
+    spans = stamped.groupBy("log_file", F.floor(F.timestamp_diff("SECOND", epoch, F.col("ts")) / F.lit(60 * gap_minutes)).alias("_span")).agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("lines"), F.count_if(killed).alias("kills"),
+        F.count_if(F.col("rule") == 2).alias("loot"),
+        F.coalesce(F.sum(F.when(F.col("rule") == 8, _opt(RULE_XP, 1).try_cast("bigint"))), F.lit(0)).alias("xp"))
+    in_time = Window.partitionBy("log_file").orderBy("_span")
+    apart = F.timestamp_diff("SECOND", F.lag("ended").over(in_time), F.col("started")) > gap_minutes * 60
+    numbered = spans.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("session_no", F.sum("_new").over(in_time).cast("int"))
+    return numbered.groupBy("log_file", "session_no").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), *[F.sum(c).alias(c) for c in ("lines", "kills", "loot", "xp")])
+
+
 # ---------------------------------------------------------------- dialogue keywords
 
 def keywords_expr(text: Column, limit: int = KEYWORD_LIMIT) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import JS_SPACE, split_words
+from ..functions.text import JS_SPACE, split_words, trim_space
 from .common import contains_join
 
 MAIN_CONTENT_CHARS = 4000
@@ -48,8 +48,13 @@ def element_text(html: Column, tag: str) -> Column:
 
 
 def title_text(html: Column) -> Column:
-    """Text of the title element, null when there is none."""
-    return F.when(html.rlike(r"(?is)<title\b[^>]*>"), F.regexp_extract(html, r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1))
+    """Inner html of the title element, null when there is none."""
+    return F.when(html.rlike(r"(?is)<title\b[^>]*>.*?</title\s*>"), F.regexp_extract(html, r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1))
+
+
+def bind(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _decode_numeric(text: Column, pattern: str, radix: int) -> Column:
@@ -57,7 +62,6 @@ def _decode_numeric(text: Column, pattern: str, radix: int) -> Column:
     the UTF-16 code unit they name (the value modulo 65536). The text is split around each
     reference with lookarounds, and every piece that is a reference is decoded."""
     piece_re = f"^{pattern}$"
-    pieces = F.split(text, f"(?={pattern})|(?<={pattern})")
 
     def decode(p: Column) -> Column:
         digits = F.regexp_extract(p, piece_re, 1)
@@ -66,7 +70,8 @@ def _decode_numeric(text: Column, pattern: str, radix: int) -> Column:
         char = F.decode(F.unhex(F.lpad(F.hex(unit), 4, "0")), "UTF-16BE")
         return F.when(p.rlike(piece_re) & value.isNotNull(), char).otherwise(p)
 
-    return F.when(text.rlike(pattern), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
+    return bind(text, lambda t: F.when(t.rlike(pattern), F.array_join(F.transform(
+        F.split(t, f"(?={pattern})|(?<={pattern})"), decode), "")).otherwise(t))
 
 
 def decode_entities(text: Column) -> Column:
@@ -79,18 +84,22 @@ def decode_entities(text: Column) -> Column:
     return _decode_numeric(out, r"(?i)&#x([0-9a-f]{1,32});", 16)
 
 
-def html_to_text(html: Column) -> Column:
-    """Scripts and styles dropped with their content, other tags dropped, entities decoded, white
-    space runs collapsed to one space and trimmed. Non-ASCII characters are kept."""
+def visible_text(html: Column, gap: str) -> Column:
+    """Scripts and styles dropped with their content, each other tag replaced by ``gap``, entities
+    decoded, and every run of white space made one space."""
     no_code = F.regexp_replace(html, r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>", "")
-    no_tags = F.regexp_replace(no_code, r"<[^>]+>", " ")
-    decoded = decode_entities(no_tags)
-    return F.regexp_replace(F.regexp_replace(decoded, f"{JS_SPACE}+", " "), f"^{JS_SPACE}+|{JS_SPACE}+$", "")
+    return F.regexp_replace(decode_entities(F.regexp_replace(no_code, r"<[^>]+>", gap)), f"{JS_SPACE}+", " ")
+
+
+def html_to_text(html: Column, gap: str = " ") -> Column:
+    """Trimmed :func:`visible_text`. By default words on both sides of a tag stay apart."""
+    return trim_space(visible_text(html, gap))
 
 
 def page_text(captures: DataFrame) -> DataFrame:
-    """capture_id, text, chars for every capture with html."""
-    return (captures.filter(F.col("html").isNotNull()).select("capture_id", html_to_text(F.col("html")).alias("text"))
+    """capture_id, text, chars for every capture with html. Tags are dropped without a trace, so a word
+    that is partly in bold stays one word."""
+    return (captures.filter(F.col("html").isNotNull()).select("capture_id", html_to_text(F.col("html"), "").alias("text"))
             .select("capture_id", "text", F.length("text").cast("int").alias("chars")))
 
 
@@ -116,15 +125,16 @@ def page_screen(captures: DataFrame) -> DataFrame:
 
 
 def page_title(html: Column) -> Column:
-    """Title without the site suffix (cut at the first ' :: ', ' | ' or ' - '), trimmed."""
-    return F.trim(F.regexp_replace(title_text(html), r"(?s)( :: | \| | - ).*$", ""))
+    """Text of the title without the site suffix (cut at the first ' :: ', ' | ' or ' - '), trimmed."""
+    return trim_space(F.regexp_replace(html_to_text(title_text(html)), r"(?s)( :: | \| | - ).*$", ""))
 
 
 def main_content(html: Column, limit: int = MAIN_CONTENT_CHARS) -> Column:
     """Text of the first non-empty of: the div with id content (to its first closing div), the first
-    article, the first main, the body; cut to ``limit`` characters."""
-    div = F.regexp_extract(html, r"(?is)<div\b(?=[^>]*\sid\s*=\s*(?:\"content\"|'content'|content[\s>]))[^>]*>(.*?)(?:</div\s*>|$)", 1)
-    parts = [div, element_text(html, "article"), element_text(html, "main"), element_text(html, "body")]
+    article, the first main, the body, the whole page; cut to ``limit`` characters. Elements without
+    a closing tag do not count."""
+    div = F.regexp_extract(html, r"(?is)<div\b(?=[^>]*\sid\s*=\s*(?:\"content\"|'content'|content[\s>]))[^>]*>(.*?)</div\s*>", 1)
+    parts = [div, *[F.regexp_extract(html, rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>", 1) for tag in ("article", "main", "body")], html]
     texts = [F.nullif(html_to_text(p), F.lit("")) for p in parts]
     return F.substring(F.coalesce(*texts), 1, limit)
 
@@ -142,7 +152,7 @@ ENTITY_PATH = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)?/(spell|item|npc|zone|que
 
 
 def _strip_tags(col: Column) -> Column:
-    return F.trim(F.regexp_replace(col, r"<[^>]+>", ""))
+    return trim_space(F.regexp_replace(col, r"<[^>]+>", ""))
 
 
 def anchors(html: Column) -> Column:
@@ -190,22 +200,34 @@ META_REFRESH = r"(?is)<meta\b[^>]*http-equiv\s*=\s*[\"']?refresh[\"']?[^>]*>"
 REFRESH_URL = r"(?is)content\s*=\s*[\"'][^\"']*?url\s*=\s*['\"]?([^\"'>\s]+)"
 
 
+def fold_path(path: Column) -> Column:
+    """A path that starts with '/', without its '.' and '..' segments; '..' takes the segment before it
+    along, and at the root it is dropped."""
+    def step(kept: Column, segment: Column) -> Column:
+        return (F.when(segment == ".", kept).when(segment == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0))))
+                .otherwise(F.concat(kept, F.array(segment))))
+
+    # A last '.' or '..' names a folder, so it leaves a closing slash.
+    segments = F.split(F.regexp_replace(F.substring(path, 2, 1 << 30), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/"))
+
+
 def resolve_url(target: Column, base: Column) -> Column:
     """Resolve a link against the page URL: absolute links stay, '//host/..' takes the page's scheme,
     '/path' the page's scheme and host, '?q' the page's path, and other relative paths replace the
-    page path's last segment ('./' and '../' segments are folded)."""
+    page path's last segment. '.' and '..' segments are folded in paths, not in queries."""
     scheme = F.regexp_extract(base, r"^([a-zA-Z][a-zA-Z0-9+.-]*):", 1)
     origin = F.regexp_extract(base, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)", 1)
     base_path = F.regexp_extract(base, r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     base_dir = F.regexp_replace(base_path, r"[^/]*$", "")
-    joined = F.concat(F.when(base_dir == "", F.lit("/")).otherwise(base_dir), target)
-    folded = F.regexp_replace(F.regexp_replace(joined, r"/\./", "/"), r"/[^/]+/\.\./", "/")
+    path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"[?#].*$", 0)
+    joined = F.when(target.startswith("/"), path).otherwise(F.concat(F.when(base_dir == "", F.lit("/")).otherwise(base_dir), path))
     return (F.when(target.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:"), target)
             .when(origin == "", F.lit(None))
             .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-            .when(target.startswith("/"), F.concat(origin, target))
             .when(target.startswith("?"), F.concat(origin, base_path, target))
-            .otherwise(F.concat(origin, folded)))
+            .when(target.startswith("#"), F.concat(origin, base_path, F.regexp_extract(base, r"\?[^#]*", 0), target))
+            .otherwise(F.concat(origin, bind(joined, fold_path), rest)))
 
 
 def redirect_target(html: Column, url: Column) -> Column:

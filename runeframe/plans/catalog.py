@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,11 @@ STATUS_TABLES = ("spell_catalog", "zone_catalog", "faction_mods", "overseer_agen
 
 
 def catalog_status(spark, data_dir):
-    return snapshots.table_status({n: read_table(spark, data_dir, n) for n in STATUS_TABLES})
+    """Rows and keys of every table; the share of nulls in each column is written under the shared folder."""
+    tables = {n: read_table(spark, data_dir, n) for n in STATUS_TABLES}
+    shares = reduce(DataFrame.unionByName, [snapshots.null_shares(name, df) for name, df in tables.items()])
+    shares.write.parquet(fresh_path(spark, "catalog-status") + "/null_shares")
+    return snapshots.table_status(tables)
 
 
 def spell_lookup(spark, data_dir):
@@ -147,6 +153,12 @@ def agent_coverage(spark, data_dir):
     return joins.agent_coverage(t.overseer_agents, t.overseer_quests)
 
 
+def overseer_assign(spark, data_dir):
+    """The best free agent for every slot of every overseer quest."""
+    t = _t(spark, data_dir)
+    return joins.overseer_assign(t.overseer_quests, t.overseer_agents)
+
+
 def cost_vs_pool(spark, data_dir):
     t = _t(spark, data_dir)
     return joins.cost_vs_pool(t.spell_catalog, cat.curve_rows(t.class_curves))
@@ -818,7 +830,7 @@ UNION ALL SELECT 'zone_catalog', NULL, count(*), count(DISTINCT zone_id) FROM zo
 UNION ALL SELECT 'faction_mods', NULL, count(*), count(DISTINCT faction_id) FROM faction_mods
 UNION ALL SELECT 'overseer_agents', NULL, count(*), count(DISTINCT agent_id) FROM overseer_agents
 UNION ALL SELECT 'overseer_quests', NULL, count(*), count(DISTINCT quest_id) FROM overseer_quests
-UNION ALL SELECT 'lore_texts', system, count(*), count(DISTINCT system) FROM lore_texts GROUP BY system
+UNION ALL SELECT 'lore_texts', system, count(*), count(DISTINCT entry_id) FROM lore_texts GROUP BY system
 UNION ALL SELECT 'web_captures', NULL, count(*), count(DISTINCT capture_id) FROM web_captures
 UNION ALL SELECT 'search_queries', NULL, count(*), count(DISTINCT query_id) FROM search_queries
 UNION ALL SELECT 'source_hits', NULL, count(*), count(DISTINCT query_id) FROM source_hits

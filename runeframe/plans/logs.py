@@ -51,6 +51,11 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.drop_table(logs.with_zone(_events(spark, data_dir)))
 
 
+def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play sessions of every player, with their kills, loot and experience."""
+    return logs.play_sessions(logs.split_lines(_raw(spark, data_dir)))
+
+
 def log_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the log table as a stream until it is drained, write the event table and return it."""
     out = fresh_path(spark, "log-events")

@@ -40,6 +40,16 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_links(_captures(spark, data_dir))
 
 
+def npc_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords that players can say to NPCs, from all captures."""
+    return extract.npc_keywords(_captures(spark, data_dir))
+
+
+def zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone connections of the zone pages held against those of the catalog."""
+    return extract.zone_adjacency(_captures(spark, data_dir), read_table(spark, data_dir, "zone_catalog"))
+
+
 def sectioned_links(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = valid_queries(read_table(spark, data_dir, "search_queries"))
     return pages.sectioned_links(queries, pages.sectioned_link_rows(_captures(spark, data_dir)))

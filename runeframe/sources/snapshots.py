@@ -63,12 +63,13 @@ def snapshot_summary(diff: DataFrame) -> DataFrame:
 
 
 def table_status(tables: dict[str, DataFrame], split_by_system: tuple[str, ...] = ("lore_texts",)) -> DataFrame:
-    """Rows and distinct first-column keys per table; tables in ``split_by_system`` are reported per system."""
+    """Rows and distinct keys per table. The key is the first column. Tables in ``split_by_system`` are
+    reported per system, with the distinct ``entry_id`` values of each."""
     parts = []
     for name, df in tables.items():
         key = df.columns[0]
         if name in split_by_system:
-            g = df.groupBy("system").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys"))
+            g = df.groupBy("system").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("entry_id").alias("keys"))
             parts.append(g.select(F.lit(name).alias("table_name"), "system", "rows", "keys"))
         else:
             g = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys"))

@@ -175,3 +175,16 @@ def test_state_is_the_same_for_any_block_size(spark, monkeypatch):
     for block in (1, 2, 3):
         monkeypatch.setattr(logs, "SEGMENTS_PER_BLOCK", block)
         assert sorted(map(tuple, events(spark, rows).collect()), key=repr) == want
+
+
+def test_play_sessions(spark):
+    # (segment, line, time, body): sessions run through segments and a segment holds two of them
+    lines = [(1, 1, "10:00:00", "You have slain a rat!"), (1, 2, "10:29:59", "You receive a gem from Warden."), (2, 1, "10:59:59", "You gain 50 experience!"),
+             (2, 2, "11:30:00", "a rat has been slain by You!"), (2, 3, "11:30:00", "a rat has been slain by Mira!"), (3, 1, "11:31:00", "You gain experience!"),
+             (4, 1, "09:00:00", "chatter"), (4, 2, "bad", "You have slain a rat!")]
+    rows = [("a.txt", seg, no, f"[Mon Mar 09 {time} 2026] {body}", T0) for seg, no, time, body in lines]
+    rows += [(*rows[0][:4], T0 + dt.timedelta(days=3)), ("b.txt", 1, 1, "[Mon Mar 09 23:59:00 2026] x", T0), ("b.txt", 1, 2, "[Tue Mar 10 00:28:00 2026] x", T0)]
+    got = [tuple(r) for r in logs.play_sessions(logs.split_lines(spark.createDataFrame(rows, SCHEMA))).orderBy("log_file", "session_no").collect()]
+    at = lambda h, m, s=0, day=9: dt.datetime(2026, 3, day, h, m, s)
+    assert got == [("a.txt", 1, at(9, 0), at(9, 0), 1, 0, 0, 0), ("a.txt", 2, at(10, 0), at(10, 59, 59), 3, 1, 1, 50),
+                   ("a.txt", 3, at(11, 30), at(11, 31), 3, 1, 0, 0), ("b.txt", 1, at(23, 59), at(0, 28, day=10), 2, 0, 0, 0)]

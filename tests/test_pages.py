@@ -18,9 +18,15 @@ def test_text_and_entities(spark):
             "<body><p>x&amp;lt;y&nbsp;&quot;q&quot; &#39;s&#39; &#65;&#x42;&#X43; café</p>\n\n<br>end</body></html>")
     df = captures(spark, [(1, "https://s.example/page/1", T0, 200, html), (2, "u", T0, 200, None)])
     got = {r.capture_id: (r.text, r.chars) for r in pages.page_text(df).collect()}
-    assert got == {1: ('A & B :: site x<y "q" \'s\' ABC café end', 38)}
+    assert got == {1: ('A & B :: sitex<y "q" \'s\' ABC café end', 37)}
     main = {r.capture_id: (r.title, r.content) for r in pages.page_main_content(df).collect()}
-    assert main[1] == ("A &amp; B", 'x<y "q" \'s\' ABC café end')
+    assert main[1] == ("A & B", 'x<y "q" \'s\' ABC café end')
+
+
+def test_main_content_skips_elements_that_are_cut_off(spark):
+    rows = [(1, "u", T0, 200, "<title>No end<body><main>first</main><div id=content>cut off"), (2, "u", T0, 200, "a<b>b</b>c")]
+    got = {r.capture_id: (r.title, r.content) for r in pages.page_main_content(captures(spark, rows)).collect()}
+    assert got == {1: (None, "first"), 2: (None, "a b c")}
 
 
 def test_screen_reasons(spark):
@@ -107,3 +113,43 @@ def test_entity_pages_follow_the_hop_before_screening(spark):
             (9, f"{site}/none", T0, 200, None)]
     got = {r.url.removeprefix(site): r.capture_id for r in entity_pages(captures(spark, rows)).collect()}
     assert got == {"/old": 2, "/new": 2, "/lost": 6}
+
+
+def test_link_names_lose_line_breaks(spark):
+    html = '<a href="/npc/1">\n ab\n</a><a href="/npc/2">\n <b>Old</b> Tobin\t</a>'
+    assert [(r.id, r.name) for r in pages.page_links(captures(spark, [(1, "u", T0, 200, html)])).collect()] == [(2, "Old Tobin")]
+
+
+def test_redirect_paths_are_folded(spark):
+    base = "https://a.example/x/y/z?q=/../1"
+    targets = {"../../t": "/t", "/a/../b": "/b", "../../../../t": "/t", "./t": "/x/y/t", "t/..": "/x/y/", "?p=a/../b": "/x/y/z?p=a/../b",
+               "t?p=a/../b": "/x/y/t?p=a/../b", "/": "/", "..": "/x/", "//b.example/a": None}
+    rows = [(i, base, T0, 200, f'<meta http-equiv="refresh" content="0; url={target}">') for i, target in enumerate(targets)]
+    got = {r.capture_id: r.target for r in pages.resolve_redirects(captures(spark, rows)).collect()}
+    assert got == {i: "https://b.example/a" if path is None else f"https://a.example{path}" for i, path in enumerate(targets.values())}
+
+
+def test_keywords_and_their_speakers(spark):
+    # Pages and speech made up for this test.
+    html = ("<style>[css]</style><p title='[attr]'>Use the [ Lantern ] first. <b>Old</b> Mira says, 'Seek the [north] or the [<i>big</i>\n lamp]. [lantern]'</p>"
+            "<p>Tobin says, 'Hail.' Then [later]</p><p>Ilya says, 'an [open end]</p>[x][] [" + "k" * 50 + "][" + "m" * 49 + "] [never closed")
+    got = [(r.keyword, r.pos, r.speaker) for r in extract.npc_keywords(captures(spark, [(1, "u", T0, 200, html), (2, "u", T0, 200, None), (3, "u", T0, 200, "none")]))
+           .orderBy("capture_id", "pos").collect()]
+    assert got == [("lantern", 1, None), ("north", 2, "Mira"), ("big lamp", 3, "Mira"), ("later", 4, None), ("open end", 5, None), ("m" * 49, 6, None)]
+
+
+def test_zone_adjacency(spark):
+    page = "<h1>{}</h1><h3>Connected zones</h3><ul>{}</ul><ul><li><a href=/zone/9>Elsewhere</a></li></ul>"
+    links = lambda *names: "".join(f"<li><a href=/zone/1>{name}</a></li>" for name in names)
+    later = T0 + dt.timedelta(hours=1)
+    rows = [(1, "https://a.example/zone/1", T0, 200, page.format("Mossy Vale", links("Old"))),
+            (2, "https://a.example/zone/1", later, 200, page.format(" Mossy  VALE", links("Far Field", "Far Field", "Mossy Vale", "New &amp; Odd"))),
+            (3, "https://a.example/zone/1", later, 404, page.format("Mossy Vale", links("Wrong"))),
+            (4, "https://a.example/ZONE/2?x=1", T0, 200, "<h1>Iron Quarry</h1><h3>Connected zones</h3><ul>" + links("Cut Off")),
+            (5, "https://a.example/zone/x", T0, 200, page.format("No Zone", links("Nowhere"))), (6, "zone/7", T0, 200, page.format("No Url", links("Nowhere")))]
+    zones = spark.createDataFrame([("vale", "Mossy Vale", ["field", "gone"]), ("field", "Far Field", ["vale", "quarry"]), ("quarry", "Iron Quarry", ["field"]),
+                                   ("quarry2", "iron quarry", ["field", "quarry"])], "short_name string, name string, connected_zones array<string>")
+    got = {(r.from_zone, r.to_zone): (r.on_page, r.in_catalog, r.has_page) for r in extract.zone_adjacency(captures(spark, rows), zones).collect()}
+    assert got == {("mossy vale", "far field"): (True, True, True), ("mossy vale", "mossy vale"): (True, False, True), ("mossy vale", "new & odd"): (True, False, True),
+                   ("far field", "mossy vale"): (False, True, False), ("far field", "iron quarry"): (False, True, False),
+                   ("iron quarry", "far field"): (False, True, True), ("iron quarry", "iron quarry"): (False, True, True)}
