@@ -31,6 +31,8 @@ LISTED = 2000
 TRIE_PHRASES = 1_000_000
 #: Parts of a language that are ranked by themselves first, so that no task orders all its phrases.
 RANKING_PARTS = 64
+#: Words that a task looks at together.
+STRETCH_WORDS = 1 << 19
 #: Nodes of a trie with more children than this get 256 places of their own.
 CROWDED = 16
 
@@ -80,13 +82,20 @@ def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch["lang"].take(pa.array(row[first])), words.cast(pa.string()), pa.array(hashes.view(np.int64)), pa.array(n)], ["lang", "word", "word_hash", "n"])
 
 
-def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of each stretch of text in order, with a 0 before every piece."""
+def word_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The word hashes of texts in order, with a 0 before every piece, many texts at a time."""
+    held, size = [], 0
     for batch in batches:
         for _, _, _, _, hashes, new in hashed_words(batch):
             out = np.zeros(len(hashes) + int(new.sum()), np.uint64)
             out[np.arange(len(hashes)) + np.cumsum(new)] = hashes
-            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], ["hashes"])
+            held.append(out)
+            size += len(out)
+            if size >= STRETCH_WORDS:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if size:
+        yield np.concatenate(held)
 
 
 class Trie:
@@ -160,38 +169,38 @@ class Trie:
 
 
 def count_batches(sent: Broadcast, extend: bool, complete: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often each phrase of the trie occurs (a null ``next_hash``), and each with the word behind it
-    if ``extend``. Where the trie is ``complete``, the phrase that ends with that word must be in it."""
+    """How often each phrase of the trie occurs (a null ``next_word``), and each with the word behind it
+    if ``extend``. Where the trie is ``complete``, the phrase that ends with that word must be in it.
+
+    The word behind is given by half its hash: it only proposes candidates, which are counted exactly
+    in the next round, and there are very many of these rows."""
     def rows(ids, following, n):
-        return pa.RecordBatch.from_arrays([pa.array(ids), following, pa.array(n)], ["phrase_id", "next_hash", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(ids), following, pa.array(n)], ["phrase_id", "next_word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, phrase_ids = sent.value
         total = np.zeros(len(phrase_ids), np.int64)
-        for batch in batches:
-            for content in batch["hashes"]:
-                hashes = np.frombuffer(content.as_buffer(), np.uint64)
-                place, phrase = trie.follow(hashes)
-                total += np.bincount(phrase, minlength=len(total))
-                if not extend:
-                    continue
-                following = np.append(hashes, np.zeros(trie.length + 1, np.uint64))[place + trie.length]
-                safe = following != 0
-                if complete:
-                    begins = np.zeros(len(hashes) + 1, bool)
-                    begins[place] = True
-                    safe &= begins[place + 1]
-                phrase, following = phrase[safe], following[safe]
-                _, first, n = np.unique(mix(following + mix(phrase.astype(np.uint64))), return_index=True, return_counts=True)
-                yield rows(phrase_ids[phrase[first]], pa.array(following[first].view(np.int64)), n)
+        for hashes in word_sequences(batches):
+            place, phrase = trie.follow(hashes)
+            total += np.bincount(phrase, minlength=len(total))
+            if not extend:
+                continue
+            following = np.append(hashes, np.zeros(trie.length + 1, np.uint64))[place + trie.length]
+            safe = following != 0
+            if complete:
+                begins = np.zeros(len(hashes) + 1, bool)
+                begins[place] = True
+                safe &= begins[place + 1]
+            pairs, n = np.unique(phrase[safe].astype(np.int64) << 32 | (following[safe] >> np.uint64(32)).astype(np.int64), return_counts=True)
+            yield rows(phrase_ids[pairs >> 32], pa.array(pairs.astype(np.uint32).view(np.int32)), n)
         seen = np.flatnonzero(total)
-        yield rows(phrase_ids[seen], pa.nulls(len(seen), pa.int64()), total[seen])
+        yield rows(phrase_ids[seen], pa.nulls(len(seen), pa.int32()), total[seen])
 
     return count
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame, extend: bool) -> DataFrame:
-    """phrase_id, next_hash and n over all texts (:func:`hash_batches`) for ``phrases``, a written table
+    """phrase_id, next_word and n over all ``texts`` (text, lang) for ``phrases``, a written table
     of phrase_id and ``words``, all of one length; rarer ones than ``LEAST_COUNT`` are left out."""
     context = texts.sparkSession.sparkContext
     tries = ceil(phrases.count() / TRIE_PHRASES)
@@ -201,8 +210,8 @@ def count_phrases(texts: DataFrame, phrases: DataFrame, extend: bool) -> DataFra
         if part.num_rows:
             words = part["words"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(part.num_rows, -1)
             sent = context.broadcast((Trie(words), part["phrase_id"].to_numpy()))
-            found = texts.mapInArrow(count_batches(sent, extend, tries == 1), "phrase_id bigint, next_hash bigint, n bigint")
-            counts.append(pin(found.groupBy("phrase_id", "next_hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)))
+            found = texts.mapInArrow(count_batches(sent, extend, tries == 1), "phrase_id bigint, next_word int, n bigint")
+            counts.append(pin(found.groupBy("phrase_id", "next_word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)))
             sent.unpersist()
     return reduce(DataFrame.union, counts)
 
@@ -211,13 +220,14 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, store: Callable[[DataFr
     """``words`` (array of word hashes) and a, how often they occur in a row, for all phrases of up to
     ``LONGEST`` words that occur at least ``LEAST_COUNT`` times."""
     numbered = lambda df: store(df.select(F.monotonically_increasing_id().alias("phrase_id"), "words"))
+    halves = words.select(F.shiftright("word_hash", 32).cast("int").alias("next_word"), "word_hash")
     phrases, found = numbered(words.select(F.array("word_hash").alias("words"))), []
     for length in range(1, LONGEST + 1):
         if phrases.isEmpty():
             break
         counts = count_phrases(texts, phrases, length < LONGEST).join(phrases, "phrase_id")
-        found.append(counts.filter("next_hash IS NULL").select("words", F.col("n").alias("a")))
-        phrases = numbered(counts.filter("next_hash IS NOT NULL").select(F.concat("words", F.array("next_hash")).alias("words")))
+        found.append(counts.filter("next_word IS NULL").select("words", F.col("n").alias("a")))
+        phrases = numbered(counts.join(halves, "next_word").select(F.concat("words", F.array("word_hash")).alias("words")))
     return store(reduce(DataFrame.union, found)) if found else words.select(F.array("word_hash").alias("words"), F.col("n").alias("a"))
 
 
@@ -253,7 +263,7 @@ def collocations(documents: DataFrame) -> DataFrame:
                       .groupBy("lang", "word", "word_hash").agg(F.sum("n").alias("n")))
         totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
         known = store(words.filter(F.col("n") >= LEAST_COUNT))
-        counts = frequent_phrases(store(texts.mapInArrow(hash_batches, "hashes binary")), known, store)
+        counts = frequent_phrases(texts, known, store)
         longer = F.explode(F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)")))
         inside = counts.filter("size(words) > 2").select(longer.alias("words"), "a").groupBy("words").agg(F.max("a").alias("longest_a"))
         own = (counts.filter("size(words) > 1").join(inside, "words", "left").filter("longest_a IS NULL OR longest_a < a")
