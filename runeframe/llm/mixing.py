@@ -96,5 +96,7 @@ def mix_sources(documents: DataFrame, evenness: float = EVENNESS, most_epochs: f
     """The documents as often as the mixture has them, each at least once; columns as they were."""
     times = (mixture_plan(documents, evenness, most_epochs).filter("doc_id IS NOT NULL")
              .groupBy(F.col("doc_id").alias("planned_id")).agg(F.max("epoch").alias("last_epoch")))
+    # The documents travel as one struct, so their columns may have any names.
+    rows = documents.select(F.struct("*").alias("document"))
     copies = F.explode(F.sequence(F.lit(0), F.coalesce("last_epoch", F.lit(0))))
-    return documents.join(times, documents.doc_id == times.planned_id, "left").select(*[documents[c] for c in documents.columns], copies.alias("copy_number")).drop("copy_number")
+    return rows.join(times, F.col("document.doc_id") == F.col("planned_id"), "left").select("document", copies.alias("copy")).select("document.*")

@@ -231,6 +231,12 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without near duplicates: the row with the smallest doc_id of each group stays."""
-    dropped = near_duplicates(documents, similarity).filter(~F.col("kept")).select("doc_id").distinct()
+    """The documents without near duplicates: the row with the smallest doc_id of each group stays.
+
+    A doc_id that stands for several texts cannot name the one that goes, so all its rows stay, as do
+    rows with a null doc_id."""
+    texts = documents.filter("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"))
+    unclear = pin(texts.groupBy("doc_id").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).filter("low < high").select("doc_id"))
+    named = documents if unclear.isEmpty() else documents.join(unclear, "doc_id", "left_anti")
+    dropped = near_duplicates(named, similarity).filter(~F.col("kept")).select("doc_id").distinct()
     return documents.join(dropped, "doc_id", "left_anti")

@@ -91,6 +91,20 @@ def test_signatures_estimate_similarity():
     assert abs((sign(a) == sign(b)).mean() - 0.8) < 0.15
 
 
+def test_texts_under_a_repeated_id_are_no_near_duplicates_of_each_other(spark):
+    same, other = prose(1, 80), prose(2, 80)
+    rows = [(3, same), (5, same), (5, other), (6, same), (7, other), (None, same)]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, same), (5, same), (5, other), (7, other), (None, same)], key=str)
+
+
+def test_mixed_documents_keep_all_their_columns(spark):
+    rows = [(i, "a b", "s", i, "x", "y") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy_number long, last_epoch string, planned_id string")
+    mixed = mixing.mix_sources(docs)
+    assert mixed.schema == docs.schema and set(map(tuple, mixed.collect())) == set(rows)
+
+
 def test_near_duplicates_with_a_paragraph_repeated_in_one_text(spark):
     texts = []
     for i in range(12):
