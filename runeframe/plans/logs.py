@@ -224,3 +224,14 @@ SELECT log_file, any_value(character) AS character, count(*) AS events,
        arg_max(event_type, (seg, line_no)) AS last_type
 FROM z GROUP BY log_file
 """
+
+PLAY_SESSIONS_SQL = f"""
+WITH l AS (SELECT log_file, seg, line_no, ts FROM ({LOG_LINES_SPLIT_SQL}) WHERE ts IS NOT NULL),
+e AS (SELECT log_file, seg, line_no, event_type, slayer, xp FROM ({LOG_CLASSIFY_SQL})),
+g AS (SELECT *, ts - lag(ts) OVER (PARTITION BY log_file ORDER BY ts, seg, line_no) > INTERVAL 30 MINUTE AS apart FROM l),
+n AS (SELECT *, 1 + sum(coalesce(apart, false)::INT) OVER (PARTITION BY log_file ORDER BY ts, seg, line_no) AS session_no FROM g)
+SELECT log_file, session_no::INT AS session_no, min(ts) AS started, max(ts) AS ended, count(*) AS lines,
+       count(*) FILTER (event_type = 'kill' AND slayer = 'You') AS kills, count(*) FILTER (event_type = 'loot') AS loot,
+       coalesce(sum(xp), 0)::BIGINT AS xp
+FROM n LEFT JOIN e USING (log_file, seg, line_no) GROUP BY log_file, session_no
+"""
