@@ -16,6 +16,8 @@ from .hashing import mix
 SHARD_DIGESTS = 8192
 #: Bits of a level for each key that is still to be placed.
 LEVEL_BITS = 2
+#: What a slot tells of the document that stays: doc_id, length, and how many documents had its text.
+LOCATOR = ("keep_id", "n_chars", "group_size")
 #: Characters that do not count when two texts are compared.
 IGNORED = " \t\n\x0b\x0c\r"
 
@@ -33,10 +35,18 @@ def document_digests(documents: DataFrame) -> DataFrame:
 
 def digest_winners(digests: DataFrame) -> DataFrame:
     """For every distinct digest: group_size and keep_id, the doc_id of the longest original text;
-    the smallest doc_id among equally long ones."""
-    best = F.min(F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id"))
-    return (digests.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-            .select("digest", F.col("best.doc_id").alias("keep_id"), "group_size"))
+    the smallest doc_id among equally long ones. n_chars is the length of that text."""
+    best = F.min(precedence("doc_id", "n_chars"))
+    return digests.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size")).select("digest", *winner("best"), "group_size")
+
+
+def precedence(doc_id: str, n_chars: str) -> Column:
+    """Orders equal texts: the one that stays comes first."""
+    return F.struct((-F.col(n_chars)).alias("shorter"), F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"))
+
+
+def winner(best: str) -> list[Column]:
+    return [F.col(best)["doc_id"].alias("keep_id"), (-F.col(best)["shorter"]).alias("n_chars")]
 
 
 class PerfectHash:
@@ -91,8 +101,7 @@ def index_shard(key: tuple, winners: pa.Table) -> pa.Table:
     return pa.table({
         "shard": pa.array([key[0].as_py()], pa.int64()), "level_sizes": pa.array([table.sizes.tolist()], pa.list_(pa.int64())),
         "level_bits": [np.packbits(table.bits).tobytes()], "slot_digests": [digests[slots].tobytes()],
-        "slot_keep_ids": pa.array([winners["keep_id"].take(slots).to_pylist()], pa.list_(pa.int64())),
-        "slot_sizes": pa.array([winners["group_size"].take(slots).to_pylist()], pa.list_(pa.int64()))})
+        **{f"slot_{name}": pa.array([winners[name].take(slots).to_pylist()], pa.list_(pa.int64())) for name in LOCATOR}})
 
 
 def shard_of(shards: Column) -> Column:
@@ -100,15 +109,15 @@ def shard_of(shards: Column) -> Column:
 
 
 def build_index(winners: DataFrame) -> DataFrame:
-    """Index of distinct digests (digest, keep_id, group_size), one row per shard.
+    """Index of distinct digests (:func:`digest_winners`), one row per shard.
 
-    Each slot holds the full digest, the doc_id of its document and how many documents had it. The
-    number of shards follows the number of digests, so a shard stays small at any size."""
+    Each slot holds the full digest and its ``LOCATOR``. The number of shards follows the number of
+    digests, so a shard stays small at any size."""
     shards = max(1, winners.count() // SHARD_DIGESTS)
-    keyed = winners.select(shard_of(F.lit(shards)).alias("shard"), "digest", F.col("keep_id").cast("long"), "group_size")
+    keyed = winners.select(shard_of(F.lit(shards)).alias("shard"), "digest", F.col("keep_id").cast("long"), "n_chars", "group_size")
     return keyed.groupBy("shard").applyInArrow(
         index_shard, "shard bigint, level_sizes array<bigint>, level_bits binary, slot_digests binary, "
-                     "slot_keep_ids array<bigint>, slot_sizes array<bigint>").withColumn("shards", F.lit(shards).cast("long"))
+        + ", ".join(f"slot_{name} array<bigint>" for name in LOCATOR)).withColumn("shards", F.lit(shards).cast("long"))
 
 
 def find_in_shard(wanted: pa.Table, index: pa.Table) -> pa.Table:
@@ -116,47 +125,64 @@ def find_in_shard(wanted: pa.Table, index: pa.Table) -> pa.Table:
     digests = digest_matrix(wanted["digest"])
     if not index.num_rows or not len(digests):
         found = slots = np.zeros(0, np.int64)
-        keep = sizes = pa.array([], pa.int64())
+        stored = dict.fromkeys(LOCATOR, pa.array([], pa.int64()))
     else:
         row = index.slice(0, 1)
         lengths = np.array(row["level_sizes"][0].as_py(), np.int64)
         bits = np.unpackbits(np.frombuffer(row["level_bits"][0].as_py(), np.uint8), count=int(lengths.sum())).astype(bool)
         slots = PerfectHash(lengths, bits).slots(digests[:, 0])
-        stored = np.frombuffer(row["slot_digests"][0].as_py(), np.uint64).reshape(-1, 4)
-        found = np.flatnonzero((slots >= 0) & (stored[slots] == digests).all(axis=1))
-        keep, sizes = row["slot_keep_ids"][0].values, row["slot_sizes"][0].values
-    return pa.table({"digest": wanted["digest"].take(pa.array(found)), "keep_id": keep.take(pa.array(slots[found])),
-                     "group_size": sizes.take(pa.array(slots[found]))})
+        members = np.frombuffer(row["slot_digests"][0].as_py(), np.uint64).reshape(-1, 4)
+        found = np.flatnonzero((slots >= 0) & (members[slots] == digests).all(axis=1))
+        stored = {name: row[f"slot_{name}"][0].values for name in LOCATOR}
+    return pa.table({"digest": wanted["digest"].take(pa.array(found))}
+                    | {name: values.take(pa.array(slots[found])) for name, values in stored.items()})
 
 
 def look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
-    """digest, keep_id and group_size of those distinct digests that the index holds."""
+    """The distinct digests that the index holds, with the ``LOCATOR`` of their slots."""
     shards = index.agg(F.max("shards")).first()[0] or 1
     wanted = digests.select("digest", shard_of(F.lit(shards)).alias("shard"))
     return wanted.groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(
-        find_in_shard, "digest binary, keep_id bigint, group_size bigint")
+        find_in_shard, "digest binary, keep_id bigint, n_chars bigint, group_size bigint")
 
 
 def exact_duplicates(documents: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, digest.
 
     Texts are equal when they are the same without white space; null and empty texts are equal. Of
-    equal texts the longest original stays, then the smallest doc_id. ``index`` (:func:`build_index`)
-    holds the texts seen before; by default those of ``documents`` themselves. A document whose text
-    the index holds under another doc_id is a repeat and goes. Texts that it does not hold form
-    groups of their own. Rows repeated with the same doc_id and text are kept or dropped alike.
-    Other columns are ignored.
+    equal texts the longest original stays, then the smallest doc_id. Rows repeated with the same
+    doc_id and text are kept or dropped alike. Other columns are ignored.
+
+    ``index`` (:func:`build_index`) holds the texts seen before. A document whose text it holds under
+    another doc_id is a repeat and goes; texts that it does not hold form groups of their own.
+    Without an index, one half of the documents (by a hash of doc_id) is the history that the other
+    half is looked up in, and groups found on both sides are merged.
 
     Equal digests are combined before the lookup, so a text with very many copies is looked up once."""
     digests = pin(document_digests(documents))
-    winners = pin(digest_winners(digests))
-    known = pin(look_up(winners, pin(build_index(winners)) if index is None else index))
-    unknown = winners.join(known, "digest", "left_anti")
-    groups = known.unionByName(unknown)
-    return digests.join(groups, "digest").select(
+    if index is not None:
+        recent = pin(digest_winners(digests))
+        repeats = pin(look_up(recent, index))
+        groups = repeats.unionByName(recent.join(repeats, "digest", "left_anti"))
+    else:
+        in_history = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+        history, recent = (pin(digest_winners(digests.filter(half))) for half in (in_history, ~in_history))
+        repeats = pin(merged_groups(look_up(recent, pin(build_index(history))), recent))
+        groups = repeats
+        for side in (history, recent):
+            groups = groups.unionByName(side.join(repeats, "digest", "left_anti"))
+    return digests.join(groups.drop("n_chars"), "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
+def merged_groups(known: DataFrame, recent: DataFrame) -> DataFrame:
+    """The groups whose digest both sides hold: the better of the two winners, and both sizes added."""
+    other = recent.select("digest", *[F.col(name).alias(f"recent_{name}") for name in LOCATOR])
+    best = F.least(precedence("keep_id", "n_chars"), precedence("recent_keep_id", "recent_n_chars"))
+    size = F.col("group_size") + F.col("recent_group_size")
+    return known.join(other, "digest").select("digest", best.alias("best"), size.alias("group_size")).select("digest", *winner("best"), "group_size")
+
+
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row of each group of equal texts: the longest original, then the smallest doc_id. A doc_id
     that is null or stands for several texts does not join their groups."""
