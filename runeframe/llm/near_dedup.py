@@ -21,16 +21,19 @@ BANDS, BAND_ROWS = 32, 4
 REGISTERS = BANDS * BAND_ROWS
 #: Leaders that each bucket draws in the second round.
 LEADERS = 16
+#: What a shingle can weigh beyond 1 by occurring more often in its text.
+REPEAT_WEIGHT = 0.5
 #: How far the similarity that two signatures suggest may lie below the threshold before the pair is
-#: left out unverified: six standard deviations of that estimate at similarity 0.8.
-SLACK = 0.25
+#: left out unverified. Weights can lower the probability Jaccard similarity of two texts whose plain
+#: similarity is 0.8 to 0.72; this is six standard deviations of the estimate below that.
+SLACK = 0.37
 
 SKETCH = "text_key binary, bands array<bigint>, codes array<bigint>, shingles array<int>"
 
 
-def distinct_shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: text number, 48-bit shingle hash; and one hash of each text's
-    whole word sequence. A text of fewer than ``words`` words is one shingle."""
+def distinct_shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: text number, 48-bit shingle hash, occurrences; and one hash of
+    each text's whole word sequence. A text of fewer than ``words`` words is one shingle."""
     starts, ends, first = word_spans(data, bounds)
     ranges = RangeHash(word_hashes(data, starts, ends))
     size = np.diff(first)
@@ -39,8 +42,14 @@ def distinct_shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple
     stop = np.minimum(at + words, first[text + 1])
     full = (stop - at == words) | (at == first[text])
     keys = (text[full].astype(np.uint64) << np.uint64(48)) | (ranges.of(at[full], stop[full]) >> np.uint64(16))
-    keys = np.unique(keys)
-    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), ranges.of(first[:-1], first[1:])
+    keys, times = np.unique(keys, return_counts=True)
+    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), times, ranges.of(first[:-1], first[1:])
+
+
+def shingle_weights(times: np.ndarray) -> np.ndarray:
+    """1 for a shingle that occurs once, and more the more often it occurs, but always below
+    1 + ``REPEAT_WEIGHT``: a passage repeated without end cannot outweigh the rest of its text."""
+    return 1 + REPEAT_WEIGHT * (1 - 1 / times)
 
 
 def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
@@ -96,9 +105,8 @@ def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for begin, end, data, bounds in text_slices(batch["text"]):
             n = end - begin
-            text, element, whole = distinct_shingles(data, bounds, SHINGLE_WORDS)
-            # Links compare plain sets, so every shingle weighs the same, however often it occurs.
-            winner = signatures(text, element, np.ones(len(element)), n)
+            text, element, times, whole = distinct_shingles(data, bounds, SHINGLE_WORDS)
+            winner = signatures(text, element, shingle_weights(times), n)
             bands, codes = band_hashes(winner), register_codes(winner)
             # The whole-text key joins the sequence hash with a band hash, 128 bits in all.
             key = np.stack([whole, bands[:, 0].view(np.uint64)], axis=1).tobytes()
@@ -189,7 +197,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     """One row per document: doc_id, group_id (the smallest doc_id of its group), group_size, kept.
 
     Two texts are linked when their sets of five-word shingles have a Jaccard similarity of at least
-    ``similarity``; groups are the connected components. Texts with equal word sequences (null and
+    ``similarity``; groups are the connected components. Signatures, which only propose pairs, weigh
+    repeated shingles a little more (:func:`shingle_weights`). Texts with equal word sequences (null and
     empty texts are such) are one class from the start, and only its first document is compared.
     Texts that share a band meet in a bucket. In the first round each is compared with one leader of
     its bucket, which settles most groups of copies without comparing all members with each other.

@@ -91,6 +91,24 @@ def test_signatures_estimate_similarity():
     assert abs((sign(a) == sign(b)).mean() - 0.8) < 0.15
 
 
+def probability_jaccard(a, b):
+    return sum(1 / sum(max(a.get(j, 0) / a[i], b.get(j, 0) / b[i]) for j in a.keys() | b.keys()) for i in a.keys() & b.keys())
+
+
+def test_signatures_estimate_the_similarity_of_weighted_sets():
+    a = dict(enumerate(near_dedup.shingle_weights(np.repeat([1, 2, 9], 100)).tolist()))
+    b = dict(enumerate(near_dedup.shingle_weights(np.repeat([9, 1, 1], 90)).tolist(), start=15))
+    heavy, light = {i: 8.0 if i < 40 else 1.0 for i in range(200)}, {i: 8.0 if i < 40 else 1.0 for i in range(20, 220)}
+
+    def signature(weights, seed):
+        element = np.array(list(weights), np.uint64) + np.uint64(seed * 1000)
+        return near_dedup.signatures(np.zeros(len(element), np.int64), element, np.array(list(weights.values())), 1)[0]
+
+    for one, other in ((a, b), (heavy, light)):
+        agree = np.mean([(signature(one, k) == signature(other, k)).mean() for k in range(40)])
+        assert abs(agree - probability_jaccard(one, other)) < 0.03
+
+
 def test_texts_under_a_repeated_id_are_no_near_duplicates_of_each_other(spark):
     same, other = prose(1, 80), prose(2, 80)
     rows = [(3, same), (5, same), (5, other), (6, same), (7, other), (None, same)]
