@@ -266,11 +266,20 @@ def carry_last(df: DataFrame, value: Column, name: str, include_current: bool) -
             .withColumn(name, F.coalesce("_local", "_in")).drop("_v", "_local", "_in"))
 
 
+def entered_zone() -> Column:
+    return F.when(F.col("rule") == 1, F.col("zone"))
+
+
+def quest_action() -> Column:
+    """What an event does to the pending quest; wrapped, so that clearing it differs from leaving it alone."""
+    return (F.when(F.col("rule") == 5, F.struct(F.col("task").alias("q")))
+            .when(F.col("rule").isin(7, 8), F.struct(F.lit(None).cast("string").alias("q"))))
+
+
 def with_zone(events: DataFrame) -> DataFrame:
     """Stamp each event with the zone of the latest zone entry at or before it in the same log; a
     player-count event reports its own zone and leaves the carried zone alone."""
-    entered = F.when(F.col("rule") == 1, F.col("zone"))
-    carried = carry_last(events, entered, "_zone", include_current=True)
+    carried = carry_last(events, entered_zone(), "_zone", include_current=True)
     return carried.withColumn("zone", F.when(F.col("rule") == 10, F.col("zone")).otherwise(F.col("_zone"))).drop("_zone")
 
 
@@ -278,14 +287,39 @@ def with_quest(events: DataFrame) -> DataFrame:
     """Attribute quest events to the pending quest of the same log. A completion sets it and reports
     it; 'given' and 'say' events report it; 'as a reward' and experience events report it and then
     clear it. Other events get a null quest."""
-    action = (F.when(F.col("rule") == 5, F.struct(F.col("task").alias("q")))
-              .when(F.col("rule").isin(7, 8), F.struct(F.lit(None).cast("string").alias("q"))))
-    carried = carry_last(events, action, "_pending", include_current=False)
+    carried = carry_last(events, quest_action(), "_pending", include_current=False)
     quest = (F.when(F.col("rule") == 5, F.col("task"))
              .when(F.col("event_type") == "quest", F.col("_pending.q")))
     return carried.withColumn("quest", quest).drop("_pending")
 
 
+def with_segment_state(events: DataFrame) -> DataFrame:
+    """Add what an event can know from its own segment: ``entered`` (the zone last entered, its own line
+    included) and ``pending`` (the last change to the pending quest before it)."""
+    in_seg = Window.partitionBy("log_file", "seg").orderBy("line_no")
+    return (events.withColumn("_action", quest_action())
+            .withColumn("entered", F.last(entered_zone(), ignorenulls=True).over(in_seg.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("pending", F.last("_action", ignorenulls=True).over(in_seg.rowsBetween(Window.unboundedPreceding, -1)))
+            .drop("_action"))
+
+
+def segment_summaries(events: DataFrame) -> DataFrame:
+    """One row per segment with events: the zone last entered there and the last change to the pending quest."""
+    def last(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col("line_no")))
+    return events.groupBy("log_file", "seg").agg(last(entered_zone()).alias("entered"), last(quest_action()).alias("pending"))
+
+
+def resolve_state(events: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Zone and quest of ``with_segment_state`` events: what their own segment does not tell comes from
+    the summaries of the log's earlier segments. Same rules as ``with_zone`` and ``with_quest``."""
+    zones, quests = (scan_segments(summaries, name, "last", f"_{name}") for name in ("entered", "pending"))
+    known = events.join(zones.join(quests, ["log_file", "seg"]), ["log_file", "seg"], "left")
+    quest = F.when(F.col("rule") == 5, F.col("task")).when(F.col("event_type") == "quest", F.coalesce("pending", "_pending")["q"])
+    zone = F.when(F.col("rule") == 10, F.col("zone")).otherwise(F.coalesce("entered", "_entered"))
+    return known.withColumn("quest", quest).withColumn("zone", zone).drop("entered", "pending", "_entered", "_pending")
+
+
 # ---------------------------------------------------------------- play sessions
 
 SESSION_GAP_MINUTES = 30
@@ -341,12 +375,16 @@ EVENT_COLUMNS = ["log_file", "seg", "line_no", "character", "stamp", "event_type
                  "result", "skill", "text", "keywords"]
 
 
+def typed_events(raw: DataFrame) -> DataFrame:
+    """Events of raw log rows before any state is applied: copies dropped, lines split and classified,
+    dialogue keywords attached."""
+    return classify(split_lines(raw)).withColumn("keywords", F.when(F.col("rule") == 16, keywords_expr(F.col("text"))))
+
+
 def event_table(raw: DataFrame) -> DataFrame:
-    """Raw log rows to the typed event table: copies dropped, lines split and classified, zone and
-    quest state applied, dialogue keywords attached."""
-    events = with_quest(with_zone(classify(split_lines(raw))))
-    kw = F.when(F.col("rule") == 16, keywords_expr(F.col("text")))
-    return events.withColumn("keywords", kw).select(*EVENT_COLUMNS)
+    """Raw log rows to the typed event table with zone and quest state."""
+    events = pin(with_segment_state(typed_events(raw)))
+    return resolve_state(events, segment_summaries(events)).select(*EVENT_COLUMNS)
 
 
 def drop_table(events: DataFrame) -> DataFrame:
@@ -366,18 +404,16 @@ def drop_table(events: DataFrame) -> DataFrame:
                     F.when(F.col("kills") > 0, F.col("drops") / F.col("kills")).alias("rate"), "logs"))
 
 
-def log_status(events: DataFrame) -> DataFrame:
-    """Per log with events: event count, the zone of its last event and that event's position and type.
-    Written as plain aggregates (count and max of structs), so it runs the same on a batch or as a
-    streaming aggregate. Needs the ``rule`` column of ``classify``."""
-    pos = F.struct("seg", "line_no")
-    last = F.max(F.struct("seg", "line_no", "event_type", "rule", F.col("zone").alias("own_zone")))
-    last_entry = F.max(F.when(F.col("rule") == 1, F.struct(pos.alias("p"), F.col("zone").alias("z"))))
-    agg = events.groupBy("log_file").agg(F.count(F.lit(1)).alias("events"), last.alias("_last"), last_entry.alias("_entry"))
-    zone = F.when(F.col("_last.rule") == 10, F.col("_last.own_zone")).otherwise(F.col("_entry.z"))
-    return agg.select("log_file", character_of(F.col("log_file")).alias("character"), "events", zone.alias("zone"),
-                      F.col("_last.seg").alias("last_seg"), F.col("_last.line_no").alias("last_line_no"),
-                      F.col("_last.event_type").alias("last_type"))
+def log_status(segments: DataFrame) -> DataFrame:
+    """Per log: event count, the zone of its last event and that event's position and type. ``segments``
+    has one row per segment: its number of ``events``, its last one (last_line_no, last_type, and
+    last_zone if that event carries a zone of its own) and the zone last entered (null: none)."""
+    last = F.max(F.struct("seg", "last_line_no", "last_type", "last_zone"))
+    entered = F.max_by("entered", F.when(F.col("entered").isNotNull(), F.col("seg")))
+    found = segments.groupBy("log_file").agg(F.sum("events").alias("events"), last.alias("_last"), entered.alias("_entered"))
+    return found.select("log_file", character_of(F.col("log_file")).alias("character"), "events",
+                        F.coalesce("_last.last_zone", "_entered").alias("zone"), F.col("_last.seg").alias("last_seg"),
+                        "_last.last_line_no", "_last.last_type")
 
 
 # ---------------------------------------------------------------- segment arrival

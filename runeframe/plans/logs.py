@@ -73,8 +73,11 @@ def log_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events grouped into delivery envelopes of at most 200 per log, in log order."""
-    return logs.event_envelopes(logs.event_table(_raw(spark, data_dir)))
+    """Deliver the events of the log table, read as a stream, in envelopes of at most 200 per log."""
+    out = fresh_path(spark, "log-delivery")
+    raw = stream.read_segments(spark, data_dir, glob=table_path("", LOG_TABLE).lstrip("/"))
+    stream.start_delivery(raw, out, out + "/_checkpoint").awaitTermination()
+    return stream.read_envelopes(spark, out)
 
 
 # Reference SQL (DuckDB) for the segment arrival report, over the stored log table.

@@ -2,9 +2,11 @@
 (stopped and restarted from its checkpoint) against the batch result."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from runeframe.operators import logs
@@ -111,6 +113,61 @@ def test_stream_restart_equals_batch(spark, small_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def arrivals(spark):
+    """Segments as they arrive (made up for the test): one late, one in two parts that overlap, one resent."""
+    first = raw_rows(["You have entered Old Watch.", "Task 'Q1' completed!", "You have slain a bat!"], seg=1)
+    third = raw_rows(["You have slain a rat!", "You have been given: a map.", "You have entered Far Field.", "You have slain an owl!"], seg=3)
+    second = raw_rows(["You have entered Mossy Vale.", "You gain 5 experience!"], seg=2)
+    other = raw_rows(["You have slain a fox!"], log="gamelog_Other_home.txt", seg=1)
+    return [first + third[:3], other + third[1:], second, first]
+
+
+def land(spark, folder, number, rows):
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{folder}/part{number}")
+
+
+def test_late_and_repeated_segments_in_a_stream(spark):
+    src, out = tempfile.mkdtemp(prefix="segments-"), tempfile.mkdtemp(prefix="events-")
+    parts = arrivals(spark)
+    sent = []
+    for number, rows in enumerate(parts):
+        land(spark, src, number, rows)
+        reader = stream.read_segments(spark, src + "/*", max_files=1)
+        stream.start_delivery(reader, out, out + "/_checkpoint", size=2).awaitTermination()
+        streamed = stream.read_events(spark, out)
+        batch = logs.event_table(spark.createDataFrame(sum(parts[:number + 1], []), SCHEMA))
+        assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+        sent.append(stream.read_envelopes(spark, out).count())
+    # the late second segment brought two events, and none of the other segments was written again for it
+    late = spark.read.parquet(f"{out}/events").filter("batch_id = 2")
+    assert {(r.log_file, r.seg) for r in late.collect()} == {("gamelog_Tester_home.txt", 2)}
+    envelopes = stream.read_envelopes(spark, out).orderBy("log_file", "envelope").collect()
+    assert [(r.log_file[8:13], r.envelope) for r in envelopes] == [("Other", 0), *[("Teste", n) for n in range(5)]]
+    assert all(r.events <= 2 for r in envelopes) and sum(r.events for r in envelopes) == 10
+    delivered = [(r.log_file, e["seg"], e["line_no"]) for r in envelopes for e in json.loads(r.payload)]
+    assert len(set(delivered)) == len(delivered)
+    assert sent == [3, 5, 6, 6]
+
+
+def test_status_counts_each_line_once(spark):
+    src, out = tempfile.mkdtemp(prefix="segments-"), tempfile.mkdtemp(prefix="status-")
+    for number, rows in enumerate(arrivals(spark)):
+        land(spark, src, number, rows)
+        stream.start_status_stream(stream.read_segments(spark, src + "/*", max_files=1), out, out + "/_checkpoint").awaitTermination()
+    got = {r.character: (r.events, r.zone, r.last_seg, r.last_line_no, r.last_type) for r in stream.read_status(spark, out).collect()}
+    assert got == {"Tester": (9, "Far Field", 3, 4, "kill"), "Other": (1, None, 1, 1, "kill")}
+
+
+def test_seen_lines():
+    words, bits = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    seen = set()
+    for lines in ([5, 63, 64, 2**31 - 1], [63, 127, 128], [], [0, 5, 2**31 - 1, -1]):
+        words, bits, new = stream.add_lines(words, bits, np.array(lines, np.int64))
+        assert new.tolist() == [line not in seen for line in lines]
+        seen |= set(lines)
+    assert len(words) == 5
+
+
 def test_status_stream_matches_events(spark, small_dir):
     raw_path = small_dir
     out = tempfile.mkdtemp(prefix="status-")
