@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import JS_SPACE, trim_space
-from .pages import bind, decode_entities, element_text, html_to_text, visible_text
+from .pages import bind, decode_entities, element_text, html_to_text, url_host, visible_text
 
 ITEM_LIMIT = 20
 NPC_LIMIT = 20
@@ -88,16 +88,23 @@ def _with_text(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- spells
 
+def _line_value(text: Column, label: str) -> Column:
+    """The value of the first line 'Label: value' that has one, or null."""
+    return F.nullif(F.regexp_extract(text, rf"(?im)^{label}:+[ \t]*([^\s:][^\n]*?)[ \t]*$", 1), F.lit(""))
+
+
+def _milliseconds(value: Column) -> Column:
+    number = F.regexp_extract(value, r"(?i)^([\d.]+) ?(?:sec|s|ms)$", 1).try_cast("double")
+    return F.round(F.when(F.lower(value).endswith("ms"), number).otherwise(number * 1000)).cast("bigint")
+
+
 def extract_spells(pages: DataFrame) -> DataFrame:
     """Spell records from the three spell layouts (a cell table, a definition list, an article with
-    line-broken fields): capture_id, url, spell_ref (id in the URL), name, mana, cast_ms, target,
-    resist, skill, class_levels (map; a class listed twice keeps its last level), effects."""
+    line-broken fields): capture_id, url, spell_ref (id in the URL), name, mana, cast_ms, recast_ms,
+    duration (as written), range, target, resist, skill, class_levels (map; a class listed twice keeps
+    its last level), effects. A field that is absent or empty is null."""
     t = F.col("_t")
-    cast = F.regexp_extract(t, r"(?im)(?:Casting Time|Cast time):?\s*([\d.]+)\s*(sec|s|ms)\b", 1).try_cast("double")
-    unit = F.lower(F.regexp_extract(t, r"(?im)(?:Casting Time|Cast time):?\s*([\d.]+)\s*(sec|s|ms)\b", 2))
-    cast_ms = F.when(unit == "ms", cast).otherwise(cast * 1000).cast("bigint")
-    classes_line = _field(t, "Classes")
-    pairs = F.regexp_extract_all(F.coalesce(classes_line, F.lit("")), F.lit(r"([A-Za-z][A-Za-z ]*?)\s*\((\d+)\)"), 0)
+    pairs = F.regexp_extract_all(F.coalesce(_line_value(t, "Classes"), F.lit("")), F.lit(r"([A-Za-z][A-Za-z ]*?)\s*\((\d+)\)"), 0)
     entries = F.transform(pairs, lambda p: F.struct(
         F.trim(F.regexp_extract(p, r"^([A-Za-z][A-Za-z ]*?)\s*\(", 1)).alias("k"),
         F.regexp_extract(p, r"\((\d+)\)", 1).try_cast("int").alias("v")))
@@ -105,15 +112,37 @@ def extract_spells(pages: DataFrame) -> DataFrame:
         F.regexp_extract(e, r"(?i)Slot (\d+):", 1).try_cast("int").alias("slot"),
         F.trim(F.regexp_extract(e, r"(?i)Slot \d+:\s*(.+?)\s+by\s+-?\d+", 1)).alias("effect"),
         F.regexp_extract(e, r"by\s+(-?\d+)$", 1).try_cast("bigint").alias("value")))
-    name = F.coalesce(_field(t, "Name"), _heading(F.col("html")))
     return _with_text(pages).select(
         "capture_id", "url", F.regexp_extract(F.col("url"), r"(?i)/spell/(\d+)", 1).try_cast("bigint").alias("spell_ref"),
-        name.alias("name"), _number(_field(t, "Mana", r"([\d,]+)")).alias("mana"), cast_ms.alias("cast_ms"),
-        _field(t, "Target").alias("target"), _field(t, "Resist").alias("resist"), _field(t, "Skill").alias("skill"),
+        F.coalesce(_line_value(t, "Name"), _heading(F.col("html"))).alias("name"), _number(_line_value(t, "Mana")).alias("mana"),
+        _milliseconds(_line_value(t, "Cast(?:ing)? Time")).alias("cast_ms"), _milliseconds(_line_value(t, "Recast(?: Time)?")).alias("recast_ms"),
+        _line_value(t, "Duration").alias("duration"), _number(_line_value(t, "Range")).alias("range"),
+        _line_value(t, "Target(?: Type)?").alias("target"), _line_value(t, "Resist(?: Type)?").alias("resist"), _line_value(t, "Skill").alias("skill"),
         F.map_from_entries(F.transform(_last_per_key(entries), lambda e: F.struct(e["k"], e["v"]))).alias("class_levels"),
         effects.alias("effects"))
 
 
+#: Fields that spell pages and the catalog both have, with the catalog's column.
+SHARED_FIELDS = {"mana": "mana", "cast_ms": "cast_ms", "recast_ms": "recast_ms", "range": "spell_range", "target": "target", "resist": "resist",
+                 "skill": "skill"}
+
+
+def site_accuracy(records: DataFrame, spells: DataFrame) -> DataFrame:
+    """How far each site's spell pages (``extract_spells``) agree with the catalog: one row per host and
+    shared field, with the pages whose value is equal, different or missing, and share = equal /
+    (equal + different), null without values. Texts are compared trimmed and in lower case. Pages of
+    spells that the catalog does not have are left out."""
+    plain = lambda column: F.lower(trim_space(column.cast("string")))
+    catalog = spells.select(F.col("spell_id").alias("spell_ref"), *[plain(F.col(own)).alias(f"own_{name}") for name, own in SHARED_FIELDS.items()])
+    fields = F.explode(F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).isNull().alias("missing"),
+                                          F.coalesce(plain(F.col(name)) == F.col(f"own_{name}"), F.lit(False)).alias("equal")) for name in SHARED_FIELDS]))
+    counts = (records.withColumn("host", url_host(F.col("url"))).join(catalog, "spell_ref").select("host", fields.alias("_f"))
+              .groupBy("host", "_f.field").agg(F.count_if("_f.equal").alias("equal"), F.count_if(~F.col("_f.equal") & ~F.col("_f.missing")).alias("different"),
+                                               F.count_if("_f.missing").alias("missing")))
+    given = F.col("equal") + F.col("different")
+    return counts.withColumn("share", F.when(given > 0, F.col("equal") / given))
+
+
 # ---------------------------------------------------------------- items
 
 def _stat_map(t: Column, labels: list[str], heroic: bool) -> Column:

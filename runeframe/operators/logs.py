@@ -325,6 +325,15 @@ def resolve_state(events: DataFrame, summaries: DataFrame) -> DataFrame:
 SESSION_GAP_MINUTES = 30
 
 
+def killed_by_player() -> Column:
+    return (F.col("rule") == 3) | ((F.col("rule") == 4) & (_g(RULE_KILL_BY, 2) == "You"))
+
+
+def experience() -> Column:
+    """The number in an experience line; null for other lines and for those without a number."""
+    return F.when(F.col("rule") == 8, _opt(RULE_XP, 1).try_cast("bigint"))
+
+
 def play_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Play sessions of every log from ``split_lines`` rows: a line more than ``gap_minutes`` after the
     one before it, by time stamp, starts a new one. Returns log_file, session_no (from 1 in time
@@ -337,11 +346,10 @@ def play_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> D
     rule = rule_expr()
     stamped = lines.filter(F.col("ts").isNotNull()).select("log_file", "ts", "body", rule.alias("rule"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    killed = (F.col("rule") == 3) | ((F.col("rule") == 4) & (_g(RULE_KILL_BY, 2) == "You"))
     spans = stamped.groupBy("log_file", F.floor(F.timestamp_diff("SECOND", epoch, F.col("ts")) / F.lit(60 * gap_minutes)).alias("_span")).agg(
-        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("lines"), F.count_if(killed).alias("kills"),
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("lines"), F.count_if(killed_by_player()).alias("kills"),
         F.count_if(F.col("rule") == 2).alias("loot"),
-        F.coalesce(F.sum(F.when(F.col("rule") == 8, _opt(RULE_XP, 1).try_cast("bigint"))), F.lit(0)).alias("xp"))
+        F.coalesce(F.sum(experience()), F.lit(0)).alias("xp"))
     in_time = Window.partitionBy("log_file").orderBy("_span")
     apart = F.timestamp_diff("SECOND", F.lag("ended").over(in_time), F.col("started")) > gap_minutes * 60
     numbered = spans.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("session_no", F.sum("_new").over(in_time).cast("int"))
@@ -349,6 +357,42 @@ def play_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> D
         F.min("started").alias("started"), F.max("ended").alias("ended"), *[F.sum(c).alias(c) for c in ("lines", "kills", "loot", "xp")])
 
 
+def zone_xp_rate(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Where players level fastest, from ``split_lines`` rows: per zone the players (logs) seen there,
+    seconds played, kills by the player, experience, and experience per hour (null without time).
+
+    A line belongs to the zone entered last in its log; lines before the first entry form a group with
+    a null zone. The time up to the log's next stamped line counts for the line's zone, unless it is
+    negative or longer than ``gap_minutes``."""
+    ruled = lines.select(*LINE_KEY, "ts", "body", rule_expr().alias("rule"))
+    slim = ruled.select(*LINE_KEY, "ts", F.when(F.col("rule") == 1, _g(RULE_ZONE, 1)).alias("entered"),
+                        F.coalesce(killed_by_player(), F.lit(False)).alias("kill"), experience().alias("xp"))
+    zoned = carry_last(slim, F.col("entered"), "zone", include_current=True)
+    firsts = slim.groupBy("log_file", "seg").agg(F.min_by("ts", F.when(F.col("ts").isNotNull(), F.col("line_no"))).alias("first_ts"))
+    later = scan_segments(firsts, "first_ts", "last", "later_ts", descending=True)
+    after = Window.partitionBy("log_file", "seg").orderBy("line_no").rowsBetween(1, Window.unboundedFollowing)
+    timed = zoned.withColumn("next_ts", F.first("ts", ignorenulls=True).over(after)).join(later, ["log_file", "seg"], "left")
+    gap = F.timestamp_diff("SECOND", F.col("ts"), F.coalesce("next_ts", "later_ts"))
+    per_log = timed.groupBy("zone", "log_file").agg(
+        F.sum(F.when(gap.between(0, gap_minutes * 60), gap)).alias("seconds"), F.count_if("kill").alias("kills"), F.sum("xp").alias("xp"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return (per_log.groupBy("zone").agg(F.count(F.lit(1)).alias("players"), total("seconds"), total("kills"), total("xp"))
+            .withColumn("xp_per_hour", F.when(F.col("seconds") > 0, 3600 * F.col("xp") / F.col("seconds"))))
+
+
+def player_census(events: DataFrame) -> DataFrame:
+    """A directory of the players in who lists: one row per server and name, with the number of
+    sightings, the first and last one, and the level, class, race, guild and zone of the latest.
+    ``events`` has zone state applied. Sightings without a readable stamp count as the oldest."""
+    server = F.nullif(F.regexp_extract("log_file", LOG_NAME_PATTERN, 2), F.lit(""))
+    seen = events.filter(F.col("rule") == 9).withColumn("server", server).withColumn("ts", stamp_time(F.col("stamp")))
+    told = ["level", "class", "race", "guild", "zone"]
+    return seen.groupBy("server", "name").agg(
+        F.count(F.lit(1)).alias("sightings"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        F.max(F.struct("ts", *LINE_KEY, *told)).alias("_latest")).select(
+        "server", "name", "sightings", "first_seen", "last_seen", *[f"_latest.{name}" for name in told])
+
+
 # ---------------------------------------------------------------- dialogue keywords
 
 def keywords_expr(text: Column, limit: int = KEYWORD_LIMIT) -> Column:

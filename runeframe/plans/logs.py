@@ -56,6 +56,16 @@ def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.play_sessions(logs.split_lines(_raw(spark, data_dir)))
 
 
+def zone_xp_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time played, kills and experience per hour in every zone."""
+    return logs.zone_xp_rate(logs.split_lines(_raw(spark, data_dir)))
+
+
+def player_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All players seen in who lists, as they were seen last."""
+    return logs.player_census(logs.with_zone(_events(spark, data_dir)))
+
+
 def log_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the log table as a stream until it is drained, write the event table and return it."""
     out = fresh_path(spark, "log-events")
@@ -238,3 +248,34 @@ SELECT log_file, session_no::INT AS session_no, min(ts) AS started, max(ts) AS e
        coalesce(sum(xp), 0)::BIGINT AS xp
 FROM n LEFT JOIN e USING (log_file, seg, line_no) GROUP BY log_file, session_no
 """
+
+# Reference SQL for time and experience per zone. Lines inherit the zone entered last.
+ZONE_XP_RATE_SQL = f"""
+WITH l AS (
+    SELECT s.*, c.event_type, c.slayer, c.xp, CASE WHEN c.event_type = 'zone' THEN c.zone END AS entered
+    FROM ({LOG_LINES_SPLIT_SQL}) s LEFT JOIN ({LOG_CLASSIFY_SQL}) c USING (log_file, seg, line_no)
+), z AS (
+    SELECT *, last_value(entered IGNORE NULLS) OVER (PARTITION BY log_file ORDER BY seg, line_no) AS place FROM l
+), t AS (
+    SELECT log_file, seg, line_no, date_diff('second', ts, lead(ts) OVER (PARTITION BY log_file ORDER BY seg, line_no)) AS gap FROM l WHERE ts IS NOT NULL
+), s AS (
+    SELECT place AS zone, count(DISTINCT log_file) AS players, coalesce(sum(gap) FILTER (gap BETWEEN 0 AND 1800), 0)::BIGINT AS seconds,
+           count(*) FILTER (event_type = 'kill' AND slayer = 'You') AS kills, coalesce(sum(xp), 0)::BIGINT AS xp
+    FROM z LEFT JOIN t USING (log_file, seg, line_no) GROUP BY place
+)
+SELECT *, CASE WHEN seconds > 0 THEN 3600 * xp / seconds END AS xp_per_hour FROM s
+"""
+
+# Reference SQL for the player directory.
+PLAYER_CENSUS_SQL = rf"""
+WITH w AS (
+    SELECT nullif(regexp_extract(log_file, '^gamelog_([^_]+)_([^_]+)\.txt$', 2), '') AS server, c.*, s.ts, z.zone AS place
+    FROM ({LOG_CLASSIFY_SQL}) c JOIN ({LOG_LINES_SPLIT_SQL}) s USING (log_file, seg, line_no) JOIN ({LOG_ZONE_STATE_SQL}) z USING (log_file, seg, line_no)
+    WHERE c.event_type = 'who' AND c.name IS NOT NULL
+), r AS (
+    SELECT *, count(*) OVER p AS sightings, min(ts) OVER p AS first_seen, max(ts) OVER p AS last_seen,
+           row_number() OVER (PARTITION BY server, name ORDER BY ts DESC NULLS LAST, log_file DESC, seg DESC, line_no DESC) AS n
+    FROM w WINDOW p AS (PARTITION BY server, name)
+)
+SELECT server, name, sightings, first_seen, last_seen, level, class, race, guild, place AS zone FROM r WHERE n = 1
+"""

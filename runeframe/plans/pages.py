@@ -50,6 +50,12 @@ def zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.zone_adjacency(_captures(spark, data_dir), read_table(spark, data_dir, "zone_catalog"))
 
 
+def site_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each site's spell pages can be trusted, field by field."""
+    stored = read_table(spark, data_dir, "spell_pages").withColumnRenamed("page_id", "capture_id")
+    return extract.site_accuracy(extract.extract_spells(stored), read_table(spark, data_dir, "spell_catalog"))
+
+
 def sectioned_links(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = valid_queries(read_table(spark, data_dir, "search_queries"))
     return pages.sectioned_links(queries, pages.sectioned_link_rows(_captures(spark, data_dir)))

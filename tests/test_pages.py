@@ -153,3 +153,25 @@ def test_zone_adjacency(spark):
     assert got == {("mossy vale", "far field"): (True, True, True), ("mossy vale", "mossy vale"): (True, False, True), ("mossy vale", "new & odd"): (True, False, True),
                    ("far field", "mossy vale"): (False, True, False), ("far field", "iron quarry"): (False, True, False),
                    ("iron quarry", "far field"): (False, True, True), ("iron quarry", "iron quarry"): (False, True, True)}
+
+
+def test_spell_fields_and_site_accuracy(spark):
+    # pages made up for the test: a table with an empty field, a definition list, an article, and a page without html
+    table = ("<h1>Ash Ward</h1><table><tr><td>MANA:</td><td>1,250</td></tr><tr><td>Recast Time:</td><td></td></tr><tr><td>Range:</td><td>200</td></tr>"
+             "<tr><td>Target Type:</td><td>&nbsp;Group v2 </td></tr><tr><td>Cast Time:</td><td>2.3 sec</td></tr></table>")
+    listed = "<main><dl><dt>Name</dt><dd>Ash Ward</dd><dt>Mana</dt><dd>1250</dd><dt>Recast Time</dt><dd>18000 ms</dd><dt>Resist Type</dt><dd>fire</dd></dl></main>"
+    article = "<article><h2>Ash Ward</h2><p>Mana: 9<br>Duration: 84 min @ L33<br>Skill: Song</p><p>Range of the storm</p></article>"
+    rows = [(1, "https://A.example/spell/7", table), (2, "https://a.example/SPELL/7?x=1", listed), (3, "https://b.example/spell/7", article),
+            (4, "https://b.example/spell/7", None), (5, "https://b.example/spell/8", table)]
+    records = extract.extract_spells(spark.createDataFrame(rows, "capture_id long, url string, html string"))
+    got = {r.capture_id: r for r in records.collect()}
+    assert (got[1].mana, got[1].cast_ms, got[1].recast_ms, got[1].range, got[1].target) == (1250, 2300, None, 200, "Group v2")
+    assert (got[2].name, got[2].recast_ms, got[2].resist, got[2].duration) == ("Ash Ward", 18000, "fire", None)
+    assert (got[3].duration, got[3].skill, got[3].range, got[4].mana) == ("84 min @ L33", "Song", None, None)
+    spells = spark.createDataFrame([(7, 1250, 2300, 18000, 100, "Group V2", "Fire", "Song")],
+                                   "spell_id long, mana int, cast_ms int, recast_ms int, spell_range int, target string, resist string, skill string")
+    found = {(r.host, r.field): (r.equal, r.different, r.missing, r.share) for r in extract.site_accuracy(records, spells).collect()}
+    assert len(found) == 14
+    assert found["a.example", "mana"] == (2, 0, 0, 1.0) and found["a.example", "range"] == (0, 1, 1, 0.0)
+    assert found["b.example", "mana"] == (0, 1, 1, 0.0) and found["b.example", "target"] == (0, 0, 2, None)
+    assert found["a.example", "resist"] == (1, 0, 1, 1.0)
