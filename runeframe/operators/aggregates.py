@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import JS_SPACE
 from ..sources.catalog import CLASS_IDS, map_points, spell_classes, valid_class_entries
 from .common import array_pairs
-from .joins import class_pairs, zones_per_level
+from .joins import zones_per_level
 
 # Effect families: (family, spa, sign) where sign is 'neg', 'pos' or 'any' on the effect's base value.
 # SPA numbers follow the game's published effect ids: 0 hit points, 1 armor class, 2 attack,
@@ -204,26 +204,39 @@ def class_role_scores(spells: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def group_complement(spells: DataFrame, families: DataFrame, seats: int = 6) -> DataFrame:
-    """For each anchor class, score every other class by the capabilities it adds (families where
-    the anchor has no spells and the companion has some), break ties by total role score, and seat
-    the best ``seats - 1`` companions in the anchor's group template (seat 2..seats)."""
+    """For each anchor class, fill the other ``seats - 1`` places of its group one by one: each goes to
+    the class that adds most capability families to those already seated, then to the highest total role
+    score, then to the smallest class id. Returns anchor, companion, adds (what the companion adds to
+    the group when it is seated; to the full group if it has no seat), added, total_score and seat."""
     scores = class_role_scores(spells, families)
-    have = scores.filter(F.col("spells") > 0).groupBy("class_id").agg(F.collect_set("family").alias("fams"))
-    totals = scores.groupBy("class_id").agg(F.sum("score").alias("total_score"))
-    prof = have.join(totals, "class_id")
-    a = prof.select(F.col("class_id").alias("anchor"), F.col("fams").alias("a_fams"))
-    b = prof.select(F.col("class_id").alias("companion"), F.col("fams").alias("b_fams"), "total_score")
-    present = prof.select("class_id")
-    pairs = class_pairs(present)
-    both = (pairs.select(F.col("class_a").alias("anchor"), F.col("class_b").alias("companion"))
-            .unionByName(pairs.select(F.col("class_b").alias("anchor"), F.col("class_a").alias("companion"))))
-    scored = (both.join(a, "anchor").join(b, "companion")
-              .withColumn("adds", F.array_sort(F.array_except("b_fams", "a_fams")))
-              .withColumn("added", F.size("adds")))
-    w = Window.partitionBy("anchor").orderBy(F.col("added").desc(), F.col("total_score").desc(), "companion")
-    ranked = scored.withColumn("_r", F.row_number().over(w))
-    return ranked.select("anchor", "companion", "adds", "added", "total_score",
-                         F.when(F.col("_r") <= seats - 1, F.col("_r") + 1).cast("int").alias("seat"))
+    able = scores.groupBy("class_id").agg(F.collect_set(F.when(F.col("spells") > 0, F.col("family"))).alias("fams"),
+                                          F.sum("score").alias("total_score")).filter(F.size("fams") > 0)
+    return seat_companions(able, seats)
+
+
+def seat_companions(able: DataFrame, seats: int) -> DataFrame:
+    """The seats of :func:`group_complement` for classes (class_id, fams, total_score). All classes fit
+    into one row, so each group is filled inside the row of its anchor."""
+    everyone = able.agg(F.collect_list(F.struct("class_id", "fams", "total_score")).alias("_all"))
+    groups = everyone.select(F.explode("_all").alias("_a"), "_all").select(
+        F.col("_a.class_id").alias("anchor"), F.col("_a.fams").alias("_own"), F.filter("_all", lambda c: c["class_id"] != F.col("_a.class_id")).alias("_able"))
+    group = "struct<covered:array<string>,seated:array<struct<companion:int,adds:array<string>>>>"
+
+    def fill(acc: Column, _: Column) -> Column:
+        free = F.filter("_able", lambda c: ~F.exists(acc["seated"], lambda s: s["companion"] == c["class_id"]))
+        offers = F.transform(free, lambda c: F.struct(F.size(F.array_except(c["fams"], acc["covered"])), c["total_score"], -c["class_id"],
+                                                      F.array_sort(F.array_except(c["fams"], acc["covered"])).alias("adds"), c["class_id"].alias("companion")))
+        best = F.array_max(offers)
+        seated = F.struct(F.array_union(acc["covered"], best["adds"]), F.concat(acc["seated"], F.array(F.struct(best["companion"], best["adds"]))))
+        return F.when(best.isNull(), acc).otherwise(seated.cast(group))
+
+    places = F.sequence(F.lit(2), F.lit(seats)) if seats > 1 else F.array().cast("array<int>")
+    filled = groups.withColumn("_g", F.aggregate(places, F.struct(F.col("_own"), F.array()).cast(group), fill))
+    place = F.array_position("_g.seated.companion", F.col("_c.class_id")).cast("int")
+    rows = filled.select("anchor", "_g", F.explode("_able").alias("_c")).withColumn("_n", place)
+    adds = F.when(F.col("_n") > 0, F.get("_g.seated", F.col("_n") - 1)["adds"]).otherwise(F.array_sort(F.array_except("_c.fams", "_g.covered")))
+    return rows.select("anchor", F.col("_c.class_id").alias("companion"), adds.alias("adds"), F.size(adds).alias("added"),
+                       F.col("_c.total_score").alias("total_score"), F.when(F.col("_n") > 0, F.col("_n") + 1).alias("seat"))
 
 
 # ---------------------------------------------------------------- other profiles

@@ -87,3 +87,10 @@ def test_rejected_map_lines_are_counted(spark):
     lines = ["P 1, 2, 3, 0, 0, 0, 2, Old_Gate", "P 1, 2", "", "L 1, 2, 3", "P x, 2, 3, 0, 0, 0, 2, Gate"]
     zones = spark.createDataFrame([(1, lines), (2, lines[:1])], "zone_id long, map_lines array<string>")
     assert {tuple(r) for r in map_line_rejects(zones).collect()} == {(1, 5, 4), (2, 1, 0)}
+
+
+def test_seated_companions_add_what_the_group_lacks(spark):
+    able = spark.createDataFrame([(1, ["damage"], 50), (2, ["healing", "pets"], 90), (3, ["healing", "pets"], 80), (4, ["buffs"], 10)],
+                                 "class_id int, fams array<string>, total_score long")
+    got = {r.companion: (r.adds, r.added, r.seat) for r in aggregates.seat_companions(able, 3).filter("anchor = 1").collect()}
+    assert got == {2: (["healing", "pets"], 2, 2), 4: (["buffs"], 1, 3), 3: ([], 0, None)}
