@@ -36,11 +36,13 @@ SEGMENT = ["log_file", "seg"]
 
 
 def read_segments(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Raw log rows of the Parquet segment files in ``source_dir`` as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", glob)
+    """Raw log rows of the Parquet segment files in ``source_dir`` as a stream. What ``glob`` matches can
+    be files or folders of files."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    # A stream takes a single file only as a match of a pattern, so a plain name is put in braces.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{glob}}}")
 
 
 def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool,

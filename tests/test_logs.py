@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from runeframe.operators import logs
+from runeframe.plans import logs as jobs
 from runeframe.streaming import logs as stream
 
 GOLDEN = [
@@ -158,6 +159,17 @@ def test_status_counts_each_line_once(spark):
     assert got == {"Tester": (9, "Far Field", 3, 4, "kill"), "Other": (1, None, 1, 1, "kill")}
 
 
+def test_log_table_in_several_files(spark):
+    """A table written by Spark is a folder of files; the streams read all of them."""
+    data = tempfile.mkdtemp(prefix="log-table-")
+    rows = [*raw_rows(GOLDEN), *raw_rows(GOLDEN[:3], log="gamelog_Other_home.txt")]
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(data + "/client_log.parquet")
+    assert {r.log_file: (r.events, r.zone, r.last_line_no) for r in jobs.log_status(spark, data).collect()} == {
+        "gamelog_Tester_home.txt": (9, "Mossy Vale", 9), "gamelog_Other_home.txt": (3, "Mossy Vale", 3)}
+    assert jobs.log_event_stream(spark, data).count() == 12
+    assert jobs.event_batches(spark, data).agg(F.sum("events")).first()[0] == 12
+
+
 def test_seen_lines():
     words, bits = np.zeros(0, np.int64), np.zeros(0, np.int64)
     seen = set()
