@@ -102,6 +102,22 @@ def test_sectioned_links_every_word(spark):
                    (3, "Coast", "spell", 3)]
 
 
+def test_sectioned_links_are_not_sorted_once_found(spark, capsys):
+    """The first matching link per href wins, the same address under other words before it or not, and
+    no window or aggregation runs on the links found."""
+    html = ('<h2>North</h2><a href="/spell/1">Old Ward</a><a href="/spell/1">Minor Ward</a><a href="/spell/1">Minor Surge</a>'
+            '<h2>South</h2><a href="/spell/1">Minor Ward</a>')
+    caps = captures(spark, [(1, "u", T0, 200, html), (2, "v", T0, 200, html)])
+    queries = spark.createDataFrame([(1, "minor"), (2, "ward"), (3, "minor"), (4, "south")], "query_id long, normalized string")
+    found = pages.sectioned_links(queries, pages.sectioned_link_rows(caps))
+    first = {1: ("North", "Minor Ward"), 2: ("North", "Old Ward"), 3: ("North", "Minor Ward"), 4: ("South", "Minor Ward")}
+    assert sorted((r.query_id, r.capture_id, r.section, r.name) for r in found.collect()) == [(q, c, *first[q]) for q in first for c in (1, 2)]
+    found.explain()
+    steps = [line.strip(" +-:*()0123456789") for line in capsys.readouterr().out.splitlines()]
+    last_join = next(i for i, step in enumerate(steps) if step.startswith("SortMergeJoin"))
+    assert not any(step.startswith(("Window", "Exchange", "Sort ")) for step in steps[:last_join])
+
+
 def test_entity_pages_follow_the_hop_before_screening(spark):
     later = T0 + dt.timedelta(hours=1)
     hop = '<title>Redirecting</title><meta http-equiv="refresh" content="0; url={}">'
