@@ -176,7 +176,8 @@ def classify(lines: DataFrame) -> DataFrame:
     rule (1-16), the payload fields and ``task`` (the quest a completion names). Lines that match
     no rule, or whose first matching rule yields no event, give no row. The rule is found first and
     each payload field is then one small expression, which keeps the generated code compact."""
-    ruled = lines.select(*LINE_KEY, "character", "stamp", "body", rule_expr().alias("rule")).filter(F.col("rule") > 0)
+    # explode keeps filters on the rule above it, where they read its value; moved below, they would try every pattern again.
+    ruled = lines.select(*LINE_KEY, "character", "stamp", "body", F.explode(F.array(rule_expr())).alias("rule")).filter(F.col("rule") > 0)
     fields = {
         "subtype": _pick((5, "completed"), (6, "reward"), (7, "reward"), (8, "xp"), (10, "count"), (15, "say_complete")),
         "zone": _pick((1, _g(RULE_ZONE, 1)), (10, _g(RULE_WHO_COUNT, 3))),
@@ -401,7 +402,9 @@ def keywords_expr(text: Column, limit: int = KEYWORD_LIMIT) -> Column:
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
     pieces = F.split(text, r"[^\p{IsAlphabetic}\p{N}']+")
     kept = F.filter(pieces, lambda w: (F.octet_length(w) >= 4) & ~F.array_contains(stop, F.lower(w)))
-    first = F.filter(kept, lambda w, i: ~F.exists(F.slice(kept, 1, i), lambda p: F.lower(p) == F.lower(w)))
+    # The text is split once: a column that a lambda function reads would be worked out again for every word.
+    pairs = F.transform(F.array(kept), lambda k: F.struct(k.alias("words"), F.transform(k, F.lower).alias("lowered")))
+    first = F.transform(pairs, lambda p: F.filter(p["words"], lambda w, i: F.array_position(p["lowered"], F.lower(w)) == i + 1))[0]
     return F.slice(first, 1, limit)
 
 

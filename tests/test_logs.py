@@ -159,6 +159,12 @@ def test_status_counts_each_line_once(spark):
     assert got == {"Tester": (9, "Far Field", 3, 4, "kill"), "Other": (1, None, 1, 1, "kill")}
 
 
+def test_rules_are_tried_once_per_line(spark):
+    lines = logs.split_lines(spark.createDataFrame(raw_rows(GOLDEN), SCHEMA))
+    plan = logs.dialogue_keywords(logs.classify(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("You have entered (.+?)") == 1
+
+
 def test_log_table_in_several_files(spark):
     """A table written by Spark is a folder of files; the streams read all of them."""
     data = tempfile.mkdtemp(prefix="log-table-")
