@@ -1,6 +1,7 @@
 """Page jobs on small captures built here."""
 
 import datetime as dt
+import time
 
 from runeframe.operators import extract, pages
 from runeframe.plans.pages import entity_pages
@@ -191,3 +192,12 @@ def test_spell_fields_and_site_accuracy(spark):
     assert found["a.example", "mana"] == (2, 0, 0, 1.0) and found["a.example", "range"] == (0, 1, 1, 0.0)
     assert found["b.example", "mana"] == (0, 1, 1, 0.0) and found["b.example", "target"] == (0, 0, 2, None)
     assert found["a.example", "resist"] == (1, 0, 1, 1.0)
+
+
+def test_dialog_search_time_grows_with_the_text_only(spark):
+    """One very long word, made up for the test: each of its letters was once tried as a speaker's first."""
+    html = "<p>" + "a" * 150_000 + " 1. Tobin says, 'Well met.'</p>"
+    began = time.monotonic()
+    rows = extract.extract_dialog(captures(spark, [(1, "u", T0, 200, html)])).collect()
+    assert [(r.speaker, r.text) for r in rows] == [("npc", "Well met.")]
+    assert time.monotonic() - began < 10
