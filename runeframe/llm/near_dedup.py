@@ -19,8 +19,10 @@ SIMILARITY = 0.8
 #: Bands of four registers each. A pair at similarity 0.8 shares no band with probability 5e-8.
 BANDS, BAND_ROWS = 32, 4
 REGISTERS = BANDS * BAND_ROWS
-#: Leaders that each bucket draws in the second round.
+#: Leaders that each bucket draws.
 LEADERS = 16
+#: Members of a bucket beyond which its leaders are not compared with all of them.
+CROWD = 2 * LEADERS
 #: What a shingle can weigh beyond 1 by occurring more often in its text.
 REPEAT_WEIGHT = 0.5
 #: How far the similarity that two signatures suggest may lie below the threshold before the pair is
@@ -132,31 +134,45 @@ def draw(doc_id: Column, turn: int) -> Column:
     return F.xxhash64(doc_id, F.lit(turn))
 
 
-def may_reach(similarity: float, one: Column, other: Column) -> Column:
-    """Whether two register codes leave room for the given similarity."""
-    differ = [F.bit_count(one[k].bitwiseXOR(other[k]).bitwiseOR(one[k + 2].bitwiseXOR(other[k + 2]))) for k in (0, 1)]
-    return sum(differ) <= int((1 - similarity + SLACK) * 0.75 * REGISTERS)
+def registers_apart(one: Column, other: Column) -> Column:
+    """In how many registers two register codes differ."""
+    return sum(F.bit_count(one[k].bitwiseXOR(other[k]).bitwiseOR(one[k + 2].bitwiseXOR(other[k + 2]))) for k in (0, 1))
 
 
 def ordered_pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def draw_leaders(buckets: DataFrame, leaders: int) -> DataFrame:
-    """band and leaders of each bucket; buckets with one label have nothing to compare."""
+def draw_leaders(buckets: DataFrame, leaders: int, most: int | None = None) -> DataFrame:
+    """band and leaders of each bucket; buckets with one label have nothing to compare. One with more
+    than ``most`` members gets no leaders."""
     drawn = [F.min(F.struct(draw(F.col("doc_id"), turn).alias("draw"), "doc_id", "label", "codes")) for turn in range(leaders)]
-    return (buckets.groupBy("band").agg(F.array(*drawn).alias("leaders"), F.min("label").alias("low"), F.max("label").alias("high"))
-              .filter("low < high").select("band", F.array_distinct(F.transform("leaders", lambda x: F.struct(x["doc_id"], x["label"], x["codes"]))).alias("leaders")))
+    distinct = F.array_distinct(F.transform("leaders", lambda x: F.struct(x["doc_id"], x["label"], x["codes"])))
+    return (buckets.groupBy("band").agg(F.array(*drawn).alias("leaders"), F.count(F.lit(1)).alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
+              .filter("low < high").select("band", (distinct if most is None else F.filter(distinct, lambda x: F.col("members") <= most)).alias("leaders")))
+
+
+def worthy_leaders(buckets: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
+    """doc_id and leaders (apart, doc_id) of each document in each of its buckets (band, doc_id, codes,
+    label): those that have another label and whose register codes leave room for the similarity."""
+    others = F.transform(F.filter("leaders", lambda x: x["label"] != F.col("label")), lambda x: F.struct(
+        registers_apart(x["codes"], F.col("codes")).alias("apart"), x["doc_id"].alias("doc_id")))
+    worth = F.filter(others, lambda x: x["apart"] <= int((1 - similarity + SLACK) * 0.75 * REGISTERS))
+    return buckets.join(chosen, "band").select("doc_id", worth.alias("leaders"))
 
 
 def leader_pairs(buckets: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of each document and the leaders of its buckets (band, doc_id, codes, label) that
-    have another label and a signature close enough."""
-    worth = F.filter("leaders", lambda x: (x["label"] != F.col("label")) & may_reach(similarity, x["codes"], F.col("codes")))
-    met = buckets.join(chosen, "band").select("doc_id", F.explode(worth).alias("leader"))
+    """Pairs (a, b) of each document and its worthy leaders."""
+    met = worthy_leaders(buckets, chosen, similarity).select("doc_id", F.explode("leaders").alias("leader"))
     return met.select(*ordered_pair("doc_id", "leader.doc_id")).distinct()
 
 
+def closest_pairs(buckets: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of each document and the most alike of its worthy leaders: one a document at most."""
+    met = worthy_leaders(buckets, chosen, similarity).select("doc_id", F.array_min("leaders").alias("leader")).filter("leader IS NOT NULL")
+    return met.groupBy("doc_id").agg(F.min("leader").alias("leader")).select(*ordered_pair("doc_id", "leader.doc_id")).distinct()
+
+
 def unmet(buckets: DataFrame, chosen: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id and label of the documents that share a bucket with one of another label, where neither
     is a leader. All other pairs that share a bucket have been compared or have one label."""
@@ -200,11 +216,13 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     ``similarity``; groups are the connected components. Signatures, which only propose pairs, weigh
     repeated shingles a little more (:func:`shingle_weights`). Texts with equal word sequences (null and
     empty texts are such) are one class from the start, and only its first document is compared.
-    Texts that share a band meet in a bucket. In the first round each is compared with one leader of
-    its bucket, which settles most groups of copies without comparing all members with each other.
-    In the second, documents meet ``LEADERS`` more leaders in each bucket that still holds several
-    groups. Pairs whose signatures rule the similarity out are not verified. Documents that share a
-    bucket, but have not met there, are compared through their rarest shingles, without a limit. Rows
+    Texts that share a band meet in a bucket, which draws ``LEADERS`` of them as leaders. In the first
+    round each text is compared with the most alike leader of its buckets, which settles most groups of
+    copies with one comparison a member. In the second, documents meet all leaders of each bucket that
+    still holds several groups and at most ``CROWD`` texts. Pairs whose signatures rule the similarity
+    out are not verified. Documents that share a bucket, but have not met there, are compared through
+    their rarest shingles, without a limit: texts around a common passage fill large buckets without
+    being alike. Rows
     repeated under one doc_id share its result; rows with a null doc_id are groups of their own. Other
     columns are ignored."""
     spark = documents.sparkSession
@@ -218,15 +236,18 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         buckets = single.select("doc_id", F.explode("bands").alias("band")).distinct()
         crowds = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
         buckets = store(buckets.join(crowds, "band").join(single.select("doc_id", "codes"), "doc_id"))
+        # Only texts that share a bucket are ever compared, so the shingles of the others are left behind here.
+        met = store(sketches.select("doc_id", "text_key", "shingles").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"))
         alone = buckets.withColumn("label", F.col("doc_id"))
-        found = pin(verified_links(leader_pairs(alone, draw_leaders(alone, 1), similarity), sketches, similarity))
+        found = pin(verified_links(closest_pairs(alone, draw_leaders(alone, LEADERS), similarity), met, similarity))
         labels = connected_components(found).withColumnRenamed("node", "doc_id")
         labelled = buckets.join(labels, "doc_id", "left").select("band", "doc_id", "codes", F.coalesce("component", "doc_id").alias("label"))
-        chosen = store(draw_leaders(labelled, LEADERS))
-        found = pin(found.union(verified_links(leader_pairs(labelled, chosen, similarity), sketches, similarity)))
+        chosen = store(draw_leaders(labelled, LEADERS, CROWD))
+        found = pin(found.union(verified_links(leader_pairs(labelled, chosen, similarity), met, similarity)))
         groups = connected_components(found)
-        left = store(unmet(buckets, chosen, groups.withColumnRenamed("node", "doc_id")).join(single.select("doc_id", "shingles"), "doc_id"))
-        more = pin(verified_links(rare_shingle_pairs(left, store, similarity), sketches, similarity))
+        compared = met.join(firsts, [met.text_key == firsts.text_key, met.doc_id == firsts.first_id], "left_semi").select("doc_id", "shingles")
+        left = store(unmet(buckets, chosen, groups.withColumnRenamed("node", "doc_id")).join(compared, "doc_id"))
+        more = pin(verified_links(rare_shingle_pairs(left, store, similarity), met, similarity))
         if not more.isEmpty():
             groups = connected_components(found.union(more))
         classes = pin(classes.join(groups, classes.first_id == groups.node, "left")

@@ -170,6 +170,19 @@ def test_personal_data_job(spark, tmp_path):
     assert tuple(rows[0]) == (0, 1, 1, 0, 0, digest, "email:0:7,ip:8:15") and tuple(rows[1])[1:5] == (0, 0, 0, 0)
 
 
+def test_members_of_a_crowded_bucket_do_not_all_meet_its_leaders(spark):
+    members = near_dedup.CROWD + 20
+    rows = [(band, i, [0, 0, 0, 0], i) for band, size in ((1, members), (2, 10)) for i in range(size)]
+    buckets = spark.createDataFrame(rows, "band long, doc_id long, codes array<long>, label long")
+    chosen = near_dedup.draw_leaders(buckets, near_dedup.LEADERS, near_dedup.CROWD)
+    pairs = near_dedup.leader_pairs(buckets, chosen, 0.8).collect()
+    assert pairs and all(p.b < 10 for p in pairs)
+    nobody = spark.createDataFrame([], "doc_id long, component long")
+    assert {r.doc_id for r in near_dedup.unmet(buckets, chosen, nobody).collect()} == set(range(members))
+    closest = near_dedup.closest_pairs(buckets, near_dedup.draw_leaders(buckets, near_dedup.LEADERS), 0.8)
+    assert 0 < closest.count() <= members
+
+
 def test_fingerprints(spark):
     text = prose(5, 800)
     edited = text[:2500] + " other words " + text[2600:]
