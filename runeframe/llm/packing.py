@@ -19,8 +19,10 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 #: Most that one task packs at a time.
 PARTITION_TOKENS, PARTITION_ROWS = 8_000_000, 200_000
-#: Words whose ids a Python worker keeps at hand, about 200 bytes each.
-CACHED_WORDS = 1_000_000
+#: Words whose ids a Python worker keeps at hand, about 200 bytes each. An executor has one worker a core.
+CACHED_WORDS = 250_000
+#: Texts encoded at a time; the ids and new words of all of them are held at once.
+SLICE_TEXTS = 200
 #: ASCII punctuation but the apostrophe, which can join a word to its ending.
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -81,7 +83,7 @@ _word_ids: dict[str, WordIds] = {}
 
 
 def piece_batches(tokenizer_json: str, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Cuts batches of (doc_id, text) into token pieces, a few hundred texts at a time."""
+    """Cuts batches of (doc_id, text) into token pieces, ``SLICE_TEXTS`` texts at a time."""
     end = np.array([END_OF_TEXT], "<u4").tobytes()
     width = 4 * capacity
 
@@ -90,13 +92,13 @@ def piece_batches(tokenizer_json: str, capacity: int) -> Callable[[Iterator[pa.R
             _word_ids[tokenizer_json] = WordIds(tokenizer_json)
         known = _word_ids[tokenizer_json]
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                ids = [x + end for x in known.encode([text or "" for text in batch["text"].slice(at, 500).to_pylist()])]
+            for at in range(0, batch.num_rows, SLICE_TEXTS):
+                ids = [x + end for x in known.encode([text or "" for text in batch["text"].slice(at, SLICE_TEXTS).to_pylist()])]
                 pieces = [(row, i, tokens[i:i + width]) for row, tokens in enumerate(ids) for i in range(0, len(tokens), width)]
                 rows, starts, parts = zip(*pieces)
                 starts = np.array(starts) // 4
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(at, 500).take(pa.array(rows)), pa.array(starts // capacity, pa.int32()),
+                    [batch["doc_id"].slice(at, SLICE_TEXTS).take(pa.array(rows)), pa.array(starts // capacity, pa.int32()),
                      pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in parts], pa.int64()), pa.array(parts, pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"])
 

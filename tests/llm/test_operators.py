@@ -215,6 +215,17 @@ def test_tokens_and_packing(spark, texts):
     assert packing.pack_sequences(pieces.limit(0), 500).count() == 0
 
 
+def test_token_ids_kept_by_a_worker_are_bounded():
+    """The words are made up: 400,000 different ones in 2,000 texts."""
+    with open(jobs.tokenizer_path(), encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    most = 0
+    for first in range(0, 2000, packing.SLICE_TEXTS):
+        words.encode([" ".join(f"{200 * text + i:x}" for i in range(200)) for text in range(first, first + packing.SLICE_TEXTS)])
+        most = max(most, len(words.known))
+    assert most < 350_000
+
+
 def test_best_fit_and_bound():
     lengths = [60, 60, 60, 40, 40, 40]
     assert len(packing.best_fit(lengths, 100)[2]) == packing.lower_bound(np.array(lengths), 100) == 3
