@@ -52,3 +52,10 @@ def test_outgrown_spells_name_the_strongest_later_one(spark):
     got = {r.spell_id: (r.superseded_by, r.successor_level, r.successor_magnitude)
            for r in joins.obsolete_spells(spark.createDataFrame(rows, schema)).collect()}
     assert got == {1: (4, 40, 25), 3: (4, 40, 25)}
+
+
+def test_timer_peers_come_in_blocks_that_compress(spark):
+    spells = spark.range(2000).select(F.col("id").alias("spell_id"), F.lit(7).alias("timer_id"))
+    pairs = joins.timer_peers(spells)
+    assert pairs.distinct().count() == 2000 * 1999
+    assert len({r.peer_id for r in pairs.take(10_000)}) < 1000
