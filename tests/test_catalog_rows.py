@@ -59,3 +59,19 @@ def test_timer_peers_come_in_blocks_that_compress(spark):
     pairs = joins.timer_peers(spells)
     assert pairs.distinct().count() == 2000 * 1999
     assert len({r.peer_id for r in pairs.take(10_000)}) < 1000
+
+
+def test_faction_pairs_are_not_shuffled(spark, capsys):
+    mods = spark.createDataFrame([(1, "race", 1, 5), (2, "Race", 1, 5)], "faction_id long, kind string, key_id long, value int")
+    joins.faction_neighbors(mods).explain()
+    assert "keys=[a_id" not in capsys.readouterr().out
+
+
+def test_faction_neighbors_with_more_keys_than_compared_at_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_WORDS", 1)
+    held = {f: {k for k in range(150) if k % f == 0} for f in (2, 3, 5, 70, 149)} | {9: {151}}
+    mods = spark.createDataFrame([(f, "race", k, 1) for f, keys in held.items() for k in keys], "faction_id long, kind string, key_id long, value int")
+    got = {(r.a_id, r.b_id): (r.shared, r.a_degree, r.b_degree, round(r.density, 9)) for r in joins.faction_neighbors(mods).collect()}
+    degree = {f: sum(bool(held[f] & held[g]) for g in held if g != f) for f in held}
+    assert got == {(a, b): (len(held[a] & held[b]), degree[a], degree[b], round(len(held[a] & held[b]) / len(held[a] | held[b]), 9))
+                   for a in held for b in held if a < b and held[a] & held[b]}
