@@ -35,7 +35,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4,096 tokens."""
-    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path())
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(), cached_words=1_000_000)
     placed = packing.pack_sequences(pin(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

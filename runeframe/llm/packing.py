@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from functools import reduce
 from math import ceil
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,10 @@ CACHED_WORDS = 250_000
 SLICE_TEXTS = 200
 #: ASCII punctuation but the apostrophe, which can join a word to its ending.
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: How a byte-level tokenizer spells bytes: printable ones as themselves, the others from U+0100 on.
+_PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SHIFTED = {byte: 256 + i for i, byte in enumerate(x for x in range(256) if x not in _PLAIN)}
+BYTE_CHARACTERS = "".join(chr(_SHIFTED.get(byte, byte)) for byte in range(256))
 
 
 class WordIds:
@@ -33,39 +39,55 @@ class WordIds:
     The tokenizer drops white space and joins nothing across it, so a word has the same ids
     everywhere, and only words not met lately have to be encoded."""
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_json: str, cached_words: int = CACHED_WORDS):
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         names = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(names.values()) + 1, bool)
         self.ends_word[[i for name, i in names.items() if name.endswith("</w>")]] = True
+        self.stems = Tokenizer(self.tokenizer.model)  # for words that need no normalizing or splitting
+        self.stems.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self.cached_words = cached_words
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
+    def recall(self, words: set[bytes]) -> set[bytes]:
+        """The words whose ids are not at hand. Those met before the last renewal are taken over."""
+        missing = words.difference(self.known)
+        met = {word for word in missing if word in self.older}
+        self.known.update(zip(met, map(self.older.__getitem__, met)))
+        return missing - met
+
     def learn(self, words: set[bytes]) -> None:
         """Encode new words. Closing punctuation is a token run of its own, so it is taken off first.
-        Stems of letters only are encoded as one text, which is much faster, and told apart by the
-        tokens that end a word: one each, unless a letter decomposes."""
+        A stem of letters that normalizing leaves as it is forms one unit of the tokenizer's model.
+        Such stems are encoded as one text by the model alone, which is much faster, and told apart by
+        the tokens that end a word."""
         ended, stems, others = [], set(), set()
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            if stem.decode().isalpha():
-                ended.append((word, stem, word[len(stem):]))
+            text = stem.decode()
+            if text.isalpha() and (stem.isascii() or text == text.lower() and is_normalized("NFC", text)):
                 stems.add(stem)
-                others.add(word[len(stem):])
+                if len(stem) < len(word):
+                    ended.append((word, stem, word[len(stem):]))
+                    others.add(word[len(stem):])
             else:
                 others.add(word)
-        plain = list(stems.difference(self.known))
-        ids = self.ids(b" ".join(plain).decode())
+        plain = list(self.recall(stems))
+        # The model spells the bytes of a word as printable characters.
+        spelled = " ".join([charmap_decode(stem, "strict", BYTE_CHARACTERS)[0] for stem in plain])
+        ids = np.array(self.stems.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
         if len(ends) == len(plain):
             ids = ids.tobytes()
             self.known.update(zip(plain, [ids[i:j] for i, j in zip([0, *ends], ends)]))
         else:
             others.update(plain)
-        for word in others.difference(self.known):
+        for word in self.recall(others):
             self.known[word] = self.ids(word.decode()).tobytes()
         self.known.update((word, self.known[stem] + self.known[tail]) for word, stem, tail in ended)
 
@@ -73,24 +95,25 @@ class WordIds:
         """The ids of whole texts. A text that may spell a special token is encoded as it is."""
         data = [text.encode() for text in texts]
         words = [[] if b"<|" in x else x.replace(b"\n", b" ").lower().split(b" ") for x in data]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        self.learn(set().union(*words).difference(self.known))
+        if len(self.known) > self.cached_words // 2:
+            self.older, self.known = self.known, {}
+        self.learn(self.recall(set().union(*words)))
         return [b"".join(map(self.known.__getitem__, row)) if row else self.ids(text).tobytes() for row, text in zip(words, texts)]
 
 
-_word_ids: dict[str, WordIds] = {}
+_word_ids: dict[tuple[str, int], WordIds] = {}
 
 
-def piece_batches(tokenizer_json: str, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def piece_batches(tokenizer_json: str, capacity: int, cached_words: int = CACHED_WORDS) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cuts batches of (doc_id, text) into token pieces, ``SLICE_TEXTS`` texts at a time."""
     end = np.array([END_OF_TEXT], "<u4").tobytes()
     width = 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_json not in _word_ids:  # a Python worker keeps it for its next tasks
-            _word_ids[tokenizer_json] = WordIds(tokenizer_json)
-        known = _word_ids[tokenizer_json]
+        kind = tokenizer_json, cached_words
+        if kind not in _word_ids:  # a Python worker keeps it for its next tasks
+            _word_ids[kind] = WordIds(*kind)
+        known = _word_ids[kind]
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_TEXTS):
                 ids = [x + end for x in known.encode([text or "" for text in batch["text"].slice(at, SLICE_TEXTS).to_pylist()])]
@@ -105,18 +128,19 @@ def piece_batches(tokenizer_json: str, capacity: int) -> Callable[[Iterator[pa.R
     return cut
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The token ids of every text: doc_id, piece, start, length, ids (little-endian, 32 bits each).
 
     Every text ends with the end-of-text id, so a null or empty one is that id alone. Only a longer
     text than ``capacity`` is cut, into pieces of ``capacity`` tokens and a last one that may be
     shorter. The tokenizer file (a few MB) is read once and sent along with the tasks. It must be one
-    that drops white space."""
+    that drops white space. A Python worker keeps the ids of ``cached_words`` words: more save time
+    and take about 200 bytes each."""
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        piece_batches(tokenizer_json, capacity), f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")
+        piece_batches(tokenizer_json, capacity, cached_words), f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], list[int]]:

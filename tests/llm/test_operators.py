@@ -300,3 +300,12 @@ def test_transcript_parts_are_decoded_as_one(spark):
 def test_checksum_of_ids_is_unsigned(spark):
     row = spark.createDataFrame([(bytearray(b"\xff\x00\x00\x00"),)], "ids binary").select(F.crc32("ids").alias("c")).first()
     assert row.c == zlib.crc32(b"\xff\x00\x00\x00")
+
+
+def test_words_in_use_outlive_a_renewal_of_the_cache():
+    with open(jobs.tokenizer_path(), encoding="utf-8") as file:
+        words = packing.WordIds(file.read(), cached_words=4)
+    for text in ("often here", "often some more new words", "often", "Études, été. ΟΔΟΣ often", "often"):
+        assert words.encode([text]) == [words.ids(text).tobytes()]
+        assert not words.recall({b"often"})
+    assert words.recall({b"here"}) == {b"here"}
