@@ -18,6 +18,11 @@ from runeframe.session import fresh_path
 from runeframe.sources.tables import read_table
 
 
+def in_files_of(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """``kept`` in no more files than ``docs``, a stored table, is read in partitions."""
+    return kept.coalesce(max(1, docs.rdd.getNumPartitions()))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the stored labels."""
     return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
@@ -25,17 +30,17 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return drop_exact_duplicates(docs)
+    return in_files_of(drop_exact_duplicates(docs), docs)
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return in_files_of(drop_near_duplicates(docs), docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, so that all sources reach their target weights."""
-    return mix_sources(docs)
+    return in_files_of(mix_sources(docs), docs)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import pin
+from ..session import files_for, pin
 from .hashing import mix
 
 #: Mean number of digests in one shard of the index (about 50 bytes each).
@@ -160,14 +160,15 @@ def exact_duplicates(documents: DataFrame, index: DataFrame | None = None) -> Da
 
     Equal digests are combined before the lookup, so a text with very many copies is looked up once."""
     digests = pin(document_digests(documents))
+    files = files_for(digests.count())
     if index is not None:
-        recent = pin(digest_winners(digests))
-        repeats = pin(look_up(recent, index))
+        recent = pin(digest_winners(digests), files)
+        repeats = pin(look_up(recent, index), files)
         groups = repeats.unionByName(recent.join(repeats, "digest", "left_anti"))
     else:
         in_history = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-        history, recent = (pin(digest_winners(digests.filter(half))) for half in (in_history, ~in_history))
-        repeats = pin(merged_groups(look_up(recent, pin(build_index(history))), recent))
+        history, recent = (pin(digest_winners(digests.filter(half)), files) for half in (in_history, ~in_history))
+        repeats = pin(merged_groups(look_up(recent, pin(build_index(history), files)), recent), files)
         groups = repeats
         for side in (history, recent):
             groups = groups.unionByName(side.join(repeats, "digest", "left_anti"))

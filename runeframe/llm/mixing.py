@@ -9,7 +9,7 @@ from math import ceil, log
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import pin
+from ..session import files_for, pin
 
 #: Entropy that the weights should reach, as a share of the greatest possible (all sources equal).
 EVENNESS = 0.95
@@ -64,7 +64,7 @@ def mixture_plan(documents: DataFrame, evenness: float = EVENNESS, most_epochs:
     docs = pin(documents.select("doc_id", "source", F.greatest(words, F.lit(1)).cast("long").alias("tokens")))
     key = F.struct(F.col("source").isNull(), F.coalesce("source", F.lit("")))
     docs = docs.withColumn("source_key", F.xxhash64(key))
-    sources = pin(docs.groupBy("source_key").agg(F.sum("tokens").alias("tokens")))
+    sources = pin(docs.groupBy("source_key").agg(F.sum("tokens").alias("tokens")), files_for(docs.count()))
     exponent = choose_exponent(sources, evenness, most_epochs)
     largest, mass = sources.agg(F.max("tokens"), F.sum(F.pow(F.col("tokens").cast("double"), F.lit(exponent)))).first()
     if largest is None:

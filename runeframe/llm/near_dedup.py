@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import pin
+from ..session import files_for, pin
 from .components import connected_components
 from .hashing import RangeHash, mix, text_slices, word_hashes, word_spans
 from .storage import scratch_tables
@@ -227,11 +227,19 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     columns are ignored."""
     spark = documents.sparkSession
     docs = documents.select("doc_id", "text")
-    with scratch_tables(spark, "near-duplicates") as store:
-        sketches = store(docs.filter("doc_id IS NOT NULL").mapInArrow(
+    with scratch_tables(spark, "near-duplicates") as write:
+        sketches = write(docs.filter("doc_id IS NOT NULL").mapInArrow(
             sketch_batches, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {SKETCH}"))
+        files = max(1, sketches.rdd.getNumPartitions())  # by size; no table made from them is much larger
+
+        def store(df: DataFrame) -> DataFrame:
+            return write(df.coalesce(files))
+
+        def keep(df: DataFrame) -> DataFrame:
+            return pin(df, files)
+
         firsts = sketches.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
-        classes = pin(sketches.select("doc_id", "text_key").join(firsts, "text_key").select("doc_id", "first_id").distinct())
+        classes = keep(sketches.select("doc_id", "text_key").join(firsts, "text_key").select("doc_id", "first_id").distinct())
         single = sketches.join(firsts, [sketches.text_key == firsts.text_key, sketches.doc_id == firsts.first_id], "left_semi")
         buckets = single.select("doc_id", F.explode("bands").alias("band")).distinct()
         crowds = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
@@ -239,22 +247,22 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         # Only texts that share a bucket are ever compared, so the shingles of the others are left behind here.
         met = store(sketches.select("doc_id", "text_key", "shingles").join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"))
         alone = buckets.withColumn("label", F.col("doc_id"))
-        found = pin(verified_links(closest_pairs(alone, draw_leaders(alone, LEADERS), similarity), met, similarity))
+        found = keep(verified_links(closest_pairs(alone, draw_leaders(alone, LEADERS), similarity), met, similarity))
         labels = connected_components(found).withColumnRenamed("node", "doc_id")
         labelled = buckets.join(labels, "doc_id", "left").select("band", "doc_id", "codes", F.coalesce("component", "doc_id").alias("label"))
         chosen = store(draw_leaders(labelled, LEADERS, CROWD))
-        found = pin(found.union(verified_links(leader_pairs(labelled, chosen, similarity), met, similarity)))
+        found = keep(found.union(verified_links(leader_pairs(labelled, chosen, similarity), met, similarity)))
         groups = connected_components(found)
         compared = met.join(firsts, [met.text_key == firsts.text_key, met.doc_id == firsts.first_id], "left_semi").select("doc_id", "shingles")
         left = store(unmet(buckets, chosen, groups.withColumnRenamed("node", "doc_id")).join(compared, "doc_id"))
-        more = pin(verified_links(rare_shingle_pairs(left, store, similarity), met, similarity))
+        more = keep(verified_links(rare_shingle_pairs(left, store, similarity), met, similarity))
         if not more.isEmpty():
             groups = connected_components(found.union(more))
-        classes = pin(classes.join(groups, classes.first_id == groups.node, "left")
-                      .select("doc_id", F.coalesce("component", "first_id").alias("first_id")))
+        classes = keep(classes.join(groups, classes.first_id == groups.node, "left")
+                       .select("doc_id", F.coalesce("component", "first_id").alias("first_id")))
     result = docs.select("doc_id").join(classes, "doc_id", "left")
     # Written first: a join that reuses the partitioning of an aggregation cannot split a large group.
-    sizes = pin(result.filter("first_id IS NOT NULL").groupBy("first_id").agg(F.count(F.lit(1)).alias("group_size")))
+    sizes = keep(result.filter("first_id IS NOT NULL").groupBy("first_id").agg(F.count(F.lit(1)).alias("group_size")))
     return (result.join(sizes, "first_id", "left")
             .select("doc_id", F.col("first_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
                     F.coalesce(F.col("doc_id") == F.col("first_id"), F.lit(True)).alias("kept")))
@@ -266,7 +274,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -
     A doc_id that stands for several texts cannot name the one that goes, so all its rows stay, as do
     rows with a null doc_id."""
     texts = documents.filter("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"))
-    unclear = pin(texts.groupBy("doc_id").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).filter("low < high").select("doc_id"))
+    unclear = texts.groupBy("doc_id").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).filter("low < high").select("doc_id")
+    unclear = pin(unclear, files_for(documents.count()))
     named = documents if unclear.isEmpty() else documents.join(unclear, "doc_id", "left_anti")
     dropped = near_duplicates(named, similarity).filter(~F.col("kept")).select("doc_id").distinct()
     return documents.join(dropped, "doc_id", "left_anti")

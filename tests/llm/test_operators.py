@@ -9,13 +9,14 @@ import random
 import re
 import zlib
 from datetime import datetime, timezone
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from runeframe.llm import exact_dedup, fingerprints, jobs, mixing, near_dedup, packing, pii, quality, substrings, transcripts, warc
-from runeframe.session import fresh_path
+from runeframe.session import fresh_path, shared_dir
 
 SCHEMA = "doc_id long, text string, source string, digest string, label string, length int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "ta") for b in ("dan", "fer", "gul", "his", "jor", "kem")]
@@ -109,6 +110,25 @@ def test_signatures_estimate_the_similarity_of_weighted_sets():
         assert abs(agree - probability_jaccard(one, other)) < 0.03
 
 
+def test_stored_tables_have_files_by_their_size(spark, texts):
+    """Few documents make few files, however many partitions a shuffle has."""
+    docs = documents(spark, texts * 2).coalesce(1)
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    folder = Path(shared_dir(spark))
+    files = lambda: {path for path in folder.rglob("part-*") if path.is_file()}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for stage in (mixing.mixture_plan, exact_dedup.exact_duplicates, near_dedup.near_duplicates):
+            old = files()
+            stage(docs)
+            assert 0 < len(files() - old) < 40, stage.__name__
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_texts_under_a_repeated_id_are_no_near_duplicates_of_each_other(spark):
     same, other = prose(1, 80), prose(2, 80)
     rows = [(3, same), (5, same), (5, other), (6, same), (7, other), (None, same)]
